@@ -148,3 +148,47 @@ def coverage_gaps(prices: DataFrame, sessions: DataFrame) -> DataFrame:
             (F.col("_next") - F.col("sid") - 1).cast("long").alias("sessions"),
         )
     )
+
+
+def sessions_through(sessions: DataFrame) -> DataFrame:
+    """(day, n_through): how many sessions fall on or before each calendar day
+    of the calendar's span. Days before the span count 0 and days after it
+    count every session; see :func:`sessions_between`."""
+    days = day_index(sessions)
+    cal = session_index(sessions).withColumnRenamed("session_date", "day")
+    return days.join(cal, "day", "left").select(
+        "day",
+        F.when(F.col("sid").isNotNull(), F.col("sid"))
+        .otherwise(F.col("next_sid") - 1)
+        .alias("n_through"),
+    )
+
+
+def sessions_between(df: DataFrame, sessions: DataFrame, after: str, upto: str, name: str) -> DataFrame:
+    """Adds ``name`` = number of sessions d with ``after`` < d <= ``upto``
+    (both date columns of ``df``); NULL when ``after`` is NULL."""
+    through = F.broadcast(sessions_through(sessions))
+    span = session_index(sessions).agg(
+        F.min("session_date").alias("_first"), F.max("session_date").alias("_last"), F.max("sid").alias("_n")
+    )
+
+    def count_upto(col: str, alias: str) -> DataFrame:
+        return through.select(F.col("day").alias(f"_{alias}_day"), F.col("n_through").alias(f"_{alias}_n"))
+
+    joined = (
+        df.crossJoin(F.broadcast(span))
+        .join(count_upto(after, "a"), F.col("_a_day") == F.col(after), "left")
+        .join(count_upto(upto, "b"), F.col("_b_day") == F.col(upto), "left")
+    )
+
+    def resolved(col: str, alias: str) -> F.Column:
+        return (
+            F.when(F.col(col) < F.col("_first"), F.lit(0))
+            .when(F.col(col) > F.col("_last"), F.col("_n"))
+            .otherwise(F.col(f"_{alias}_n"))
+        )
+
+    value = F.when(
+        F.col(after).isNotNull(), F.greatest(resolved(upto, "b") - resolved(after, "a"), F.lit(0))
+    ).cast("long")
+    return joined.select(*df.columns, value.alias(name))
