@@ -31,4 +31,4 @@ def parse_change_date(text: Column) -> Column:
     """Lenient date from a change-log cell: footnotes removed, trimmed, then the
     first format that parses; NULL when none does."""
     cleaned = trim_unicode(strip_footnotes(text))
-    return F.coalesce(*(F.try_to_date(cleaned, F.lit(fmt)) for fmt in CHANGE_DATE_FORMATS))
+    return F.coalesce(*(F.try_to_date(cleaned, fmt) for fmt in CHANGE_DATE_FORMATS))

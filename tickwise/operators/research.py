@@ -324,3 +324,153 @@ def conditional_double_sort(
     return rows.select(
         "ticker", "date", F.col("bucket_a").cast("int"), F.ntile(b).over(inner).cast("int").alias("bucket_b")
     )
+
+
+PLACEBO_SCHEMA = "date date, shuffle int, spread double"
+
+
+def _placebo_spreads(k: int, seed: int, chunk: int = 50):
+    """Per-date shuffles in numpy: each shuffle draws a uniformly random
+    ordering of the date's names, so the top and bottom deciles become random
+    disjoint subsets of the sizes the real ranking gives them."""
+    import warnings
+
+    import numpy as np
+    import pandas as pd
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        fwd = pdf["fwd"].to_numpy(dtype="float64", na_value=np.nan)
+        n = len(fwd)
+        q, r = divmod(n, 10)
+        n_top, n_bottom = q, q + (1 if r > 0 else 0)
+        day = pdf["date"].iloc[0]
+        rng = np.random.default_rng([seed, day.toordinal()])
+        out = []
+        for lo in range(0, k, chunk):
+            m = min(chunk, k - lo)
+            order = np.argsort(rng.random((m, n)), axis=1)
+            top = fwd[order[:, n - n_top:]]
+            bottom = fwd[order[:, :n_bottom]]
+            with warnings.catch_warnings(), np.errstate(invalid="ignore"):
+                warnings.simplefilter("ignore", RuntimeWarning)
+                top_mean = np.nanmean(top, axis=1) if n_top else np.full(m, np.nan)
+                bottom_mean = np.nanmean(bottom, axis=1)
+            out.append(top_mean - bottom_mean)
+        spreads = np.concatenate(out) if out else np.empty(0)
+        frame = pd.DataFrame({"date": day, "shuffle": np.arange(k, dtype="int32"), "spread": spreads})
+        return frame[~np.isnan(frame["spread"])]
+
+    return run
+
+
+def placebo_test(ranked: DataFrame, k: int = 1000, seed: int = 20240101) -> DataFrame:
+    """How often a within-date shuffle of the signal gives a mean spread at
+    least as extreme as the real one.
+
+    ``ranked`` is the ranked cross-section (date, decile, fwd). Each date's
+    names form one group (bounded by the index size); every shuffle's spread
+    comes back as a row, and the mean over dates per shuffle is an ordinary
+    Spark aggregate.
+    """
+    actual = spread_summary(spreads_from_ranked(ranked, "fwd")).select(
+        F.col("mean_spread").alias("actual_mean")
+    )
+    shuffled = ranked.select("date", "fwd").groupBy("date").applyInPandas(
+        _placebo_spreads(k, seed), PLACEBO_SCHEMA
+    )
+    means = shuffled.groupBy("shuffle").agg(F.avg("spread").alias("m"))
+    extreme = means.crossJoin(F.broadcast(actual)).agg(
+        F.count_if(F.abs(F.col("m")) >= F.abs(F.col("actual_mean"))).alias("_hits")
+    )
+    return actual.crossJoin(extreme).select(
+        "actual_mean",
+        F.lit(k).cast("int").alias("k"),
+        ((F.col("_hits") + 1) / F.lit(float(k + 1))).alias("p_value"),
+    )
+
+
+def benchmark_buy_and_hold(
+    prices: DataFrame,
+    sessions: DataFrame,
+    ticker: str = "XQBMK",
+    date_from: str = "2000-01-01",
+    holdout: str = "2023-01-01",
+) -> DataFrame:
+    """Equity curve p / p0 and its drawdown for one ticker over [from, holdout).
+
+    The ticker filter reaches the scan; the series is one ticker's panel,
+    bounded by the calendar, so the running maximum needs no partitioning.
+    """
+    from tickwise.operators.calendar import price_panel
+
+    panel = price_panel(prices.filter(F.col("ticker") == ticker), sessions, holdout=holdout)
+    span = panel.filter(F.col("date") >= F.lit(date_from).cast("date"))
+    in_order = Window.orderBy("date")
+    first_p = F.first("p", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    started = span.select("date", "p", first_p.alias("_p0")).filter(F.col("_p0").isNotNull())
+    equity = started.select("date", (F.col("p") / F.col("_p0")).alias("equity"))
+    peak = F.max("equity").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    return equity.select("date", "equity", (F.col("equity") / peak - 1.0).alias("drawdown"))
+
+
+def portfolio_returns(
+    ranked: DataFrame,
+    sessions: DataFrame,
+    bench_fwd: DataFrame,
+    horizon: int = 21,
+    holdout: str = "2023-01-01",
+    cost: float = 0.001,
+) -> DataFrame:
+    """Equal-weight top-decile portfolio rebalanced every ``horizon`` sessions.
+
+    ``ranked`` holds (ticker, date, decile, fwd) for the formation dates;
+    ``bench_fwd`` holds (date, fwd) of the benchmark. Rebalance dates are the
+    first ranked date and every ``horizon``-th session after it that has
+    deciles; turnover compares weights with the previous rebalance through a
+    full outer join; equity compounds net returns. The per-rebalance table is
+    bounded by the calendar.
+    """
+    from tickwise.operators.calendar import session_index
+
+    cal = session_index(sessions)
+    ranked_dates = ranked.select("date").distinct()
+    d0 = ranked_dates.agg(F.min("date").alias("_d0"))
+    sid0 = cal.join(d0, cal.session_date == d0._d0).select(F.col("sid").alias("_sid0"))
+    candidates = (
+        cal.crossJoin(F.broadcast(sid0))
+        .filter(
+            (F.col("sid") >= F.col("_sid0"))
+            & (((F.col("sid") - F.col("_sid0")) % horizon) == 0)
+            & (F.col("session_date") < F.lit(holdout).cast("date"))
+        )
+        .select(F.col("session_date").alias("date"))
+        .join(ranked_dates, "date", "left_semi")
+    )
+    rebal = candidates.withColumn("k", F.row_number().over(Window.orderBy("date")))
+    holdings = ranked.filter(F.col("decile") == 10).join(F.broadcast(rebal), "date", "inner")
+    sized = holdings.withColumn("w", 1.0 / F.count(F.lit(1)).over(Window.partitionBy("k")))
+    new = sized.select("k", "ticker", "w")
+    old = sized.select((F.col("k") + 1).alias("k"), "ticker", F.col("w").alias("w_prev"))
+    turnover = (
+        new.join(old, ["k", "ticker"], "full_outer")
+        .groupBy("k")
+        .agg(F.sum(F.abs(F.coalesce("w", F.lit(0.0)) - F.coalesce("w_prev", F.lit(0.0)))).alias("turnover"))
+    )
+    gross = sized.groupBy("k").agg(F.count(F.lit(1)).alias("n_names"), F.avg("fwd").alias("gross"))
+    in_order = Window.orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+    table = (
+        rebal.join(gross, "k", "inner")
+        .join(turnover, "k", "left")
+        .join(bench_fwd.select("date", F.col("fwd").alias("bench_ret")), "date", "left")
+        .withColumn("net", F.col("gross") - cost * F.col("turnover"))
+    )
+    return table.select(
+        "date",
+        F.col("n_names").cast("long"),
+        "gross",
+        "turnover",
+        "net",
+        F.product(1.0 + F.coalesce("net", F.lit(0.0))).over(in_order).alias("equity"),
+        "bench_ret",
+        F.product(1.0 + F.coalesce("bench_ret", F.lit(0.0))).over(in_order).alias("bench_equity"),
+    )
