@@ -63,15 +63,17 @@ def change_events(changes: DataFrame) -> DataFrame:
     return sides.select("e.ticker", "date", "e.kind").filter(F.col("ticker").isNotNull())
 
 
-def replay_membership(events: DataFrame, current: DataFrame) -> DataFrame:
+def replay_membership(events: DataFrame, current: DataFrame, groups: tuple[str, ...] = ()) -> DataFrame:
     """Membership intervals from events (ticker, date, kind) and the current
-    ticker list (ticker)."""
-    order = Window.partitionBy("ticker").orderBy(
+    ticker list (ticker). ``groups`` replays several logs at once (one per
+    universe pull, say); each group has its own events and current list."""
+    keys = [*groups, "ticker"]
+    order = Window.partitionBy(*keys).orderBy(
         "date", F.when(F.col("kind") == "remove", 0).otherwise(1)
     )
     effective = (
         events.withColumn("_prev", F.lag("kind").over(order))
-        .filter(~((F.col("kind") == "add") & (F.col("_prev") == "add")))
+        .filter(~((F.col("kind") == "add") & F.coalesce(F.col("_prev") == "add", F.lit(False))))
         .drop("_prev")
     )
     marked = (
@@ -79,35 +81,29 @@ def replay_membership(events: DataFrame, current: DataFrame) -> DataFrame:
         .withColumn("_prev_date", F.lag("date").over(order))
         .withColumn("_is_last", F.lead("kind").over(order).isNull())
     )
-    cur = current.select("ticker", F.lit(True).alias("_current"))
-    marked = marked.join(cur, "ticker", "left")
+    cur = current.select(*keys).distinct().withColumn("_current", F.lit(True))
+    marked = marked.join(cur, keys, "left")
     is_current = F.coalesce(F.col("_current"), F.lit(False))
+    no_date = F.lit(None).cast("date")
+    no_note = F.lit(None).cast("string")
 
     removals = marked.filter(F.col("kind") == "remove").select(
-        "ticker",
+        *keys,
         F.when(F.col("_prev_kind") == "add", F.col("_prev_date")).alias("start_date"),
         F.col("date").alias("end_date"),
-        F.when(F.col("_prev_kind") == "add", F.lit(None).cast("string"))
-        .otherwise(F.lit(NOTE_PRE_LOG))
-        .alias("note"),
+        F.when(F.col("_prev_kind") == "add", no_note).otherwise(F.lit(NOTE_PRE_LOG)).alias("note"),
     )
     open_ends = marked.filter(F.col("_is_last") & (F.col("kind") == "add")).select(
-        "ticker",
+        *keys,
         F.col("date").alias("start_date"),
-        F.lit(None).cast("date").alias("end_date"),
-        F.when(is_current, F.lit(None).cast("string")).otherwise(F.lit(NOTE_RENAME)).alias("note"),
+        no_date.alias("end_date"),
+        F.when(is_current, no_note).otherwise(F.lit(NOTE_RENAME)).alias("note"),
     )
     readded = marked.filter(F.col("_is_last") & (F.col("kind") == "remove") & is_current).select(
-        "ticker",
-        F.lit(None).cast("date").alias("start_date"),
-        F.lit(None).cast("date").alias("end_date"),
-        F.lit(NOTE_READDED).alias("note"),
+        *keys, no_date.alias("start_date"), no_date.alias("end_date"), F.lit(NOTE_READDED).alias("note")
     )
-    untouched = current.join(events.select("ticker"), "ticker", "left_anti").select(
-        "ticker",
-        F.lit(None).cast("date").alias("start_date"),
-        F.lit(None).cast("date").alias("end_date"),
-        F.lit(None).cast("string").alias("note"),
+    untouched = cur.join(events.select(*keys), keys, "left_anti").select(
+        *keys, no_date.alias("start_date"), no_date.alias("end_date"), no_note.alias("note")
     )
     return removals.unionByName(open_ends).unionByName(readded).unionByName(untouched)
 
