@@ -40,7 +40,7 @@ def latest_pull(df: DataFrame) -> DataFrame:
     on a dataset partitioned by pull id the semi-join prunes the other pulls.
     """
     newest = df.agg(F.max("pull_id").alias("pull_id"))
-    return df.join(F.broadcast(newest), "pull_id", "left_semi")
+    return df.join(F.broadcast(newest), "pull_id", "left_semi").select(*df.columns)
 
 
 def current_tickers(constituents: DataFrame) -> DataFrame:
