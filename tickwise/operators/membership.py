@@ -82,30 +82,35 @@ def replay_membership(events: DataFrame, current: DataFrame, groups: tuple[str,
         .withColumn("_is_last", F.lead("kind").over(order).isNull())
     )
     cur = current.select(*keys).distinct().withColumn("_current", F.lit(True))
-    marked = marked.join(cur, keys, "left")
+    # one pass: every event row (and every current ticker without events,
+    # through the full outer join) yields the intervals it closes or opens
+    both = marked.join(cur, keys, "full_outer")
     is_current = F.coalesce(F.col("_current"), F.lit(False))
     no_date = F.lit(None).cast("date")
     no_note = F.lit(None).cast("string")
 
-    removals = marked.filter(F.col("kind") == "remove").select(
-        *keys,
-        F.when(F.col("_prev_kind") == "add", F.col("_prev_date")).alias("start_date"),
-        F.col("date").alias("end_date"),
-        F.when(F.col("_prev_kind") == "add", no_note).otherwise(F.lit(NOTE_PRE_LOG)).alias("note"),
-    )
-    open_ends = marked.filter(F.col("_is_last") & (F.col("kind") == "add")).select(
-        *keys,
-        F.col("date").alias("start_date"),
-        no_date.alias("end_date"),
-        F.when(is_current, no_note).otherwise(F.lit(NOTE_RENAME)).alias("note"),
+    def interval(start, end, note):
+        return F.struct(start.alias("start_date"), end.alias("end_date"), note.alias("note"))
+
+    removal = F.when(
+        F.col("kind") == "remove",
+        interval(
+            F.when(F.col("_prev_kind") == "add", F.col("_prev_date")),
+            F.col("date"),
+            F.when(F.col("_prev_kind") == "add", no_note).otherwise(F.lit(NOTE_PRE_LOG)),
+        ),
     )
-    readded = marked.filter(F.col("_is_last") & (F.col("kind") == "remove") & is_current).select(
-        *keys, no_date.alias("start_date"), no_date.alias("end_date"), F.lit(NOTE_READDED).alias("note")
+    open_end = F.when(
+        F.col("_is_last") & (F.col("kind") == "add"),
+        interval(F.col("date"), no_date, F.when(is_current, no_note).otherwise(F.lit(NOTE_RENAME))),
     )
-    untouched = cur.join(events.select(*keys), keys, "left_anti").select(
-        *keys, no_date.alias("start_date"), no_date.alias("end_date"), no_note.alias("note")
+    readded = F.when(
+        F.col("_is_last") & (F.col("kind") == "remove") & is_current,
+        interval(no_date, no_date, F.lit(NOTE_READDED)),
     )
-    return removals.unionByName(open_ends).unionByName(readded).unionByName(untouched)
+    untouched = F.when(F.col("kind").isNull(), interval(no_date, no_date, no_note))
+    out = both.select(*keys, F.explode(F.array(removal, open_end, readded, untouched)).alias("iv"))
+    return out.filter(F.col("iv").isNotNull()).select(*keys, "iv.start_date", "iv.end_date", "iv.note")
 
 
 def build_membership(changes: DataFrame, constituents: DataFrame) -> DataFrame:

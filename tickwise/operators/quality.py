@@ -109,7 +109,10 @@ def adjustment_factors(prices: DataFrame, actions: DataFrame) -> DataFrame:
     series = bars.unionByName(events)
     w = Window.partitionBy("ticker").orderBy("date", "_kind")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
-    after = w.rowsBetween(1, Window.unboundedFollowing)
+    # "strictly after" as a growing frame over the reversed order, which Spark
+    # evaluates incrementally (a shrinking frame would be recomputed per row)
+    reverse = Window.partitionBy("ticker").orderBy(F.col("date").desc(), F.col("_kind").desc())
+    after = reverse.rowsBetween(Window.unboundedPreceding, -1)
     ref_close = F.last(F.when(F.col("_close") > 0, F.col("_close")), ignorenulls=True).over(before)
     f = 1.0 - F.col("_div") / F.col("_ref")
     factor = F.when(F.col("_div").isNotNull(), F.when((F.col("_ref").isNotNull()) & (f > 0) & (f <= 1), f).otherwise(1.0))
