@@ -379,8 +379,15 @@ def spread_stats(spark: SparkSession, root: str, signal: str = "mom_12_1", horiz
     return research.spread_stats(decile_spread(spark, root, signal, horizon))
 
 
+def _materialised(df: DataFrame) -> DataFrame:
+    """Checkpoint a small intermediate read several times (daily spreads, the
+    ranked cross-section) so its lineage is computed once."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def newey_west_t(spark: SparkSession, root: str, signal: str = "mom_12_1", horizon: int = 21) -> DataFrame:
-    return research.newey_west(decile_spread(spark, root, signal, horizon), horizon - 1)
+    return research.newey_west(_materialised(decile_spread(spark, root, signal, horizon)), horizon - 1)
 
 
 def yearly_stability(spark: SparkSession, root: str, signal: str = "mom_12_1", horizon: int = 21) -> DataFrame:
@@ -394,7 +401,7 @@ def sector_spread(spark: SparkSession, root: str, signal: str = "mom_12_1", hori
 def walk_forward(
     spark: SparkSession, root: str, signal: str = "mom_12_1", horizon: int = 21, train_years: int = 5
 ) -> DataFrame:
-    spreads = decile_spread(spark, root, signal, horizon)
+    spreads = _materialised(decile_spread(spark, root, signal, horizon))
     return research.walk_forward(spreads, _t(spark, root).sessions, horizon, train_years)
 
 
@@ -402,7 +409,7 @@ def placebo_test(
     spark: SparkSession, root: str, signal: str = "mom_12_1", horizon: int = 21, k: int = 1000
 ) -> DataFrame:
     ranked = research.ranked_panel(*_research_inputs(spark, root), signal, horizon, HOLDOUT)
-    return research.placebo_test(ranked, k=k)
+    return research.placebo_test(_materialised(ranked.select("date", "decile", "fwd")), k=k)
 
 
 def portfolio_returns(
@@ -410,7 +417,11 @@ def portfolio_returns(
     cost: float = 0.001, benchmark: str = BENCHMARK,
 ) -> DataFrame:
     prices, sessions, changes, constituents = _research_inputs(spark, root)
-    ranked = research.ranked_panel(prices, sessions, changes, constituents, signal, horizon, HOLDOUT)
+    ranked = _materialised(
+        research.ranked_panel(prices, sessions, changes, constituents, signal, horizon, HOLDOUT).select(
+            "ticker", "date", "decile", "fwd"
+        )
+    )
     bench = research.signal_panel(prices.filter(F.col("ticker") == benchmark), sessions, HOLDOUT, horizon)
     bench_fwd = bench.select("date", F.col(f"fwd_{horizon}").alias("fwd"))
     return research.portfolio_returns(ranked, sessions, bench_fwd, horizon, HOLDOUT, cost)

@@ -40,10 +40,13 @@ def day_index(sessions: DataFrame) -> DataFrame:
     cal = session_index(sessions)
     span = cal.agg(F.min("session_date").alias("_a"), F.max("session_date").alias("_b"))
     days = span.select(F.explode(F.sequence("_a", "_b")).alias("day"))
-    following = Window.orderBy("day").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    # the first session on or after a day is the smallest session number among
+    # that day and every later one: a growing frame over days in reverse order
+    # (a frame running to the end would be re-evaluated for every row)
+    later = Window.orderBy(F.col("day").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         days.join(cal.withColumnRenamed("session_date", "day"), "day", "left")
-        .select("day", F.first("sid", ignorenulls=True).over(following).alias("next_sid"))
+        .select("day", F.min("sid").over(later).alias("next_sid"))
     )
 
 

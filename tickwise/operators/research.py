@@ -326,39 +326,49 @@ def conditional_double_sort(
     )
 
 
-PLACEBO_SCHEMA = "date date, shuffle int, spread double"
+PLACEBO_SCHEMA = "month date, shuffle int, spread_sum double, spreads long"
 
 
-def _placebo_spreads(k: int, seed: int, chunk: int = 50):
-    """Per-date shuffles in numpy: each shuffle draws a uniformly random
-    ordering of the date's names, so the top and bottom deciles become random
-    disjoint subsets of the sizes the real ranking gives them."""
+def _placebo_sums(k: int, seed: int, chunk: int = 50):
+    """Shuffles for the dates of one calendar month, in numpy.
+
+    Each shuffle of a date draws a uniformly random ordering of its names, so
+    the top and bottom deciles become random disjoint subsets of the sizes the
+    real ranking gives them. The month's spreads are summed per shuffle, so
+    only ``k`` rows per month leave Python. Every date has its own random
+    stream, so results do not depend on how dates are grouped.
+    """
     import warnings
 
     import numpy as np
     import pandas as pd
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        fwd = pdf["fwd"].to_numpy(dtype="float64", na_value=np.nan)
-        n = len(fwd)
-        q, r = divmod(n, 10)
-        n_top, n_bottom = q, q + (1 if r > 0 else 0)
-        day = pdf["date"].iloc[0]
-        rng = np.random.default_rng([seed, day.toordinal()])
-        out = []
-        for lo in range(0, k, chunk):
-            m = min(chunk, k - lo)
-            order = np.argsort(rng.random((m, n)), axis=1)
-            top = fwd[order[:, n - n_top:]]
-            bottom = fwd[order[:, :n_bottom]]
-            with warnings.catch_warnings(), np.errstate(invalid="ignore"):
-                warnings.simplefilter("ignore", RuntimeWarning)
-                top_mean = np.nanmean(top, axis=1) if n_top else np.full(m, np.nan)
-                bottom_mean = np.nanmean(bottom, axis=1)
-            out.append(top_mean - bottom_mean)
-        spreads = np.concatenate(out) if out else np.empty(0)
-        frame = pd.DataFrame({"date": day, "shuffle": np.arange(k, dtype="int32"), "spread": spreads})
-        return frame[~np.isnan(frame["spread"])]
+        total = np.zeros(k)
+        count = np.zeros(k, dtype="int64")
+        for day, part in pdf.groupby("date", sort=True):
+            fwd = part["fwd"].to_numpy(dtype="float64", na_value=np.nan)
+            n = len(fwd)
+            q, r = divmod(n, 10)
+            n_top, n_bottom = q, q + (1 if r > 0 else 0)
+            rng = np.random.default_rng([seed, day.toordinal()])
+            spreads = []
+            for lo in range(0, k, chunk):
+                m = min(chunk, k - lo)
+                order = rng.permuted(np.broadcast_to(np.arange(n), (m, n)), axis=1)
+                with warnings.catch_warnings(), np.errstate(invalid="ignore"):
+                    warnings.simplefilter("ignore", RuntimeWarning)
+                    top = np.nanmean(fwd[order[:, n - n_top:]], axis=1) if n_top else np.full(m, np.nan)
+                    bottom = np.nanmean(fwd[order[:, :n_bottom]], axis=1)
+                spreads.append(top - bottom)
+            spread = np.concatenate(spreads)
+            ok = ~np.isnan(spread)
+            total[ok] += spread[ok]
+            count += ok
+        month = pdf["month"].iloc[0]
+        return pd.DataFrame(
+            {"month": month, "shuffle": np.arange(k, dtype="int32"), "spread_sum": total, "spreads": count}
+        )
 
     return run
 
@@ -367,18 +377,23 @@ def placebo_test(ranked: DataFrame, k: int = 1000, seed: int = 20240101) -> Data
     """How often a within-date shuffle of the signal gives a mean spread at
     least as extreme as the real one.
 
-    ``ranked`` is the ranked cross-section (date, decile, fwd). Each date's
-    names form one group (bounded by the index size); every shuffle's spread
-    comes back as a row, and the mean over dates per shuffle is an ordinary
-    Spark aggregate.
+    ``ranked`` is the ranked cross-section (date, decile, fwd). Dates are
+    grouped by calendar month, so a group is bounded by about 23 sessions
+    times the index size; each group returns per-shuffle sums, and the mean
+    over all dates per shuffle is an ordinary Spark aggregate.
     """
     actual = spread_summary(spreads_from_ranked(ranked, "fwd")).select(
         F.col("mean_spread").alias("actual_mean")
     )
-    shuffled = ranked.select("date", "fwd").groupBy("date").applyInPandas(
-        _placebo_spreads(k, seed), PLACEBO_SCHEMA
+    months = ranked.select("date", "fwd").withColumn("month", F.trunc("date", "month"))
+    # The input is small but the work per row is k-fold: spread the months over
+    # every core explicitly, since adaptive execution would otherwise merge the
+    # small shuffle partitions into a few tasks.
+    slots = max(ranked.sparkSession.sparkContext.defaultParallelism, 1)
+    sums = months.repartition(slots, "month").groupBy("month").applyInPandas(
+        _placebo_sums(k, seed), PLACEBO_SCHEMA
     )
-    means = shuffled.groupBy("shuffle").agg(F.avg("spread").alias("m"))
+    means = sums.groupBy("shuffle").agg((F.sum("spread_sum") / F.sum("spreads")).alias("m"))
     extreme = means.crossJoin(F.broadcast(actual)).agg(
         F.count_if(F.abs(F.col("m")) >= F.abs(F.col("actual_mean"))).alias("_hits")
     )

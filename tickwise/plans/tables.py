@@ -69,7 +69,7 @@ def build_gold_features(prices: DataFrame, sessions: DataFrame, out_root: str, h
     """The gold feature table (sessions before the holdout only), published."""
     gold = gold_features(prices, sessions, holdout=holdout)
     root = f"{out_root}/gold_features"
-    publish_table(gold, root, cluster_by=("ticker", "date"))
+    publish_table(gold, root, cluster_by=("ticker", "date"), already_partitioned=True)
     return read_published(prices.sparkSession, root)
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.operators.membership import replay_membership
+from tickwise.session import checkpoint_dir
 from tickwise.sources import pages as P
 from tickwise.sources.landing import path_exists, pull_dir
 
@@ -26,18 +27,23 @@ def _latest_valid(meta: DataFrame, valid: DataFrame) -> DataFrame:
 
 
 def universe_tables(pages: DataFrame) -> dict[str, DataFrame]:
-    """Constituents, changes and membership per pull, plus page reports."""
+    """Constituents, changes and membership per pull, plus page reports.
+
+    Pages are split into table rows once; the rows are checkpointed to the
+    shared folder, so every table below reads them instead of parsing again.
+    """
+    checkpoint_dir(pages.sparkSession)
+    rows = P.table_rows(pages).checkpoint(eager=True)
     meta = pages.select("page_id", "provider", "pull_id", "fetched_at", "kind")
-    cons_rows = P.constituent_tables(pages)
-    valid_cons = cons_rows.filter(F.size("missing") == 0).select("page_id").distinct()
-    valid_chg = P.change_tables(pages).select("page_id").distinct()
+    valid_cons = P.constituent_tables(rows).filter(F.size("missing") == 0).select("page_id").distinct()
+    valid_chg = P.change_tables(rows).select("page_id").distinct()
     chosen_cons = _latest_valid(meta.filter(F.col("kind") == "constituents"), valid_cons)
     chosen_chg = _latest_valid(meta.filter(F.col("kind") == "changes"), valid_chg)
     both = chosen_cons.select("pull_id").join(chosen_chg.select("pull_id"), "pull_id", "inner")
     cons_pages = chosen_cons.join(both, "pull_id", "left_semi")
     chg_pages = chosen_chg.join(both, "pull_id", "left_semi")
-    constituents = P.extract_constituents(pages).join(cons_pages, "page_id", "inner")
-    changes = P.extract_changes(pages).join(chg_pages, "page_id", "inner")
+    constituents = P.constituents_from_rows(rows).join(cons_pages, "page_id", "inner")
+    changes = P.changes_from_rows(rows).join(chg_pages, "page_id", "inner")
     events = _events_by_pull(changes)
     current = constituents.filter(F.col("ticker").isNotNull()).select("pull_id", "ticker").distinct()
     membership = replay_membership(events, current, groups=("pull_id",))
@@ -45,8 +51,8 @@ def universe_tables(pages: DataFrame) -> dict[str, DataFrame]:
         "constituents": constituents,
         "changes": changes,
         "membership": membership.select("pull_id", "ticker", "start_date", "end_date", "note"),
-        "rejected": P.rejected_constituent_pages(pages),
-        "change_report": P.change_page_report(pages),
+        "rejected": P.rejected_constituent_pages(pages, rows),
+        "change_report": P.change_page_report(pages, rows),
         "pulls": meta.select("provider", "pull_id").distinct(),
     }
 

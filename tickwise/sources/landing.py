@@ -76,24 +76,25 @@ def publish_table(
     df: DataFrame,
     table_root: str,
     cluster_by: tuple[str, ...] = (),
-    partitions: int | None = None,
+    already_partitioned: bool = False,
 ) -> str:
     """Write ``df`` as a new version of the table and make it current.
 
-    With ``cluster_by`` the rows are range partitioned and sorted on those
-    columns, so each file covers a narrow key range and Parquet statistics
-    let readers skip files. Earlier versions stay on disk untouched.
+    With ``cluster_by`` the rows are hash partitioned on its first column
+    (skipped when ``already_partitioned``, e.g. after windows per ticker) and
+    sorted on all of them, so every key's rows sit together in one file in key
+    order and Parquet row-group statistics let readers skip the rest. Hash
+    partitioning avoids the extra pass over the input that range partitioning
+    spends on sampling. Earlier versions stay on disk untouched.
     """
     spark = df.sparkSession
     version = f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     target = f"{table_root.rstrip('/')}/{version}"
     out = df
     if cluster_by:
-        out = (
-            out.repartitionByRange(partitions, *cluster_by)
-            if partitions
-            else out.repartitionByRange(*cluster_by)
-        ).sortWithinPartitions(*cluster_by)
+        if not already_partitioned:
+            out = out.repartition(cluster_by[0])
+        out = out.sortWithinPartitions(*cluster_by)
     out.write.mode("errorifexists").option("compression", "zstd").parquet(target)
     _commit(spark, table_root, version)
     return target

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickwise.functions.dates import parse_change_date
@@ -42,7 +42,7 @@ CONSTITUENT_OUTPUT = {
 }
 
 ROW_SCHEMA = (
-    "page_id string, table_no int, header_rows int, headers array<string>, "
+    "page_id string, kind string, table_no int, header_rows int, headers array<string>, "
     "row_no int, cells array<string>"
 )
 
@@ -160,21 +160,22 @@ def split_tables(html: str):
 def _rows_of_pages(batches: Iterator) -> Iterator:
     import pandas as pd
 
+    columns = ["page_id", "kind", "table_no", "header_rows", "headers", "row_no", "cells"]
     for pdf in batches:
         out = []
-        for page_id, html in zip(pdf["page_id"], pdf["html"]):
+        for page_id, kind, html in zip(pdf["page_id"], pdf["kind"], pdf["html"]):
             for t_no, n_head, headers, body in split_tables(html):
                 if not body:
-                    out.append((page_id, t_no, n_head, headers, -1, []))
+                    out.append((page_id, kind, t_no, n_head, headers, -1, []))
                 for r_no, cells in enumerate(body):
-                    out.append((page_id, t_no, n_head, headers, r_no, cells))
-        yield pd.DataFrame(out, columns=["page_id", "table_no", "header_rows", "headers", "row_no", "cells"])
+                    out.append((page_id, kind, t_no, n_head, headers, r_no, cells))
+        yield pd.DataFrame(out, columns=columns)
 
 
 def table_rows(pages: DataFrame) -> DataFrame:
     """One row per (page, table, body row); an empty table gives one row with
     row_no -1 so its headers are still seen."""
-    return pages.select("page_id", "html").mapInPandas(_rows_of_pages, ROW_SCHEMA)
+    return pages.select("page_id", "kind", "html").mapInPandas(_rows_of_pages, ROW_SCHEMA)
 
 
 def _cell(name: str) -> F.Column:
@@ -190,10 +191,10 @@ def _first_table(rows: DataFrame, matches: F.Column) -> DataFrame:
     return rows.join(cand, ["page_id", "table_no"], "left_semi")
 
 
-def constituent_tables(pages: DataFrame) -> DataFrame:
-    """Rows of each constituents page's chosen table, with the list of
-    required headers it lacks (empty when the page is valid)."""
-    rows = table_rows(pages.filter(F.col("kind") == "constituents"))
+def constituent_tables(rows: DataFrame) -> DataFrame:
+    """Rows (from :func:`table_rows`) of each constituents page's chosen
+    table, with the list of required headers it lacks (empty when valid)."""
+    rows = rows.filter(F.col("kind") == "constituents")
     has_keys = (
         (F.col("header_rows") == 1)
         & F.array_contains("headers", "symbol")
@@ -206,7 +207,11 @@ def constituent_tables(pages: DataFrame) -> DataFrame:
 
 def extract_constituents(pages: DataFrame) -> DataFrame:
     """Constituent rows of every valid constituents page."""
-    chosen = constituent_tables(pages).filter((F.size("missing") == 0) & (F.col("row_no") >= 0))
+    return constituents_from_rows(table_rows(pages))
+
+
+def constituents_from_rows(rows: DataFrame) -> DataFrame:
+    chosen = constituent_tables(rows).filter((F.size("missing") == 0) & (F.col("row_no") >= 0))
     cols = [
         clean_ticker(_cell("symbol")).alias("ticker")
         if h == "symbol"
@@ -216,11 +221,12 @@ def extract_constituents(pages: DataFrame) -> DataFrame:
     return chosen.select("page_id", *cols)
 
 
-def rejected_constituent_pages(pages: DataFrame) -> DataFrame:
+def rejected_constituent_pages(pages: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """(page_id, missing): pages whose chosen table lacks required columns,
     or that have no table with Symbol and Security (missing = all required)."""
+    rows = table_rows(pages) if rows is None else rows
     all_pages = pages.filter(F.col("kind") == "constituents").select("page_id")
-    chosen = constituent_tables(pages).select("page_id", "missing").distinct()
+    chosen = constituent_tables(rows).select("page_id", "missing").distinct()
     required = F.array(*(F.lit(h) for h in CONSTITUENT_HEADERS))
     return (
         all_pages.join(chosen, "page_id", "left")
@@ -229,8 +235,10 @@ def rejected_constituent_pages(pages: DataFrame) -> DataFrame:
     )
 
 
-def change_tables(pages: DataFrame) -> DataFrame:
-    rows = table_rows(pages.filter(F.col("kind") == "changes"))
+def change_tables(rows: DataFrame) -> DataFrame:
+    """Rows of each change-log page's chosen table (two header rows with
+    added and removed tickers)."""
+    rows = rows.filter(F.col("kind") == "changes")
     has_keys = (
         (F.col("header_rows") == 2)
         & F.array_contains("headers", "added_ticker")
@@ -239,8 +247,8 @@ def change_tables(pages: DataFrame) -> DataFrame:
     return _first_table(rows, has_keys)
 
 
-def _change_rows(pages: DataFrame) -> DataFrame:
-    chosen = change_tables(pages).filter(F.col("row_no") >= 0)
+def _change_rows(rows: DataFrame) -> DataFrame:
+    chosen = change_tables(rows).filter(F.col("row_no") >= 0)
     date_idx = F.array_position(F.transform("headers", lambda h: F.instr(h, "date") > 0), True)
     date_text = F.when(date_idx > 0, F.element_at("cells", date_idx.cast("int")))
     return chosen.select(
@@ -257,16 +265,21 @@ def _change_rows(pages: DataFrame) -> DataFrame:
 
 def extract_changes(pages: DataFrame) -> DataFrame:
     """Change rows of every change-log page; rows with an unparseable date dropped."""
-    return _change_rows(pages).filter(F.col("date").isNotNull()).drop("row_no")
+    return changes_from_rows(table_rows(pages))
+
+
+def changes_from_rows(rows: DataFrame) -> DataFrame:
+    return _change_rows(rows).filter(F.col("date").isNotNull()).drop("row_no")
 
 
-def change_page_report(pages: DataFrame) -> DataFrame:
+def change_page_report(pages: DataFrame, rows: DataFrame | None = None) -> DataFrame:
     """(page_id, matched, dropped_rows) for every change-log page."""
+    rows = table_rows(pages) if rows is None else rows
     all_pages = pages.filter(F.col("kind") == "changes").select("page_id")
-    counts = _change_rows(pages).groupBy("page_id").agg(
+    counts = _change_rows(rows).groupBy("page_id").agg(
         F.count_if(F.col("date").isNull()).alias("dropped_rows")
     )
-    matched = change_tables(pages).select("page_id").distinct().withColumn("matched", F.lit(True))
+    matched = change_tables(rows).select("page_id").distinct().withColumn("matched", F.lit(True))
     return (
         all_pages.join(matched, "page_id", "left")
         .join(counts, "page_id", "left")
@@ -285,5 +298,4 @@ __all__ = [
     "rejected_constituent_pages",
     "extract_changes",
     "change_page_report",
-    "Window",
 ]
