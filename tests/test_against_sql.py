@@ -76,6 +76,9 @@ SQL_OF_JOB = {
     "stream_high_water": jobs_sql.LATEST_PRICE_DATES,
     "stream_ingest_status": jobs_sql.STREAM_INGEST_STATUS,
     "stream_dq_alerts": jobs_sql.STREAM_DQ_ALERTS,
+    "adjusted_history": jobs_sql.ADJUSTED_HISTORY,
+    "membership_changes_by_year": jobs_sql.MEMBERSHIP_CHANGES_BY_YEAR,
+    "turnover_by_decile": jobs_sql.TURNOVER_BY_DECILE,
 }
 
 @pytest.fixture(scope="module")

@@ -183,6 +183,12 @@ def adjustment_factors(spark: SparkSession, root: str) -> DataFrame:
     return quality.adjustment_factors(t.price_pulls, t.action_pulls)
 
 
+def adjusted_history(spark: SparkSession, root: str) -> DataFrame:
+    """Current bars with total-return and as-traded closes recomputed from actions."""
+    t = _t(spark, root)
+    return quality.adjusted_history(t.price_pulls, t.action_pulls)
+
+
 def adj_close_check(spark: SparkSession, root: str, tol: float = 0.001) -> DataFrame:
     t = _t(spark, root)
     return quality.adj_close_check(t.price_pulls, t.action_pulls, tol)
@@ -277,6 +283,12 @@ def universe_summary(spark: SparkSession, root: str) -> DataFrame:
     return membership.universe_summary(t.index_changes, t.index_constituents)
 
 
+def membership_changes_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """Additions, removals and interval starts, ends and uncertain ones per year."""
+    t = _t(spark, root)
+    return membership.membership_changes_by_year(t.index_changes, t.index_constituents)
+
+
 def universe_daily_counts(
     spark: SparkSession, root: str, date_from: str = "2015-01-01", date_to: str = "2026-09-15"
 ) -> DataFrame:
@@ -434,6 +446,14 @@ def benchmark_buy_and_hold(
     return research.benchmark_buy_and_hold(t.price_pulls, t.sessions, benchmark, date_from, holdout)
 
 
+def turnover_by_decile(
+    spark: SparkSession, root: str, signal: str = "mom_12_1", horizon: int = 21
+) -> DataFrame:
+    """How much each decile's membership changes between consecutive formation dates."""
+    ranked = research.ranked_panel(*_research_inputs(spark, root), signal, horizon, HOLDOUT)
+    return research.turnover_by_decile(ranked)
+
+
 def combine_signals(spark: SparkSession, root: str) -> DataFrame:
     return research.combine_signals(*_research_inputs(spark, root))
 

@@ -722,3 +722,38 @@ STREAM_DQ_ALERTS = """WITH r AS (
   FROM price_pulls
 )
 SELECT * FROM r WHERE rule IS NOT NULL"""
+
+# --- further jobs ----------------------------------------------------------------------------
+
+ADJUSTED_HISTORY = f"""WITH {_FACTORS}
+SELECT c.ticker, c.date,
+  CASE WHEN (CAST(c.close AS VARCHAR) = 'nan') THEN NULL ELSE c.close END AS close,
+  CASE WHEN (CAST(c.adj_close AS VARCHAR) = 'nan') THEN NULL ELSE c.adj_close END AS adj_close,
+  f.div_factor, f.split_factor,
+  CASE WHEN (CAST(c.close AS VARCHAR) = 'nan') THEN NULL ELSE c.close END * f.div_factor AS total_return_close,
+  CASE WHEN (CAST(c.close AS VARCHAR) = 'nan') THEN NULL ELSE c.close END * f.split_factor AS as_traded_close
+FROM cur c JOIN factors f ON f.ticker = c.ticker AND f.date = c.date"""
+
+MEMBERSHIP_CHANGES_BY_YEAR = f"""WITH {_MEMBERSHIP},
+e AS (SELECT year(date) AS year, count(*) FILTER (WHERE kind = 'add') AS additions,
+        count(*) FILTER (WHERE kind = 'remove') AS removals FROM ev GROUP BY 1),
+s AS (SELECT year(start_date) AS year, count(*) AS intervals_started FROM iv WHERE start_date IS NOT NULL GROUP BY 1),
+en AS (SELECT year(end_date) AS year, count(*) AS intervals_ended FROM iv WHERE end_date IS NOT NULL GROUP BY 1),
+u AS (SELECT year(coalesce(start_date, end_date)) AS year, count(*) AS uncertain_intervals FROM iv
+      WHERE note IS NOT NULL AND coalesce(start_date, end_date) IS NOT NULL GROUP BY 1),
+y AS (SELECT year FROM e UNION SELECT year FROM s UNION SELECT year FROM en UNION SELECT year FROM u)
+SELECT CAST(y.year AS INTEGER) AS year, coalesce(additions, 0) AS additions, coalesce(removals, 0) AS removals,
+  coalesce(intervals_started, 0) AS intervals_started, coalesce(intervals_ended, 0) AS intervals_ended,
+  coalesce(uncertain_intervals, 0) AS uncertain_intervals
+FROM y LEFT JOIN e USING (year) LEFT JOIN s USING (year) LEFT JOIN en USING (year) LEFT JOIN u USING (year)"""
+
+TURNOVER_BY_DECILE = f"""WITH {_ranked('mom_12_1', 21, '2023-01-01')},
+d AS (SELECT date, row_number() OVER (ORDER BY date) AS dn FROM (SELECT DISTINCT date FROM ranked)),
+m AS (SELECT r.date, r.decile, r.ticker, d.dn FROM ranked r JOIN d USING (date)),
+j AS (
+  SELECT a.date, a.decile, count(*) AS n, count(b.ticker) AS held
+  FROM m a LEFT JOIN m b ON b.dn = a.dn - 1 AND b.decile = a.decile AND b.ticker = a.ticker
+  WHERE a.dn > 1 GROUP BY a.date, a.decile
+)
+SELECT CAST(decile AS INTEGER) AS decile, count(*) AS n_dates, avg(1.0 - held / n) AS avg_turnover
+FROM j GROUP BY decile"""

@@ -254,3 +254,43 @@ def universe_summary(changes: DataFrame, constituents: DataFrame) -> DataFrame:
         F.format_string("%d tickers, %d uncertain intervals", "_d", "_u").alias("message"),
     )
     return snap.unionByName(log).unionByName(members)
+
+
+def membership_changes_by_year(changes: DataFrame, constituents: DataFrame) -> DataFrame:
+    """Per calendar year of the latest change log: logged additions and
+    removals, intervals that start and end, and uncertain intervals among
+    them (an interval counts in the year of its start, or of its end when it
+    has no start)."""
+    events = change_events(latest_pull(changes)).groupBy(F.year("date").alias("year")).agg(
+        F.count_if(F.col("kind") == "add").alias("additions"),
+        F.count_if(F.col("kind") == "remove").alias("removals"),
+    )
+    iv = build_membership(changes, constituents)
+    starts = iv.filter(F.col("start_date").isNotNull()).groupBy(F.year("start_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("intervals_started")
+    )
+    ends = iv.filter(F.col("end_date").isNotNull()).groupBy(F.year("end_date").alias("year")).agg(
+        F.count(F.lit(1)).alias("intervals_ended")
+    )
+    uncertain = (
+        iv.filter(F.col("note").isNotNull() & F.coalesce("start_date", "end_date").isNotNull())
+        .groupBy(F.year(F.coalesce("start_date", "end_date")).alias("year"))
+        .agg(F.count(F.lit(1)).alias("uncertain_intervals"))
+    )
+    years = (
+        events.select("year")
+        .unionByName(starts.select("year"))
+        .unionByName(ends.select("year"))
+        .unionByName(uncertain.select("year"))
+        .distinct()
+    )
+    out = years.join(events, "year", "left").join(starts, "year", "left").join(ends, "year", "left").join(
+        uncertain, "year", "left"
+    )
+    return out.select(
+        F.col("year").cast("int"),
+        *(
+            F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
+            for c in ("additions", "removals", "intervals_started", "intervals_ended", "uncertain_intervals")
+        ),
+    )

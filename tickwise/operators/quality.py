@@ -146,3 +146,27 @@ def adj_close_check(prices: DataFrame, actions: DataFrame, tol: float = 0.001) -
         (F.col("_b") / F.last("_b").over(whole)).alias("vendor"),
     ).withColumn("rel_diff", F.abs(F.col("expected") / F.col("vendor") - 1.0))
     return scaled.filter(F.col("rel_diff") > tol)
+
+
+def adjusted_history(prices: DataFrame, actions: DataFrame) -> DataFrame:
+    """Current bars with prices recomputed from the current actions.
+
+    ``total_return_close`` = close x dividend factor (what the vendor's
+    adjusted close should be), ``as_traded_close`` = close x split factor
+    (the print before later splits were applied), next to the vendor's own
+    adjusted close.
+    """
+    cur = dedup_latest_bars(prices).select(
+        "ticker", "date", nan_to_null("close").alias("close"), nan_to_null("adj_close").alias("adj_close")
+    )
+    factors = adjustment_factors(prices, actions)
+    return cur.join(factors, ["ticker", "date"], "inner").select(
+        "ticker",
+        "date",
+        "close",
+        "adj_close",
+        "div_factor",
+        "split_factor",
+        (F.col("close") * F.col("div_factor")).alias("total_return_close"),
+        (F.col("close") * F.col("split_factor")).alias("as_traded_close"),
+    )

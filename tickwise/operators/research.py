@@ -489,3 +489,25 @@ def portfolio_returns(
         "bench_ret",
         F.product(1.0 + F.coalesce("bench_ret", F.lit(0.0))).over(in_order).alias("bench_equity"),
     )
+
+
+def turnover_by_decile(ranked: DataFrame) -> DataFrame:
+    """Average share of a decile's names that were not in the same decile on
+    the previous formation date (consecutive ranked dates).
+
+    Dates are numbered in a single partition (one row per date, bounded by
+    the calendar); memberships are compared through an equi-join on
+    (decile, ticker, previous date number), so no per-date group is collected.
+    """
+    dates = ranked.select("date").distinct().withColumn("_d", F.row_number().over(Window.orderBy("date")))
+    members = ranked.select("date", "decile", "ticker").join(F.broadcast(dates), "date")
+    before = members.select(
+        (F.col("_d") + 1).alias("_d"), "decile", "ticker", F.lit(1).alias("_held")
+    )
+    joined = members.filter(F.col("_d") > 1).join(before, ["_d", "decile", "ticker"], "left")
+    per_date = joined.groupBy("date", "decile").agg(
+        (1.0 - F.count("_held") / F.count(F.lit(1))).alias("_new_share")
+    )
+    return per_date.groupBy("decile").agg(
+        F.count(F.lit(1)).alias("n_dates"), F.avg("_new_share").alias("avg_turnover")
+    ).select(F.col("decile").cast("int"), F.col("n_dates").cast("long"), "avg_turnover")
