@@ -169,29 +169,32 @@ def sessions_through(sessions: DataFrame) -> DataFrame:
 
 def sessions_between(df: DataFrame, sessions: DataFrame, after: str, upto: str, name: str) -> DataFrame:
     """Adds ``name`` = number of sessions d with ``after`` < d <= ``upto``
-    (both date columns of ``df``); NULL when ``after`` is NULL."""
+    (both date columns of ``df``); NULL when ``after`` is NULL.
+
+    Each bound is looked up in the per-day running session count (bounded by
+    the calendar span and broadcast); bounds outside the span count 0 before
+    it and every session after it.
+    """
     through = F.broadcast(sessions_through(sessions))
     span = session_index(sessions).agg(
         F.min("session_date").alias("_first"), F.max("session_date").alias("_last"), F.max("sid").alias("_n")
     )
-
-    def count_upto(col: str, alias: str) -> DataFrame:
-        return through.select(F.col("day").alias(f"_{alias}_day"), F.col("n_through").alias(f"_{alias}_n"))
-
     joined = (
         df.crossJoin(F.broadcast(span))
-        .join(count_upto(after, "a"), F.col("_a_day") == F.col(after), "left")
-        .join(count_upto(upto, "b"), F.col("_b_day") == F.col(upto), "left")
+        .join(through.select(F.col("day").alias("_a_day"), F.col("n_through").alias("_a_n")),
+              F.col("_a_day") == F.col(after), "left")
+        .join(through.select(F.col("day").alias("_b_day"), F.col("n_through").alias("_b_n")),
+              F.col("_b_day") == F.col(upto), "left")
     )
 
-    def resolved(col: str, alias: str) -> F.Column:
+    def resolved(col: str, counted: str) -> F.Column:
         return (
             F.when(F.col(col) < F.col("_first"), F.lit(0))
             .when(F.col(col) > F.col("_last"), F.col("_n"))
-            .otherwise(F.col(f"_{alias}_n"))
+            .otherwise(F.col(counted))
         )
 
     value = F.when(
-        F.col(after).isNotNull(), F.greatest(resolved(upto, "b") - resolved(after, "a"), F.lit(0))
+        F.col(after).isNotNull(), F.greatest(resolved(upto, "_b_n") - resolved(after, "_a_n"), F.lit(0))
     ).cast("long")
     return joined.select(*df.columns, value.alias(name))

@@ -11,17 +11,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.values import is_present, nan_to_null
-from tickwise.operators.calendar import align_calendar, sessions_between
+from tickwise.operators.calendar import price_panel, sessions_between
 from tickwise.operators.dedup import dedup_latest_bars
-from tickwise.operators.membership import (
-    active_since,
-    build_membership,
-    current_tickers,
-    latest_pull,
-    member_rows,
-)
+from tickwise.operators.membership import active_since, build_membership, latest_pull, member_rows
 from tickwise.operators.features import trailing_return
-from tickwise.operators.calendar import price_panel
 
 
 def latest_price_dates(prices: DataFrame) -> DataFrame:
@@ -175,13 +168,6 @@ def survivorship_report(
     )
 
 
-def gap_count(prices: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Panel rows and gap rows, as one row."""
-    return align_calendar(prices, sessions).agg(
-        F.count(F.lit(1)).alias("checked"), F.count_if("is_gap").alias("failed")
-    )
-
-
 __all__ = [
     "latest_price_dates",
     "history_coverage",
@@ -194,5 +180,4 @@ __all__ = [
     "monthly_returns",
     "stale_prices",
     "survivorship_report",
-    "current_tickers",
 ]

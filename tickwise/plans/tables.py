@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tickwise.operators.dedup import dedup_latest_actions, dedup_latest_bars, silver_bars
 from tickwise.operators.features import gold_features
 from tickwise.operators.quality import dq_results
-from tickwise.schemas import ACTION_PULLS, PRICE_PULLS
+from tickwise.schemas import PRICE_PULLS
 from tickwise.sources.landing import publish_table, read_published
 
 BRONZE = T.StructType(
@@ -85,4 +85,4 @@ def read_compacted(spark: SparkSession, out_root: str) -> DataFrame:
     return read_published(spark, f"{out_root}/compacted_prices", PRICE_PULLS)
 
 
-__all__ = ["build_bronze", "build_silver", "build_gold_features", "compact_pulls", "ACTION_PULLS"]
+__all__ = ["build_bronze", "build_silver", "build_gold_features", "compact_pulls", "write_dq_results"]
