@@ -78,3 +78,15 @@ def test_published_versions(spark, scratch):
     publish_table(spark.range(3), root)
     publish_table(spark.range(5), root, cluster_by=("id",))
     assert read_published(spark, root).count() == 5
+
+
+def test_dedup_of_increments_equals_dedup_of_all(spark, data_root):
+    from tickwise.sources.tables import read_table
+
+    prices = read_table(spark, f"{data_root}/sf0.001", "price_pulls")
+    cut = sorted(r.pull_id for r in prices.select("pull_id").distinct().collect())[3]
+    first = prices.filter(F.col("pull_id") < cut)
+    later = prices.filter(F.col("pull_id") >= cut)
+    stepwise = dedup_latest_bars(dedup_latest_bars(first).unionByName(later))
+    whole = dedup_latest_bars(prices)
+    assert stepwise.exceptAll(whole).count() == 0 and whole.exceptAll(stepwise).count() == 0

@@ -133,3 +133,42 @@ def test_universe_daily_counts_brute_force(spark, basic):
         assert members == len({iv.ticker for iv in cover})
         assert uncertain == len({iv.ticker for iv in cover if iv.note is not None})
     assert len(got) == sum(1 for i in range(0, 1200, 3) if D(2020, 1, 1) <= D(2019, 12, 30) + dt.timedelta(days=i) <= D(2022, 12, 31))
+
+
+def _brute_force(events, current):
+    """Straight replay of each ticker's events, one at a time."""
+    out = []
+    by_ticker = {}
+    for t, d, k in events:
+        by_ticker.setdefault(t, []).append((d, 0 if k == "remove" else 1, k))
+    for t, evs in by_ticker.items():
+        member, start = False, None
+        for d, _, k in sorted(evs):
+            if k == "add":
+                if not member:
+                    member, start = True, d
+            else:
+                out.append((t, start if member else None, d, None if member else M.NOTE_PRE_LOG))
+                member, start = False, None
+        if member:
+            out.append((t, start, None, None if t in current else M.NOTE_RENAME))
+        elif t in current:
+            out.append((t, None, None, M.NOTE_READDED))
+    for t in sorted(set(current) - set(by_ticker)):
+        out.append((t, None, None, None))
+    return _sorted(out)
+
+
+def test_replay_matches_brute_force_on_random_logs(spark):
+    import random
+
+    rng = random.Random(2024)
+    events, current = [], []
+    for i in range(300):
+        t = f"T{i:03d}"
+        for _ in range(rng.randint(0, 6)):
+            events.append((t, D(2000, 1, 1) + dt.timedelta(days=rng.randint(0, 40)), rng.choice(["add", "remove"])))
+        if rng.random() < 0.5:
+            current.append(t)
+    events += events[:25]  # repeated rows repeat events
+    assert _replay(spark, events, current) == _brute_force(events, current)
