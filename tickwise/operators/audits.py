@@ -18,20 +18,21 @@ def ingest_status_counts(log: DataFrame) -> DataFrame:
 def pull_restatements(prices: DataFrame) -> DataFrame:
     """Bars whose close or volume changed between consecutive pulls of one provider.
 
-    One window per (provider, ticker, date) in pull order does both steps:
-    the first row of each pull (latest pulled_at, greatest file) is kept, then
-    compared with the kept row of the previous pull. NULL equals NULL and NaN
-    equals NaN.
+    First one row per (provider, pull, ticker, date): the latest pulled_at,
+    then the greatest file. That ``row_number() == 1`` also runs before the
+    exchange, so exact copies of a key are thinned map-side however many there
+    are. Then each kept row is compared with the previous pull's row of the
+    same (provider, ticker, date); NULL equals NULL and NaN equals NaN.
     """
-    w = Window.partitionBy("provider", "ticker", "date").orderBy(
-        F.col("pull_id").asc(), F.col("pulled_at").desc(), F.col("source_file").desc()
+    per_pull = Window.partitionBy("provider", "pull_id", "ticker", "date").orderBy(
+        F.col("pulled_at").desc(), F.col("source_file").desc()
     )
-    first_of_pull = (F.lag("pull_id").over(w).isNull()) | (F.lag("pull_id").over(w) != F.col("pull_id"))
-    kept = prices.select(
-        "provider", "ticker", "date", "pull_id", "pulled_at", "source_file", "close", "volume"
-    ).withColumn(
-        "_first", first_of_pull
-    ).filter("_first")
+    kept = (
+        prices.select("provider", "pull_id", "pulled_at", "source_file", "ticker", "date", "close", "volume")
+        .withColumn("_rank", F.row_number().over(per_pull))
+        .filter(F.col("_rank") == 1)
+    )
+    w = Window.partitionBy("provider", "ticker", "date").orderBy("pull_id")
     compared = kept.select(
         "provider",
         "ticker",

@@ -71,8 +71,13 @@ def replay_membership(events: DataFrame, current: DataFrame, groups: tuple[str,
     order = Window.partitionBy(*keys).orderBy(
         "date", F.when(F.col("kind") == "remove", 0).otherwise(1)
     )
+    # Repeated events are counted first (a map-side aggregate), so a ticker's
+    # replay works on its distinct (date, kind) events however often a change
+    # row was repeated. A repeated add changes nothing; each extra copy of a
+    # removal is a removal while not a member.
+    distinct_events = events.groupBy(*keys, "date", "kind").agg(F.count(F.lit(1)).alias("_copies"))
     effective = (
-        events.withColumn("_prev", F.lag("kind").over(order))
+        distinct_events.withColumn("_prev", F.lag("kind").over(order))
         .filter(~((F.col("kind") == "add") & F.coalesce(F.col("_prev") == "add", F.lit(False))))
         .drop("_prev")
     )
@@ -109,7 +114,12 @@ def replay_membership(events: DataFrame, current: DataFrame, groups: tuple[str,
         interval(no_date, no_date, F.lit(NOTE_READDED)),
     )
     untouched = F.when(F.col("kind").isNull(), interval(no_date, no_date, no_note))
-    out = both.select(*keys, F.explode(F.array(removal, open_end, readded, untouched)).alias("iv"))
+    extra_removals = F.array_repeat(
+        interval(no_date, F.col("date"), F.lit(NOTE_PRE_LOG)),
+        F.when(F.col("kind") == "remove", F.col("_copies") - 1).otherwise(0).cast("int"),
+    )
+    candidates = F.concat(F.array(removal, open_end, readded, untouched), extra_removals)
+    out = both.select(*keys, F.explode(candidates).alias("iv"))
     return out.filter(F.col("iv").isNotNull()).select(*keys, "iv.start_date", "iv.end_date", "iv.note")
 
 
