@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickwise.operators.calendar import price_panel, session_index
 from tickwise.operators.features import FORWARD_HORIZONS, gold_features
 from tickwise.operators.membership import build_membership, latest_pull, member_rows
 
@@ -226,8 +227,6 @@ def walk_forward(
 ) -> DataFrame:
     """Spread statistics on the ``train_years`` years before each test year,
     less the last ``horizon`` sessions before the test year starts."""
-    from tickwise.operators.calendar import session_index
-
     cal = session_index(sessions)
     valid = spreads.filter(F.col("spread").isNotNull()).select(
         "date", "spread", F.year("date").alias("year")
@@ -416,8 +415,6 @@ def benchmark_buy_and_hold(
     The ticker filter reaches the scan; the series is one ticker's panel,
     bounded by the calendar, so the running maximum needs no partitioning.
     """
-    from tickwise.operators.calendar import price_panel
-
     panel = price_panel(prices.filter(F.col("ticker") == ticker), sessions, holdout=holdout)
     span = panel.filter(F.col("date") >= F.lit(date_from).cast("date"))
     in_order = Window.orderBy("date")
@@ -445,8 +442,6 @@ def portfolio_returns(
     full outer join; equity compounds net returns. The per-rebalance table is
     bounded by the calendar.
     """
-    from tickwise.operators.calendar import session_index
-
     cal = session_index(sessions)
     ranked_dates = ranked.select("date").distinct()
     d0 = ranked_dates.agg(F.min("date").alias("_d0"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickwise.operators.membership import replay_membership
 from tickwise.session import checkpoint_dir
 from tickwise.sources import pages as P
-from tickwise.sources.landing import path_exists, pull_dir
+from tickwise.sources.landing import archive_documents, path_exists, pull_dir, stamp_lineage
 
 
 def _latest_valid(meta: DataFrame, valid: DataFrame) -> DataFrame:
@@ -86,15 +86,12 @@ def load_universe(pages: DataFrame, lake_root: str, pulled_at: str) -> DataFrame
         for dataset in ("reference/index_constituents", "reference/index_changes", "reference/index_membership"):
             if path_exists(spark, pull_dir(lake_root, dataset, row.provider, row.pull_id)):
                 raise FileExistsError(f"universe pull {row.pull_id} already landed")
-    ts = F.lit(pulled_at).cast("timestamp")
     page_meta = pages.select("page_id", "provider")
 
     def stamp(df: DataFrame) -> DataFrame:
-        return df.withColumn("pulled_at", ts).withColumn("snapshot_date", F.to_date(ts))
+        return stamp_lineage(df, pulled_at, snapshot=True)
 
-    pages.write.mode("append").partitionBy("provider", "pull_id").option("compression", "zstd").parquet(
-        f"{lake_root}/documents/index_pages"
-    )
+    archive_documents(pages, lake_root, "documents/index_pages")
     cons = stamp(t["constituents"].join(page_meta, "page_id"))
     chg = stamp(t["changes"].join(page_meta, "page_id"))
     provider_of = pages.select("pull_id", "provider").distinct()
@@ -107,7 +104,7 @@ def load_universe(pages: DataFrame, lake_root: str, pulled_at: str) -> DataFrame
         df.write.mode("append").partitionBy("provider", "pull_id").option("compression", "zstd").parquet(
             f"{lake_root}/{name}"
         )
-    log = universe_log(t, cons, chg, pages).withColumn("pulled_at", ts)
+    log = stamp_lineage(universe_log(t, cons, chg, pages), pulled_at)
     log.write.mode("append").partitionBy("provider", "pull_id").parquet(f"{lake_root}/_ingest_log")
     return t["membership"]
 

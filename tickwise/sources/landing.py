@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -130,10 +131,13 @@ def read_published(spark: SparkSession, table_root: str, schema: T.StructType |
 
 
 def stamp_lineage(df: DataFrame, pulled_at: str, snapshot: bool = False) -> DataFrame:
-    """Adds ``pulled_at`` (and ``snapshot_date`` for index snapshots); the
-    caller supplies the clock."""
-    ts = F.lit(pulled_at).cast("timestamp")
-    out = df.withColumn("pulled_at", ts)
+    """Adds ``pulled_at`` (and ``snapshot_date``, its UTC calendar day, for
+    index snapshots). ``pulled_at`` is an ISO instant such as
+    ``2026-09-15T10:18:00Z``; the caller supplies the clock."""
+    instant = datetime.fromisoformat(pulled_at.replace("Z", "+00:00"))
+    if instant.tzinfo is None:
+        instant = instant.replace(tzinfo=timezone.utc)
+    out = df.withColumn("pulled_at", F.lit(pulled_at).cast("timestamp"))
     if snapshot:
-        out = out.withColumn("snapshot_date", F.to_date(ts))
+        out = out.withColumn("snapshot_date", F.lit(instant.astimezone(timezone.utc).date()))
     return out
