@@ -6,7 +6,7 @@ import pytest
 from tickwise import jobs, jobs_sql
 from tests.compare import assert_same_rows, duck
 
-# job name -> reference SQL constant, for the jobs whose result SQL states exactly
+# job name -> SQL stating its result, for the jobs whose result SQL states exactly
 SQL_OF_JOB = {
     "dedup_latest_bars": jobs_sql.DEDUP_LATEST_BARS,
     "dedup_latest_actions": jobs_sql.DEDUP_LATEST_ACTIONS,

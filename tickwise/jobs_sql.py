@@ -1,4 +1,4 @@
-"""Reference SQL for the jobs whose result SQL can state exactly.
+"""DuckDB SQL stating the result of every job whose result SQL can state exactly.
 
 Each constant is DuckDB SQL over the stored tables registered as views under
 their table names, with the same default parameters as ``tickwise.jobs``.

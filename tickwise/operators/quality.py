@@ -89,7 +89,7 @@ def adjustment_factors(prices: DataFrame, actions: DataFrame) -> DataFrame:
     """Dividend and split factors per current bar.
 
     Bars and actions of a ticker are one series ordered by date, with actions
-    before bars on the same day. A dividend's reference close is the last
+    before bars on the same day. A dividend's prior close is the last
     positive close strictly before its ex-date; a bar's factor is the product
     over actions strictly after it (a suffix product over the same window).
     """

@@ -83,7 +83,7 @@ def load_universe(pages: DataFrame, lake_root: str, pulled_at: str) -> DataFrame
     # one row per universe pull: a handful, never data-sized
     pulls = t["pulls"].collect()
     for row in pulls:
-        for dataset in ("reference/index_constituents", "reference/index_changes", "reference/index_membership"):
+        for dataset in ("universe/index_constituents", "universe/index_changes", "universe/index_membership"):
             if path_exists(spark, pull_dir(lake_root, dataset, row.provider, row.pull_id)):
                 raise FileExistsError(f"universe pull {row.pull_id} already landed")
     page_meta = pages.select("page_id", "provider")
@@ -97,9 +97,9 @@ def load_universe(pages: DataFrame, lake_root: str, pulled_at: str) -> DataFrame
     provider_of = pages.select("pull_id", "provider").distinct()
     mem = stamp(t["membership"].join(provider_of, "pull_id"))
     for name, df in (
-        ("reference/index_constituents", cons.drop("page_id")),
-        ("reference/index_changes", chg.drop("page_id")),
-        ("reference/index_membership", mem),
+        ("universe/index_constituents", cons.drop("page_id")),
+        ("universe/index_changes", chg.drop("page_id")),
+        ("universe/index_membership", mem),
     ):
         df.write.mode("append").partitionBy("provider", "pull_id").option("compression", "zstd").parquet(
             f"{lake_root}/{name}"
