@@ -25,7 +25,7 @@ PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "
 def _plan(df):
     plan = df._jdf.queryExecution().executedPlan()
     if plan.getClass().getSimpleName() == "AdaptiveSparkPlanExec":
-        plan = plan.inputPlan()
+        plan = plan.executedPlan()
     return plan
 
 
@@ -58,3 +58,17 @@ def test_holdout_filter_reaches_the_scan(spark, data_root):
     scans = [n.toString() for n in _nodes(_plan(df)) if n.getClass().getSimpleName() == "FileSourceScanExec"]
     price_scans = [s for s in scans if "price_pulls" in s]
     assert price_scans and all("LessThan(date,2023-01-01)" in s for s in price_scans)
+
+
+@pytest.mark.parametrize("name", ["align_calendar", "trailing_returns", "momentum_12_1", "drawdown", "rolling_volatility"])
+def test_series_jobs_shuffle_bars_twice(spark, data_root, name):
+    """Dedup on (ticker, date), then every per-ticker window on ticker."""
+    df = getattr(jobs, name)(spark, f"{data_root}/sf0.001")
+    on_bars = [
+        n.outputPartitioning().toString()
+        for n in _nodes(_plan(df))
+        if n.getClass().getSimpleName() == "ShuffleExchangeExec" and "price_pulls" in n.treeString()
+    ]
+    assert len(on_bars) == 2, on_bars
+    assert any(p.startswith("hashpartitioning(ticker") and "date" in p for p in on_bars)
+    assert any(p.startswith("hashpartitioning(ticker") and "date" not in p for p in on_bars)
