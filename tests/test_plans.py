@@ -47,3 +47,28 @@ def test_holdout_gate_and_flagged_reads(spark, scratch, t):
     studies.holdout_evaluation(t.price_pulls, t.sessions, t.index_changes, t.index_constituents, log, "reversal")
     with pytest.raises(PermissionError):
         studies.holdout_evaluation(t.price_pulls, t.sessions, t.index_changes, t.index_constituents, log, "reversal")
+
+
+def test_incremental_load_keeps_only_new_bars(spark, scratch, t):
+    from pyspark.sql import functions as F
+
+    from tickwise.operators.loads import plan_incremental
+
+    bars = price_plans.load_prices(
+        t.vendor_drop, t.fetch_requests, t.price_pulls, scratch, "v", "20260921T000000Z",
+        "2026-09-21T00:00:00Z", mode="incremental", start="2004-01-01", today="2026-09-21",
+    )
+    plan = plan_incremental(t.price_pulls, t.fetch_requests, "2004-01-01", "2026-09-21")
+    early = bars.join(plan, "ticker").filter(F.col("date") < F.col("fetch_start"))
+    assert early.count() == 0
+    assert bars.select("ticker").distinct().join(plan, "ticker", "left_anti").count() == 0
+    with pytest.raises(ValueError):
+        price_plans.load_prices(t.vendor_drop, t.fetch_requests, t.price_pulls, scratch, "v", "x", "2026-09-21T00:00:00Z", mode="weekly")
+
+
+def test_load_all_limits_requests_to_the_universe(spark, scratch, t):
+    bars = price_plans.load_all(
+        t.universe_pages, t.vendor_drop, t.fetch_requests, t.price_pulls, scratch, "v",
+        "2026-09-22T00:00:00Z", mode="full", start="2004-01-01",
+    )
+    assert bars.count() > 0

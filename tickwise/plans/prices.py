@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.operators.vendor import extract_actions, flatten_bars, ingest_outcomes
+from tickwise.operators.loads import plan_incremental, split_repull
+from tickwise.operators.vendor import extract_actions, flatten_bars, outcomes
 from tickwise.schemas import INGEST_LOG
 from tickwise.sources.landing import land_pull, path_exists, pull_dir, scan_dataset
 
@@ -15,21 +16,16 @@ BAR_COLUMNS = (
 )
 
 
-def load_prices_full(
-    drop: DataFrame,
-    requests: DataFrame,
+def _land(
+    bars: DataFrame,
+    actions: DataFrame,
+    log: DataFrame,
     lake_root: str,
     provider: str,
     pull_id: str,
     pulled_at: str,
 ) -> DataFrame:
-    """Land the download under one new pull and log every requested ticker.
-
-    Bars and actions go to ``prices`` and ``corporate_actions``; the log goes
-    to ``_ingest_log`` even when nothing lands. An existing pull id is refused
-    before anything is written. Returns the landed bars.
-    """
-    spark = drop.sparkSession
+    spark = bars.sparkSession
     for dataset in ("prices", "corporate_actions", "_ingest_log"):
         if path_exists(spark, pull_dir(lake_root, dataset, provider, pull_id)):
             raise FileExistsError(f"pull {pull_id} of provider {provider} already landed")
@@ -38,9 +34,9 @@ def load_prices_full(
         F.lit(pull_id).alias("pull_id"),
         F.lit(pulled_at).cast("timestamp").alias("pulled_at"),
     )
-    bars = flatten_bars(drop, requests).select(*stamp, "*").drop("drop_id").select(*BAR_COLUMNS)
-    actions = extract_actions(drop, requests).select(*stamp, "*").drop("drop_id")
-    log = ingest_outcomes(drop, requests).drop("drop_id").select(*stamp, "*")
+    bars = bars.select(*stamp, "*").drop("drop_id").select(*BAR_COLUMNS)
+    actions = actions.select(*stamp, "*").drop("drop_id")
+    log = log.drop("drop_id").select(*stamp, "*")
     land_pull(bars.sortWithinPartitions("ticker", "date"), lake_root, "prices", provider, pull_id)
     land_pull(actions, lake_root, "corporate_actions", provider, pull_id)
     land_pull(log.coalesce(1), lake_root, "_ingest_log", provider, pull_id)
@@ -53,5 +49,99 @@ def load_prices_full(
     )
 
 
+def load_prices_full(
+    drop: DataFrame,
+    requests: DataFrame,
+    lake_root: str,
+    provider: str,
+    pull_id: str,
+    pulled_at: str,
+) -> DataFrame:
+    """Land the download under one new pull and log every requested ticker.
+
+    Bars and actions go to ``prices`` and ``corporate_actions``; the log goes
+    to ``_ingest_log`` even when nothing lands (the log is one small file per
+    pull). An existing pull id is refused before anything is written.
+    Returns the landed bars.
+    """
+    bars = flatten_bars(drop, requests)
+    actions = extract_actions(drop, requests)
+    return _land(bars, actions, outcomes(bars, actions, requests), lake_root, provider, pull_id, pulled_at)
+
+
+def load_prices(
+    drop: DataFrame,
+    requests: DataFrame,
+    prices: DataFrame,
+    lake_root: str,
+    provider: str,
+    pull_id: str,
+    pulled_at: str,
+    mode: str = "incremental",
+    start: str = "2004-01-01",
+    today: str | None = None,
+) -> DataFrame:
+    """Full or incremental load of a download into one new pull.
+
+    Full mode lands every bar. Incremental mode keeps, per requested ticker,
+    the bars on or after its planned fetch start (skipped tickers land
+    nothing); a ticker whose download shows a split on or after that start is
+    kept from ``start`` instead, within the same pull. Every kept request is
+    logged. Returns the landed bars.
+    """
+    if mode == "full":
+        return load_prices_full(drop, requests, lake_root, provider, pull_id, pulled_at)
+    if mode != "incremental":
+        raise ValueError(f"unknown load mode {mode!r}; expected 'full' or 'incremental'")
+    if today is None:
+        raise ValueError("an incremental load needs today's date")
+    plan = plan_incremental(prices, requests, start, today, "incremental")
+    reload = split_repull(prices, requests, drop, start, today).select(
+        "ticker", F.col("reload_start").alias("_reload")
+    )
+    window = plan.join(reload, "ticker", "left").select(
+        "ticker", F.coalesce("_reload", "fetch_start").alias("_from")
+    )
+    wanted = requests.join(window.select("ticker"), "ticker", "left_semi")
+
+    def from_start(df: DataFrame) -> DataFrame:
+        return df.join(window, "ticker", "inner").filter(F.col("date") >= F.col("_from")).drop("_from")
+
+    bars = from_start(flatten_bars(drop, wanted))
+    actions = from_start(extract_actions(drop, wanted))
+    return _land(bars, actions, outcomes(bars, actions, wanted), lake_root, provider, pull_id, pulled_at)
+
+
 def read_ingest_log(spark, lake_root: str) -> DataFrame:
     return scan_dataset(spark, lake_root, "_ingest_log", INGEST_LOG)
+
+
+def load_all(
+    pages: DataFrame,
+    drop: DataFrame,
+    requests: DataFrame,
+    prices: DataFrame,
+    lake_root: str,
+    provider: str,
+    pulled_at: str,
+    mode: str = "incremental",
+    start: str = "2004-01-01",
+    today: str | None = None,
+    tickers: DataFrame | None = None,
+) -> DataFrame:
+    """Universe, then prices. Without an explicit ``tickers`` frame the
+    universe pages are landed first and the requests are limited to tickers
+    that were index members on or after ``start`` in the newest universe
+    pull; the prices land under the pull id of ``pulled_at``."""
+    from datetime import datetime, timezone
+
+    from tickwise.functions.dates import pull_id_for
+    from tickwise.operators.membership import active_since, latest_pull
+    from tickwise.plans.universe import load_universe
+
+    if tickers is None:
+        intervals = latest_pull(load_universe(pages, lake_root, pulled_at)).drop("pull_id")
+        tickers = active_since(intervals, start)
+    when = datetime.fromisoformat(pulled_at.replace("Z", "+00:00")).astimezone(timezone.utc)
+    wanted = requests.join(tickers.select("ticker"), "ticker", "left_semi")
+    return load_prices(drop, wanted, prices, lake_root, provider, pull_id_for(when), pulled_at, mode, start, today)
