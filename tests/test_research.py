@@ -97,3 +97,11 @@ def test_gaps_count_as_sessions_and_fill(spark):
     panel = features.trailing_returns(_prices(spark, closes), sessions).orderBy("date").collect()
     assert len(panel) == 10
     assert panel[2].ret_1 == 0.0 and math.isclose(panel[4].ret_1, 0.1) and math.isclose(panel[5].ret_5, 13.0 / 10.0 - 1)
+
+
+def test_statistics_of_no_spreads(spark):
+    empty = spark.createDataFrame([], "date date, spread double")
+    nw = research.newey_west(empty, 4).first()
+    assert nw.n == 0 and nw.mean is None and nw.se is None and nw.nw_t is None
+    st = research.spread_stats(empty).first()
+    assert st.n_dates == 0 and st.mean_spread is None and st.hit_rate is None

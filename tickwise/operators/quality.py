@@ -49,7 +49,7 @@ def extreme_move_counts(cur: DataFrame, move: float) -> DataFrame:
     return staged.agg(
         F.lit("extreme_move").alias("rule"),
         F.count_if(usable).alias("checked"),
-        F.count_if(usable & (F.abs(F.col("_c") / F.col("_pc") - 1.0) > move)).alias("failed"),
+        F.count_if(usable & (F.abs(F.try_divide(F.col("_c"), F.col("_pc")) - 1.0) > move)).alias("failed"),
     )
 
 
@@ -142,9 +142,9 @@ def adj_close_check(prices: DataFrame, actions: DataFrame, tol: float = 0.001) -
     scaled = rows.select(
         "ticker",
         "date",
-        (F.col("_a") / F.last("_a").over(whole)).alias("expected"),
-        (F.col("_b") / F.last("_b").over(whole)).alias("vendor"),
-    ).withColumn("rel_diff", F.abs(F.col("expected") / F.col("vendor") - 1.0))
+        F.try_divide(F.col("_a"), F.last("_a").over(whole)).alias("expected"),
+        F.try_divide(F.col("_b"), F.last("_b").over(whole)).alias("vendor"),
+    ).withColumn("rel_diff", F.abs(F.try_divide(F.col("expected"), F.col("vendor")) - 1.0))
     return scaled.filter(F.col("rel_diff") > tol)
 
 

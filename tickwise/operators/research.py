@@ -169,11 +169,12 @@ def newey_west(spreads: DataFrame, lag: int) -> DataFrame:
     )
     sums = products.agg(*(F.sum(f"_g{j}").alias(f"_g{j}") for j in range(lag + 1)))
     t_ = F.col("T").cast("double")
-    variance = F.col("_g0") / t_
+    weighted = F.col("_g0")
     for j in range(1, lag + 1):
         weight = 1.0 - j / (lag + 1.0)
-        variance = variance + 2.0 * weight * F.coalesce(F.col(f"_g{j}"), F.lit(0.0)) / t_
-    se = F.sqrt(variance / t_)
+        weighted = weighted + 2.0 * weight * F.coalesce(F.col(f"_g{j}"), F.lit(0.0))
+    # T is 0 when there are no spreads: try_divide gives NULL instead of failing
+    se = F.sqrt(F.try_divide(F.try_divide(weighted, t_), t_))
     ok = (F.col("T") > lag) & (se != 0)
     return stats.crossJoin(sums).select(
         F.col("T").cast("long").alias("n"),
@@ -392,7 +393,7 @@ def placebo_test(ranked: DataFrame, k: int = 1000, seed: int = 20240101) -> Data
     sums = months.repartition(slots, "month").groupBy("month").applyInPandas(
         _placebo_sums(k, seed), PLACEBO_SCHEMA
     )
-    means = sums.groupBy("shuffle").agg((F.sum("spread_sum") / F.sum("spreads")).alias("m"))
+    means = sums.groupBy("shuffle").agg(F.try_divide(F.sum("spread_sum"), F.sum("spreads")).alias("m"))
     extreme = means.crossJoin(F.broadcast(actual)).agg(
         F.count_if(F.abs(F.col("m")) >= F.abs(F.col("actual_mean"))).alias("_hits")
     )
