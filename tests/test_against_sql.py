@@ -96,3 +96,35 @@ def test_job_matches_sql(spark, sf, con, name):
     result = getattr(jobs, name)(spark, sf)
     expected = con.execute(SQL_OF_JOB[name]).df()
     assert_same_rows(result, expected)
+
+
+ODD_ROW_JOBS = [
+    "dedup_latest_bars",
+    "dedup_latest_actions",
+    "pull_restatements",
+    "pull_summary",
+    "log_landed_reconciliation",
+    "build_membership",
+    "universe_summary",
+    "canonicalize_symbols",
+    "flatten_bars",
+    "extract_actions",
+    "ingest_outcomes",
+    "sync_landing_zone",
+    "dq_results",
+    "adjustment_factors",
+    "stream_dq_alerts",
+    "trailing_returns",
+]
+
+
+@pytest.mark.parametrize("name", ODD_ROW_JOBS)
+def test_job_matches_sql_on_odd_rows(spark, data_root, name):
+    """The same comparison on tables with NULLs, repeated rows and repeated keys."""
+    import os
+
+    odd = f"{data_root}/odd"
+    if not os.path.isdir(odd):
+        pytest.skip("no odd-row tables beside the scale folders")
+    result = getattr(jobs, name)(spark, odd)
+    assert_same_rows(result, duck(odd).execute(SQL_OF_JOB[name]).df())
