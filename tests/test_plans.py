@@ -72,3 +72,10 @@ def test_load_all_limits_requests_to_the_universe(spark, scratch, t):
         "2026-09-22T00:00:00Z", mode="full", start="2004-01-01",
     )
     assert bars.count() > 0
+
+
+def test_gold_from_compacted_equals_gold_from_landing(spark, scratch, t):
+    compacted = tables.compact_pulls(t.price_pulls, f"{scratch}/c")
+    a = tables.build_gold_features(t.price_pulls, t.sessions, f"{scratch}/a")
+    b = tables.build_gold_from_compacted(compacted, t.sessions, f"{scratch}/b")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

@@ -97,16 +97,19 @@ def price_panel(
     sessions: DataFrame,
     holdout: str | None = None,
     extra: tuple[str, ...] = (),
+    current: bool = False,
 ) -> DataFrame:
     """Current bars on the calendar: ticker, date, sid, adj_close, is_gap, p
     and any ``extra`` bar columns (NULL on gaps).
 
     With ``holdout``, bars dated on or after it are filtered at the scan, so no
     value depends on them; each panel then ends at the ticker's last earlier bar.
+    ``current=True`` says ``prices`` already holds one row per (ticker, date),
+    such as the compacted or silver table, and skips the deduplication shuffle.
     """
     if holdout is not None:
         prices = prices.filter(F.col("date") < F.lit(holdout).cast("date"))
-    cur = dedup_latest_bars(prices).select(
+    cur = (prices if current else dedup_latest_bars(prices)).select(
         "ticker", "date", nan_to_null("adj_close").alias("adj_close"), *extra
     )
     cal = session_index(sessions)

@@ -152,13 +152,16 @@ def gold_features(
     sessions: DataFrame,
     holdout: str | None = "2023-01-01",
     extra_horizons: tuple[int, ...] = (),
+    current: bool = False,
 ) -> DataFrame:
     """Every feature and forward return per (ticker, session); with a holdout,
     sessions on or after it are absent and never read. ``extra_horizons`` adds
     ``fwd_h`` columns for other horizons. Unused columns are pruned by the
-    optimizer, so callers needing one signal pay for one window pass."""
+    optimizer, so callers needing one signal pay for one window pass. With
+    ``current=True`` the input is taken as already deduplicated (see
+    :func:`tickwise.operators.calendar.price_panel`)."""
     forward = tuple(dict.fromkeys((*FORWARD_HORIZONS, *extra_horizons)))
-    panel = price_panel(prices, sessions, holdout=holdout, extra=("volume",))
+    panel = price_panel(prices, sessions, holdout=holdout, extra=("volume",), current=current)
     staged = panel.select(
         "ticker",
         "sid",

@@ -73,6 +73,16 @@ def build_gold_features(prices: DataFrame, sessions: DataFrame, out_root: str, h
     return read_published(prices.sparkSession, root)
 
 
+def build_gold_from_compacted(compacted: DataFrame, sessions: DataFrame, out_root: str, holdout: str = "2023-01-01") -> DataFrame:
+    """The gold table from a compacted (one row per ticker and date) table:
+    the same result as :func:`build_gold_features` without deduplicating the
+    landing zone again, so its only shuffle is the one on ticker."""
+    gold = gold_features(compacted, sessions, holdout=holdout, current=True)
+    root = f"{out_root}/gold_features"
+    publish_table(gold, root, cluster_by=("ticker", "date"), already_partitioned=True)
+    return read_published(compacted.sparkSession, root)
+
+
 def compact_pulls(prices: DataFrame, out_root: str) -> DataFrame:
     """One current landed row per (ticker, date) with lineage, clustered by
     ticker and date; the landing zone is only read."""
