@@ -93,80 +93,97 @@ def build_gold_features(spark: SparkSession, root: str, holdout: str = HOLDOUT)
 
 
 def pull_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """Bars whose close or volume changed between consecutive pulls of one provider: an audit of vendor restatements."""
     return audits.pull_restatements(_t(spark, root).price_pulls)
 
 
 def pull_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Size, ticker and date coverage of every landed pull, and how many of its keys were new rather than re-fetched."""
     return audits.pull_summary(_t(spark, root).price_pulls)
 
 
 def partial_pulls(spark: SparkSession, root: str) -> DataFrame:
+    """Pulls whose price files landed but whose run never logged them: runs stopped before the end."""
     t = _t(spark, root)
     return audits.partial_pulls(t.price_pulls, t.ingest_log)
 
 
 def log_landed_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Keys where the ingest log's ok row counts disagree with the rows actually landed."""
     t = _t(spark, root)
     return audits.log_landed_reconciliation(t.ingest_log, t.price_pulls)
 
 
 def ingest_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Price-load log entries per status (ok, empty, error)."""
     return audits.ingest_status_counts(_t(spark, root).ingest_log)
 
 
 def history_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 tickers with the most current bars, with their first and last dates."""
     return coverage.history_coverage(_t(spark, root).price_pulls)
 
 
 def sector_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Tickers with data and current bar count per sector of today's constituent list."""
     t = _t(spark, root)
     return coverage.sector_coverage(t.price_pulls, t.index_constituents)
 
 
 def pit_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Current bars kept only on days their ticker was an index member, each bar once."""
     t = _t(spark, root)
     return coverage.pit_panel(t.price_pulls, t.index_changes, t.index_constituents)
 
 
 def pit_sector_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Sector coverage counting each current bar once and only on member days."""
     t = _t(spark, root)
     return coverage.pit_sector_coverage(t.price_pulls, t.index_changes, t.index_constituents)
 
 
 def approx_tickers_by_sector(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based count of tickers with data per sector, without an exact distinct."""
     t = _t(spark, root)
     return coverage.approx_tickers_by_sector(t.price_pulls, t.index_constituents)
 
 
 def approx_return_deciles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate decile breakpoints of one-session returns on every session."""
     t = _t(spark, root)
     return coverage.approx_return_deciles(t.price_pulls, t.sessions)
 
 
 def month_end_close(spark: SparkSession, root: str) -> DataFrame:
+    """Close and adjusted close on each ticker's last bar of every calendar month."""
     return coverage.month_end_close(_t(spark, root).price_pulls)
 
 
 def monthly_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Calendar-month returns from month-end adjusted closes."""
     return coverage.monthly_returns(_t(spark, root).price_pulls)
 
 
 def stale_prices(spark: SparkSession, root: str, as_of: str = "2026-09-18", max_lag: int = 5) -> DataFrame:
+    """Current constituents whose history stops more than ``max_lag`` sessions before ``as_of``, or that have none."""
     t = _t(spark, root)
     return coverage.stale_prices(t.price_pulls, t.index_constituents, t.sessions, as_of, max_lag)
 
 
 def survivorship_report(spark: SparkSession, root: str, since: str = HISTORY_START) -> DataFrame:
+    """Historical members with and without any priced bar, and the share missing."""
     t = _t(spark, root)
     return coverage.survivorship_report(t.price_pulls, t.index_changes, t.index_constituents, since)
 
 
 def coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive sessions without a current bar inside each ticker's history."""
     t = _t(spark, root)
     return calendar.coverage_gaps(t.price_pulls, t.sessions)
 
 
 def align_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Each ticker's current bars on the exchange calendar, gaps flagged, adjusted close carried forward."""
     t = _t(spark, root)
     return calendar.align_calendar(t.price_pulls, t.sessions)
 
@@ -179,6 +196,7 @@ def dq_results(spark: SparkSession, root: str, run_pull_id: str | None = None) -
 
 
 def adjustment_factors(spark: SparkSession, root: str) -> DataFrame:
+    """Dividend and split factors per current bar, recomputed from current actions and closes."""
     t = _t(spark, root)
     return quality.adjustment_factors(t.price_pulls, t.action_pulls)
 
@@ -190,6 +208,7 @@ def adjusted_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def adj_close_check(spark: SparkSession, root: str, tol: float = 0.001) -> DataFrame:
+    """Bars whose vendor adjusted close disagrees with close times the recomputed dividend factor."""
     t = _t(spark, root)
     return quality.adj_close_check(t.price_pulls, t.action_pulls, tol)
 
@@ -198,46 +217,55 @@ def adj_close_check(spark: SparkSession, root: str, tol: float = 0.001) -> DataF
 
 
 def trailing_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Returns over the last 1, 5, 20, 60 and 252 sessions."""
     t = _t(spark, root)
     return features.trailing_returns(t.price_pulls, t.sessions)
 
 
 def momentum_12_1(spark: SparkSession, root: str) -> DataFrame:
+    """12-1 momentum: the return from 252 to 21 sessions ago."""
     t = _t(spark, root)
     return features.momentum(t.price_pulls, t.sessions)
 
 
 def short_term_reversal(spark: SparkSession, root: str) -> DataFrame:
+    """Short-term reversal: the negated 5-session return."""
     t = _t(spark, root)
     return features.short_term_reversal(t.price_pulls, t.sessions)
 
 
 def rolling_volatility(spark: SparkSession, root: str) -> DataFrame:
+    """Annualised volatility of daily returns over 20 sessions."""
     t = _t(spark, root)
     return features.rolling_volatility(t.price_pulls, t.sessions)
 
 
 def rolling_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Mean volume over the last 20 sessions."""
     t = _t(spark, root)
     return features.rolling_volume(t.price_pulls, t.sessions)
 
 
 def abnormal_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Today's volume over the mean of the previous 20 sessions."""
     t = _t(spark, root)
     return features.abnormal_volume_table(t.price_pulls, t.sessions)
 
 
 def distance_from_high(spark: SparkSession, root: str) -> DataFrame:
+    """Distance of the adjusted close from its 252-session high."""
     t = _t(spark, root)
     return features.distance_from_high_table(t.price_pulls, t.sessions)
 
 
 def drawdown(spark: SparkSession, root: str) -> DataFrame:
+    """Drawdown of the adjusted close from its running maximum."""
     t = _t(spark, root)
     return features.drawdown_table(t.price_pulls, t.sessions)
 
 
 def forward_returns(spark: SparkSession, root: str, holdout: str = HOLDOUT) -> DataFrame:
+    """Returns over the next 1, 5 and 21 sessions, never reading the holdout."""
     t = _t(spark, root)
     return features.forward_returns(t.price_pulls, t.sessions, holdout)
 
@@ -252,20 +280,24 @@ def holdout_gate(spark: SparkSession, root: str, holdout: str = HOLDOUT) -> Data
 
 
 def canonicalize_symbols(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw ticker spelling seen, with its canonical ticker and vendor symbol."""
     t = _t(spark, root)
     return symbols.canonicalize_symbols(t.index_changes, t.index_constituents, t.fetch_requests)
 
 
 def change_events(spark: SparkSession, root: str) -> DataFrame:
+    """Single add and remove events from the latest change log."""
     return membership.change_events(membership.latest_pull(_t(spark, root).index_changes))
 
 
 def build_membership(spark: SparkSession, root: str) -> DataFrame:
+    """Point-in-time membership intervals replayed from the latest change log."""
     t = _t(spark, root)
     return membership.build_membership(t.index_changes, t.index_constituents)
 
 
 def members_on(spark: SparkSession, root: str, on: str = "2024-06-28") -> DataFrame:
+    """Index members on date ``on``."""
     return membership.members_on(build_membership(spark, root), on)
 
 
@@ -279,6 +311,7 @@ def active_since(spark: SparkSession, root: str, since: str = HISTORY_START) ->
 
 
 def universe_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Sizes of the latest universe pull: constituents, change log and membership intervals."""
     t = _t(spark, root)
     return membership.universe_summary(t.index_changes, t.index_constituents)
 
@@ -292,16 +325,19 @@ def membership_changes_by_year(spark: SparkSession, root: str) -> DataFrame:
 def universe_daily_counts(
     spark: SparkSession, root: str, date_from: str = "2015-01-01", date_to: str = "2026-09-15"
 ) -> DataFrame:
+    """Members and uncertain members on every session in a date range."""
     t = _t(spark, root)
     iv = membership.build_membership(t.index_changes, t.index_constituents)
     return membership.universe_daily_counts(iv, t.sessions, date_from, date_to)
 
 
 def extract_constituents(spark: SparkSession, root: str) -> DataFrame:
+    """Constituent rows parsed from every archived constituents page."""
     return pages.extract_constituents(_t(spark, root).universe_pages)
 
 
 def extract_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Change rows parsed from every archived change-log page."""
     return pages.extract_changes(_t(spark, root).universe_pages)
 
 
@@ -315,21 +351,25 @@ def load_universe(spark: SparkSession, root: str, pulled_at: str | None = None)
 
 
 def flatten_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Canonical daily bars from the wide vendor download, mapped back to requested tickers."""
     t = _t(spark, root)
     return vendor.flatten_bars(t.vendor_drop, t.fetch_requests)
 
 
 def extract_actions(spark: SparkSession, root: str) -> DataFrame:
+    """Dividend and split events from the vendor download."""
     t = _t(spark, root)
     return vendor.extract_actions(t.vendor_drop, t.fetch_requests)
 
 
 def missing_tickers(spark: SparkSession, root: str) -> DataFrame:
+    """Requested tickers the vendor returned no priced row for."""
     t = _t(spark, root)
     return vendor.missing_tickers(t.vendor_drop, t.fetch_requests)
 
 
 def ingest_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Ingest log rows the download would produce, per requested ticker."""
     t = _t(spark, root)
     return vendor.ingest_outcomes(t.vendor_drop, t.fetch_requests)
 
@@ -337,6 +377,7 @@ def ingest_outcomes(spark: SparkSession, root: str) -> DataFrame:
 def plan_incremental(
     spark: SparkSession, root: str, start: str = HISTORY_START, today: str = TODAY, mode: str = "incremental"
 ) -> DataFrame:
+    """Fetch start per requested ticker for a load in ``mode``."""
     t = _t(spark, root)
     return loads.plan_incremental(t.price_pulls, t.fetch_requests, start, today, mode)
 
@@ -345,11 +386,13 @@ def fetch_batches(
     spark: SparkSession, root: str, start: str = HISTORY_START, today: str = TODAY,
     mode: str = "incremental", batch_size: int = 100,
 ) -> DataFrame:
+    """The load plan cut into vendor calls of at most ``batch_size`` tickers per fetch start."""
     checkpoint_dir(spark)
     return loads.fetch_batches(plan_incremental(spark, root, start, today, mode), batch_size)
 
 
 def split_repull(spark: SparkSession, root: str, start: str = HISTORY_START, today: str = TODAY) -> DataFrame:
+    """Tickers whose download shows a split since their fetch start and must be reloaded in full."""
     t = _t(spark, root)
     return loads.split_repull(t.price_pulls, t.fetch_requests, t.vendor_drop, start, today)
 
@@ -366,6 +409,7 @@ def load_prices_full(
 
 
 def sync_landing_zone(spark: SparkSession, root: str, volume_root: str = "/volumes/research/landing") -> DataFrame:
+    """Files to copy from the local landing zone to the remote volume, with target paths."""
     return sync.sync_plan(_t(spark, root).file_inventory, volume_root)
 
 
@@ -378,16 +422,19 @@ def _research_inputs(spark: SparkSession, root: str):
 
 
 def cross_sectional_ranks(spark: SparkSession, root: str, signal: str = "mom_12_1") -> DataFrame:
+    """Per-date deciles and percent ranks of ``signal`` among index members."""
     return research.cross_sectional_ranks(*_research_inputs(spark, root), signal=signal)
 
 
 def decile_spread(
     spark: SparkSession, root: str, signal: str = "mom_12_1", horizon: int = 21, holdout: str = HOLDOUT
 ) -> DataFrame:
+    """Per formation date, top-minus-bottom decile mean forward return among members."""
     return research.decile_spread(*_research_inputs(spark, root), signal=signal, horizon=horizon, holdout=holdout)
 
 
 def spread_stats(spark: SparkSession, root: str, signal: str = "mom_12_1", horizon: int = 21) -> DataFrame:
+    """Count, mean, median and hit rate of the daily decile spreads."""
     return research.spread_stats(decile_spread(spark, root, signal, horizon))
 
 
@@ -399,20 +446,24 @@ def _materialised(df: DataFrame) -> DataFrame:
 
 
 def newey_west_t(spark: SparkSession, root: str, signal: str = "mom_12_1", horizon: int = 21) -> DataFrame:
+    """Newey-West t of the mean spread with lag ``horizon - 1``."""
     return research.newey_west(_materialised(decile_spread(spark, root, signal, horizon)), horizon - 1)
 
 
 def yearly_stability(spark: SparkSession, root: str, signal: str = "mom_12_1", horizon: int = 21) -> DataFrame:
+    """Spread statistics per calendar year."""
     return research.yearly_stability(decile_spread(spark, root, signal, horizon))
 
 
 def sector_spread(spark: SparkSession, root: str, signal: str = "mom_12_1", horizon: int = 21) -> DataFrame:
+    """Spread statistics computed within each sector of today's list."""
     return research.sector_spread(*_research_inputs(spark, root), signal=signal, horizon=horizon)
 
 
 def walk_forward(
     spark: SparkSession, root: str, signal: str = "mom_12_1", horizon: int = 21, train_years: int = 5
 ) -> DataFrame:
+    """Spread statistics on rolling training years and the following test year."""
     spreads = _materialised(decile_spread(spark, root, signal, horizon))
     return research.walk_forward(spreads, _t(spark, root).sessions, horizon, train_years)
 
@@ -420,6 +471,7 @@ def walk_forward(
 def placebo_test(
     spark: SparkSession, root: str, signal: str = "mom_12_1", horizon: int = 21, k: int = 1000
 ) -> DataFrame:
+    """How often within-date shuffles of the signal give a spread as extreme as the real one."""
     ranked = research.ranked_panel(*_research_inputs(spark, root), signal, horizon, HOLDOUT)
     return research.placebo_test(_materialised(ranked.select("date", "decile", "fwd")), k=k)
 
@@ -428,6 +480,7 @@ def portfolio_returns(
     spark: SparkSession, root: str, signal: str = "mom_12_1", horizon: int = 21,
     cost: float = 0.001, benchmark: str = BENCHMARK,
 ) -> DataFrame:
+    """Equal-weight top-decile portfolio rebalanced every ``horizon`` sessions, net of costs, against the benchmark."""
     prices, sessions, changes, constituents = _research_inputs(spark, root)
     ranked = _materialised(
         research.ranked_panel(prices, sessions, changes, constituents, signal, horizon, HOLDOUT).select(
@@ -442,6 +495,7 @@ def portfolio_returns(
 def benchmark_buy_and_hold(
     spark: SparkSession, root: str, benchmark: str = BENCHMARK, date_from: str = "2000-01-01", holdout: str = HOLDOUT
 ) -> DataFrame:
+    """Buy-and-hold equity curve and drawdown of the benchmark fund before the holdout."""
     t = _t(spark, root)
     return research.benchmark_buy_and_hold(t.price_pulls, t.sessions, benchmark, date_from, holdout)
 
@@ -455,18 +509,22 @@ def turnover_by_decile(
 
 
 def combine_signals(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted mean of per-date percent ranks of momentum and reversal among members."""
     return research.combine_signals(*_research_inputs(spark, root))
 
 
 def conditional_double_sort(spark: SparkSession, root: str) -> DataFrame:
+    """Members bucketed by volatility, then by momentum within each volatility bucket."""
     return research.conditional_double_sort(*_research_inputs(spark, root))
 
 
 def momentum_study(spark: SparkSession, root: str, shuffles: int = 1000) -> DataFrame:
+    """The pre-registered momentum test: spread statistics, Newey-West t (lag 20) and placebo p-value."""
     return studies.momentum_study(*_research_inputs(spark, root), run_dir(spark, "momentum_study"), shuffles=shuffles)
 
 
 def reversal_study(spark: SparkSession, root: str, shuffles: int = 1000) -> DataFrame:
+    """The pre-registered reversal test: spread statistics, Newey-West t (lag 4) and placebo p-value."""
     return studies.reversal_study(*_research_inputs(spark, root), run_dir(spark, "reversal_study"), shuffles=shuffles)
 
 
@@ -485,20 +543,24 @@ def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
 
 
 def stream_latest_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Current bars kept up to date as landed price files arrive."""
     state, ckpt = _stream_dirs(spark, "stream_latest_bars")
     return streams.stream_latest_bars(spark, table_path(root, "price_pulls"), state, ckpt)
 
 
 def stream_high_water(spark: SparkSession, root: str) -> DataFrame:
+    """Running high-water mark per ticker as landed price files arrive."""
     table, ckpt = _stream_dirs(spark, "stream_high_water")
     return streams.stream_high_water(spark, table_path(root, "price_pulls"), table, ckpt)
 
 
 def stream_ingest_status(spark: SparkSession, root: str) -> DataFrame:
+    """Running counts of ingest log entries per dataset and status."""
     table, ckpt = _stream_dirs(spark, "stream_ingest_status")
     return streams.stream_ingest_status(spark, table_path(root, "ingest_log"), table, ckpt)
 
 
 def stream_dq_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Row-level quality alerts on landed bars as they arrive, each emitted once."""
     sink, ckpt = _stream_dirs(spark, "stream_dq_alerts")
     return streams.stream_dq_alerts(spark, table_path(root, "price_pulls"), sink, ckpt)
