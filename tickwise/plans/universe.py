@@ -92,10 +92,12 @@ def load_universe(pages: DataFrame, lake_root: str, pulled_at: str) -> DataFrame
         return stamp_lineage(df, pulled_at, snapshot=True)
 
     archive_documents(pages, lake_root, "documents/index_pages")
-    cons = stamp(t["constituents"].join(page_meta, "page_id"))
-    chg = stamp(t["changes"].join(page_meta, "page_id"))
+    # the three tables are small and each is read twice (landing and log):
+    # materialise them once in the shared checkpoint folder
+    cons = stamp(t["constituents"].join(page_meta, "page_id")).checkpoint(eager=True)
+    chg = stamp(t["changes"].join(page_meta, "page_id")).checkpoint(eager=True)
     provider_of = pages.select("pull_id", "provider").distinct()
-    mem = stamp(t["membership"].join(provider_of, "pull_id"))
+    mem = stamp(t["membership"].join(provider_of, "pull_id")).checkpoint(eager=True)
     for name, df in (
         ("universe/index_constituents", cons.drop("page_id")),
         ("universe/index_changes", chg.drop("page_id")),
@@ -106,7 +108,7 @@ def load_universe(pages: DataFrame, lake_root: str, pulled_at: str) -> DataFrame
         )
     log = stamp_lineage(universe_log(t, cons, chg, pages), pulled_at)
     log.write.mode("append").partitionBy("provider", "pull_id").parquet(f"{lake_root}/_ingest_log")
-    return t["membership"]
+    return mem.select("pull_id", "ticker", "start_date", "end_date", "note")
 
 
 def universe_log(t: dict[str, DataFrame], cons: DataFrame, chg: DataFrame, pages: DataFrame) -> DataFrame:
