@@ -105,3 +105,26 @@ def test_statistics_of_no_spreads(spark):
     assert nw.n == 0 and nw.mean is None and nw.se is None and nw.nw_t is None
     st = research.spread_stats(empty).first()
     assert st.n_dates == 0 and st.mean_spread is None and st.hit_rate is None
+
+
+def test_walk_forward_brute_force(spark):
+    sessions, days = _sessions(spark, 3000, start=D(2010, 1, 1))
+    rng = random.Random(9)
+    rows = [(d, rng.gauss(0, 1) if rng.random() > 0.1 else None) for d in days if d.weekday() < 5 and rng.random() < 0.8]
+    spreads = spark.createDataFrame(rows, "date date, spread double")
+    h, train = 21, 3
+    got = {r.test_year: r for r in research.walk_forward(spreads, sessions, h, train).collect()}
+    valid = [(d, x) for d, x in rows if x is not None]
+    years = {d.year for d, _ in valid}
+    sid = {d: i for i, d in enumerate(days, 1)}
+    for y in sorted(years):
+        if y - train not in years:
+            assert y not in got
+            continue
+        first = min(sid[d] for d in days if d.year == y)
+        tr = [x for d, x in valid if y - train <= d.year <= y - 1 and sid[d] < first - h]
+        te = [x for d, x in valid if d.year == y]
+        r = got[y]
+        assert r.n_train == len(tr) and math.isclose(r.train_mean, sum(tr) / len(tr))
+        assert math.isclose(r.train_hit, sum(1 for x in tr if x > 0) / len(tr))
+        assert r.n_test == len(te) and math.isclose(r.test_mean, sum(te) / len(te))

@@ -236,8 +236,7 @@ def walk_forward(
     years = valid.select("year").distinct()
     first_session = cal.groupBy(F.year("session_date").alias("year")).agg(F.min("sid").alias("first_sid"))
     tests = (
-        years.alias("y")
-        .join(years.select((F.col("year") + train_years).alias("year")), "year", "left_semi")
+        years.join(years.select((F.col("year") + train_years).alias("year")), "year", "left_semi")
         .join(first_session, "year", "left")
         .withColumnRenamed("year", "test_year")
     )
