@@ -128,3 +128,37 @@ def test_walk_forward_brute_force(spark):
         assert r.n_train == len(tr) and math.isclose(r.train_mean, sum(tr) / len(tr))
         assert math.isclose(r.train_hit, sum(1 for x in tr if x > 0) / len(tr))
         assert r.n_test == len(te) and math.isclose(r.test_mean, sum(te) / len(te))
+
+
+def test_grouped_spreads_brute_force(spark):
+    rng = random.Random(5)
+    rows = []
+    for sector in ("A", "B"):
+        for day in range(3):
+            n = rng.randint(8, 27)
+            for i in range(n):
+                fwd = None if rng.random() < 0.15 else rng.gauss(0, 0.1)
+                rows.append((f"{sector}{i:02d}", D(2020, 1, 1 + day), sector, rng.gauss(0, 1), fwd))
+    df = spark.createDataFrame(rows, "ticker string, date date, gics_sector string, s double, fwd double")
+    ranked = research.rank_cross_section(df, "s", groups=("gics_sector", "date"))
+    got = {(r.gics_sector, r.date): r for r in research.spreads_from_ranked(ranked, "fwd", ("gics_sector", "date")).collect()}
+    groups = {}
+    for r in rows:
+        groups.setdefault((r[2], r[1]), []).append(r)
+    for key, members in groups.items():
+        if len(members) < 10:
+            assert key not in got
+            continue
+        ordered = sorted(members, key=lambda r: (r[3], r[0]))
+        q, rem = divmod(len(ordered), 10)
+        bottom = ordered[: q + (1 if rem else 0)]
+        top = ordered[len(ordered) - q:]
+
+        def mean(xs):
+            xs = [x[4] for x in xs if x[4] is not None]
+            return sum(xs) / len(xs) if xs else None
+
+        r = got[key]
+        assert r.n_names == len(members) and r.missing_fwd == sum(1 for m in members if m[4] is None)
+        for a, b in ((r.top_mean, mean(top)), (r.bottom_mean, mean(bottom))):
+            assert (a is None and b is None) or math.isclose(a, b)
