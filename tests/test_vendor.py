@@ -112,3 +112,14 @@ def test_vendor_file_formats(spark, scratch):
         assert got.exceptAll(drop).count() == 0 and drop.exceptAll(got).count() == 0
     with pytest.raises(ValueError):
         read_vendor_drop(spark, f"{scratch}/p", "xml")
+
+
+def test_rank_within_mixed_groups(spark):
+    from tickwise.operators.sequence import rank_within
+
+    rows = [(f"H{i:04d}", "hot") for i in range(1500)] + [(f"C{i}", "cold") for i in range(5)]
+    df = spark.createDataFrame(rows, "ticker string, g string").repartition(5)
+    got = {(r.g, r.ticker): r.position for r in rank_within(df, "g", "ticker").collect()}
+    for g in ("hot", "cold"):
+        names = sorted(t for t, gg in rows if gg == g)
+        assert [got[(g, t)] for t in names] == list(range(1, len(names) + 1))
