@@ -79,6 +79,7 @@ SQL_OF_JOB = {
     "adjusted_history": jobs_sql.ADJUSTED_HISTORY,
     "membership_changes_by_year": jobs_sql.MEMBERSHIP_CHANGES_BY_YEAR,
     "turnover_by_decile": jobs_sql.TURNOVER_BY_DECILE,
+    "sector_neutral_spread": jobs_sql.SECTOR_NEUTRAL_SPREAD,
 }
 
 @pytest.fixture(scope="module")

@@ -460,6 +460,15 @@ def sector_spread(spark: SparkSession, root: str, signal: str = "mom_12_1", hori
     return research.sector_spread(*_research_inputs(spark, root), signal=signal, horizon=horizon)
 
 
+def sector_neutral_spread(
+    spark: SparkSession, root: str, signal: str = "mom_12_1", horizon: int = 21, holdout: str = HOLDOUT
+) -> DataFrame:
+    """Per formation date, the decile spread of the signal demeaned within sector."""
+    return research.sector_neutral_spread(
+        *_research_inputs(spark, root), signal=signal, horizon=horizon, holdout=holdout
+    )
+
+
 def walk_forward(
     spark: SparkSession, root: str, signal: str = "mom_12_1", horizon: int = 21, train_years: int = 5
 ) -> DataFrame:

@@ -757,3 +757,26 @@ j AS (
 )
 SELECT CAST(decile AS INTEGER) AS decile, count(*) AS n_dates, avg(1.0 - held / n) AS avg_turnover
 FROM j GROUP BY decile"""
+
+SECTOR_NEUTRAL_SPREAD = f"""WITH {_features('2023-01-01')},
+{_MEMBERSHIP},
+secs AS (
+  SELECT ticker, min(gics_sector) AS gics_sector FROM index_constituents
+  WHERE pull_id = (SELECT max(pull_id) FROM index_constituents) AND ticker IS NOT NULL
+  GROUP BY ticker HAVING min(gics_sector) IS NOT NULL
+),
+xs AS (
+  SELECT f.ticker, f.date, s.gics_sector, f.mom_12_1 AS raw, f.fwd_21 AS fwd FROM feat f
+  JOIN secs s ON s.ticker = f.ticker
+  WHERE f.mom_12_1 IS NOT NULL
+    AND EXISTS (SELECT 1 FROM iv WHERE iv.ticker = f.ticker AND {_COVERS.format(d='f.date')})
+),
+xn AS (SELECT *, raw - avg(raw) OVER (PARTITION BY date, gics_sector) AS signal FROM xs),
+xs2 AS (SELECT *, count(*) OVER (PARTITION BY date) AS n FROM xn),
+ranked AS (SELECT *, ntile(10) OVER (PARTITION BY date ORDER BY signal, ticker) AS decile FROM xs2 WHERE n >= 10)
+SELECT date, count(*) AS n_names,
+  avg(CASE WHEN decile = 10 THEN fwd END) AS top_mean,
+  avg(CASE WHEN decile = 1 THEN fwd END) AS bottom_mean,
+  avg(CASE WHEN decile = 10 THEN fwd END) - avg(CASE WHEN decile = 1 THEN fwd END) AS spread,
+  count(*) FILTER (WHERE fwd IS NULL) AS missing_fwd
+FROM ranked GROUP BY date"""

@@ -506,3 +506,35 @@ def turnover_by_decile(ranked: DataFrame) -> DataFrame:
     return per_date.groupBy("decile").agg(
         F.count(F.lit(1)).alias("n_dates"), F.avg("_new_share").alias("avg_turnover")
     ).select(F.col("decile").cast("int"), F.col("n_dates").cast("long"), "avg_turnover")
+
+
+def sector_neutral_spread(
+    prices: DataFrame,
+    sessions: DataFrame,
+    changes: DataFrame,
+    constituents: DataFrame,
+    signal: str = "mom_12_1",
+    horizon: int = 21,
+    holdout: str = "2023-01-01",
+) -> DataFrame:
+    """Decile spread of the signal demeaned within sector on each date.
+
+    Subtracting the sector's mean signal among that day's members removes
+    sector bets, so the spread measures selection within sectors. Members
+    without a sector in today's list are left out; deciles and spreads follow
+    :func:`decile_spread`.
+    """
+    features = signal_panel(prices, sessions, holdout, horizon)
+    rows = member_cross_section(
+        features.select("ticker", "date", signal, F.col(f"fwd_{horizon}").alias("fwd")),
+        changes,
+        constituents,
+        [signal],
+    ).join(sector_of_ticker(constituents), "ticker", "inner")
+    demeaned = rows.withColumn(
+        "_neutral", F.col(signal) - F.avg(signal).over(Window.partitionBy("date", "gics_sector"))
+    )
+    ranked = rank_cross_section(demeaned, "_neutral")
+    return spreads_from_ranked(ranked, "fwd").select(
+        "date", "n_names", "top_mean", "bottom_mean", "spread", "missing_fwd"
+    )
