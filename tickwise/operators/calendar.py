@@ -21,7 +21,6 @@ from tickwise.functions.values import nan_to_null
 from tickwise.operators.dedup import dedup_latest_bars
 
 
-
 def by_ticker():
     """The one window every per-ticker series uses: ticker, in session order."""
     return Window.partitionBy("ticker").orderBy("sid")
