@@ -80,6 +80,7 @@ SQL_OF_JOB = {
     "membership_changes_by_year": jobs_sql.MEMBERSHIP_CHANGES_BY_YEAR,
     "turnover_by_decile": jobs_sql.TURNOVER_BY_DECILE,
     "sector_neutral_spread": jobs_sql.SECTOR_NEUTRAL_SPREAD,
+    "restatement_impact": jobs_sql.RESTATEMENT_IMPACT,
 }
 
 @pytest.fixture(scope="module")

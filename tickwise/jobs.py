@@ -97,6 +97,11 @@ def pull_restatements(spark: SparkSession, root: str) -> DataFrame:
     return audits.pull_restatements(_t(spark, root).price_pulls)
 
 
+def restatement_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per provider and ticker, the number, date range and largest close change of restated bars."""
+    return audits.restatement_impact(_t(spark, root).price_pulls)
+
+
 def pull_summary(spark: SparkSession, root: str) -> DataFrame:
     """Size, ticker and date coverage of every landed pull, and how many of its keys were new rather than re-fetched."""
     return audits.pull_summary(_t(spark, root).price_pulls)

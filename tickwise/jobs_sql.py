@@ -780,3 +780,10 @@ SELECT date, count(*) AS n_names,
   avg(CASE WHEN decile = 10 THEN fwd END) - avg(CASE WHEN decile = 1 THEN fwd END) AS spread,
   count(*) FILTER (WHERE fwd IS NULL) AS missing_fwd
 FROM ranked GROUP BY date"""
+
+RESTATEMENT_IMPACT = f"""WITH r AS ({PULL_RESTATEMENTS})
+SELECT provider, ticker, count(*) AS restated_bars, min(date) AS first_date, max(date) AS last_date,
+  max(abs(
+    CASE WHEN NOT (CAST(close AS VARCHAR) = 'nan') AND close > 0 THEN close END
+    / CASE WHEN NOT (CAST(prev_close AS VARCHAR) = 'nan') AND prev_close > 0 THEN prev_close END - 1)) AS max_close_change
+FROM r GROUP BY provider, ticker"""

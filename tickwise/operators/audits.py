@@ -114,3 +114,19 @@ def log_landed_reconciliation(log: DataFrame, prices: DataFrame) -> DataFrame:
         F.coalesce("r.landed_rows", F.lit(0)).cast("long").alias("landed_rows"),
     )
     return both.filter(F.col("logged_rows") != F.col("landed_rows"))
+
+
+def restatement_impact(prices: DataFrame) -> DataFrame:
+    """Per (provider, ticker): how many bars a later pull restated, over which
+    dates, and the largest relative close change among them (both closes real
+    and above 0), to size what restatements do to research inputs."""
+    r = pull_restatements(prices)
+    c = F.when(~F.isnan("close") & (F.col("close") > 0), F.col("close"))
+    pc = F.when(~F.isnan("prev_close") & (F.col("prev_close") > 0), F.col("prev_close"))
+    change = F.abs(F.try_divide(c, pc) - 1.0)
+    return r.groupBy("provider", "ticker").agg(
+        F.count(F.lit(1)).alias("restated_bars"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.max(change).alias("max_close_change"),
+    )
