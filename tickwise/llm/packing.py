@@ -8,6 +8,7 @@ first one with room.
 
 from __future__ import annotations
 
+import json
 import zlib
 from collections.abc import Iterator
 from itertools import chain
@@ -21,17 +22,26 @@ from pyspark.sql import functions as F
 from tickwise.llm.rows import saved
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
+STOPS = (".", ",")
 
 
 class WordTokens:
     """Token ids of whole texts, for tokenizers that drop white space and never
-    join words across it: each word is tokenized once and then looked up."""
+    join words across it: each word is tokenized once and then looked up.
+
+    New words are tokenized together. Where the vocabulary marks the tokens that
+    end a word, the marks tell the words' ids apart again.
+    """
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        vocabulary = self.tokenizer.get_vocab()
+        mark = json.loads(definition)["model"].get("end_of_word_suffix")
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if mark and token.endswith(mark)]] = True
         self.forget()
 
     def forget(self) -> None:
@@ -39,10 +49,34 @@ class WordTokens:
         self.ids, self.used = np.zeros(1 << 20, np.uint32), 0
         self.at, self.n = np.zeros((2, 1 << 16), np.int64)
 
-    def learn(self, words: list[str]) -> None:
+    def tokenized(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of ``words`` in a row, and how many each has."""
         found = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        known, n = len(self.place), np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter(chain.from_iterable(found), np.uint32, n.sum())
+        n = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, n.sum()), n
+
+    def together(self, words: list[str], parts: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words that are known to end ``parts`` tokens each."""
+        ids, _ = self.tokenized([" ".join(words)])
+        ends = np.flatnonzero(self.ends[ids])
+        if len(ends) != sum(parts) or not words:
+            return self.tokenized(words)
+        return ids, np.diff(ends[np.cumsum(parts) - 1] + 1, prepend=0)
+
+    def learn(self, words: list[str]) -> None:
+        simple, parts, other = [], [], []
+        for word in words:
+            core = word[:-1] if word[-1:] in STOPS else word
+            if core.lower().isalpha():
+                simple.append(word)
+                parts.append(1 + (core is not word))
+            else:
+                other.append(word)
+        for group, (ids, n) in ((simple, self.together(simple, parts)), (other, self.tokenized(other))):
+            self.keep(group, ids, n)
+
+    def keep(self, words: list[str], ids: np.ndarray, n: np.ndarray) -> None:
+        known = len(self.place)
         while known + len(words) > len(self.n):
             self.at, self.n = np.append(self.at, self.at), np.append(self.n, self.n)
         while self.used + len(ids) > len(self.ids):
