@@ -96,9 +96,12 @@ def exact_duplicates(docs: DataFrame, cell_bits: int = 24) -> DataFrame:
         "text_sha256",
     )
     rows = tested.where(reported).select("doc_id", "n_chars", "text_sha256")
-    groups = rows.groupBy("text_sha256").agg(
-        F.min(F.struct((-F.col("n_chars")).alias("rank"), "doc_id")).alias("best"),
-        F.count(F.lit(1)).alias("group_size"),
+    # saved, so that the join below can split the rows of a large group
+    groups = saved(
+        rows.groupBy("text_sha256").agg(
+            F.min(F.struct((-F.col("n_chars")).alias("rank"), "doc_id")).alias("best"),
+            F.count(F.lit(1)).alias("group_size"),
+        )
     )
     grouped = rows.join(groups, "text_sha256").select(
         "doc_id",

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm.rows import text_key, with_decisions
+from tickwise.llm.rows import saved, text_key, with_decisions
 from tickwise.operators.sequence import rank_within
 
 WORD = "[^\\x20\\x09-\\x0D]+"
@@ -62,11 +62,13 @@ def mix_sources(
     per row ``doc_id, source, _text_key, size, source_size, target, copies,
     taken``; an empty table gives an empty one.
     """
-    sizes = docs.select(
-        "doc_id",
-        "source",
-        text_key().alias("_text_key"),
-        F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size"),
+    sizes = saved(
+        docs.select(
+            "doc_id",
+            "source",
+            text_key().alias("_text_key"),
+            F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size"),
+        )
     )
     order = F.struct("size", F.xxhash64("doc_id", "_text_key", F.lit(seed)).alias("shuffle"), "doc_id")
     named = sizes.withColumn("group", F.struct(F.col("source").isNull().alias("none"), "source"))

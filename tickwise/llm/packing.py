@@ -31,7 +31,8 @@ class WordTokens:
     join words across it: each word is tokenized once and then looked up.
 
     New words are tokenized together. Where the vocabulary marks the tokens that
-    end a word, the marks tell the words' ids apart again.
+    end a word, the marks tell the words' ids apart again. A word with a full
+    stop or comma behind it is put together from both.
     """
 
     def __init__(self, definition: str):
@@ -42,12 +43,15 @@ class WordTokens:
         mark = json.loads(definition)["model"].get("end_of_word_suffix")
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if mark and token.endswith(mark)]] = True
+        # whether case makes no difference to the tokenizer
+        self.lower = self.tokenized(["ABC"])[0].tolist() == self.tokenized(["abc"])[0].tolist()
         self.forget()
 
     def forget(self) -> None:
         self.place: dict[str, int] = {}
         self.ids, self.used = np.zeros(1 << 20, np.uint32), 0
         self.at, self.n = np.zeros((2, 1 << 16), np.int64)
+        self.keep(list(STOPS), *self.tokenized(list(STOPS)))
 
     def tokenized(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of ``words`` in a row, and how many each has."""
@@ -55,25 +59,36 @@ class WordTokens:
         n = np.fromiter(map(len, found), np.int64, len(found))
         return np.fromiter(chain.from_iterable(found), np.uint32, n.sum()), n
 
-    def together(self, words: list[str], parts: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """The same for words that are known to end ``parts`` tokens each."""
+    def together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words of letters only, which end one token each."""
         ids, _ = self.tokenized([" ".join(words)])
         ends = np.flatnonzero(self.ends[ids])
-        if len(ends) != sum(parts) or not words:
-            return self.tokenized(words)
-        return ids, np.diff(ends[np.cumsum(parts) - 1] + 1, prepend=0)
+        return (ids, np.diff(ends + 1, prepend=0)) if len(ends) == len(words) else self.tokenized(words)
 
     def learn(self, words: list[str]) -> None:
-        simple, parts, other = [], [], []
+        letters, stopped, other = {}, [], []
         for word in words:
             core = word[:-1] if word[-1:] in STOPS else word
-            if core.lower().isalpha():
-                simple.append(word)
-                parts.append(1 + (core is not word))
-            else:
+            if not core.lower().isalpha():
                 other.append(word)
-        for group, (ids, n) in ((simple, self.together(simple, parts)), (other, self.tokenized(other))):
-            self.keep(group, ids, n)
+                continue
+            if core not in self.place:
+                letters[core] = None
+            if core is not word:
+                stopped.append(word)
+        if letters:
+            self.keep(list(letters), *self.together(list(letters)))
+        if other:
+            self.keep(other, *self.tokenized(other))
+        if stopped:
+            pairs = np.array([(self.place[word[:-1]], self.place[word[-1]]) for word in stopped])
+            self.keep(stopped, self.gathered(pairs.ravel()), self.n[pairs].sum(axis=1))
+
+    def gathered(self, rows: np.ndarray) -> np.ndarray:
+        """Ids of the known words ``rows`` in a row."""
+        n = self.n[rows]
+        ends = np.cumsum(n)
+        return self.ids[np.repeat(self.at[rows] - (ends - n), n) + np.arange(ends[-1])]
 
     def keep(self, words: list[str], ids: np.ndarray, n: np.ndarray) -> None:
         known = len(self.place)
@@ -88,15 +103,12 @@ class WordTokens:
         self.place.update(zip(words, range(known, known + len(words))))
 
     def encode(self, text: str) -> np.ndarray:
-        words = text.replace("\n", " ").split(" ")
+        words = (text.lower() if self.lower and text.isascii() else text).replace("\n", " ").split(" ")
         if len(self.place) > CACHED_WORDS:
             self.forget()
-        if new := [w for w in dict.fromkeys(words) if w not in self.place]:
+        if new := [word for word in set(words) if word not in self.place]:
             self.learn(new)
-        rows = np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
-        n = self.n[rows]
-        ends = np.cumsum(n)
-        return self.ids[np.repeat(self.at[rows] - (ends - n), n) + np.arange(ends[-1])]
+        return self.gathered(np.fromiter(map(self.place.__getitem__, words), np.int64, len(words)))
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, size: int, end_id: int) -> DataFrame:

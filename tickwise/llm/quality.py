@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.rows import text_key, with_decisions
+from tickwise.llm.rows import saved, text_key, with_decisions
 from tickwise.operators.sequence import rank_within
 
 BUCKETS = 1 << 17  # of each of the two tables
@@ -33,9 +33,10 @@ CACHED_WORDS = 500_000
 
 
 class NgramCoder(dict):
-    """Word to its hashed core and the hash of its shape."""
+    """Word to one number: the hash of its core, and in the last 20 bits that of
+    its shape."""
 
-    def __missing__(self, word: str) -> tuple[int, int]:
+    def __missing__(self, word: str) -> int:
         start, end = 0, len(word)
         while start < end and not word[start].isalnum():
             start += 1
@@ -44,8 +45,9 @@ class NgramCoder(dict):
         core = word[start:end]
         case = "upper" if core.isupper() and len(core) > 1 else "title" if core[:1].isupper() else "lower"
         shape = f"{case if core else 'mark'} {word[end : end + 3]}"
-        coded = (xxhash.xxh3_64_intdigest((core.lower() or word).encode("utf-8", "replace")) >> 1,
-                 xxhash.xxh3_64_intdigest(shape.encode("utf-8", "replace")) >> 1)
+        core_hash = xxhash.xxh3_64_intdigest((core.lower() or word).encode("utf-8", "replace"))
+        shape_hash = xxhash.xxh3_64_intdigest(shape.encode("utf-8", "replace"))
+        coded = core_hash >> 20 << 20 | shape_hash >> 44
         if len(self) < CACHED_WORDS:
             self[word] = coded
         return coded
@@ -55,8 +57,8 @@ class NgramCoder(dict):
         words = text.split()
         if not words:
             return np.zeros((2, 0), np.int64)
-        coded = np.array([self[w] for w in words], np.uint64)
-        core, shape = coded[:, 0], coded[:, 1]
+        coded = np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+        core, shape = coded >> np.uint64(20), coded & np.uint64((1 << 20) - 1)
         pairs = shape[:-1] * np.uint64(0x9E3779B97F4A7C15) + shape[1:] * np.uint64(0xC2B2AE3D27D4EB4F)
         pairs += (core[:-1] == core[1:]).astype(np.uint64) * np.uint64(0x165667B19E3779F9)
         found = np.unique(np.concatenate([core, pairs ^ (pairs >> np.uint64(29))]))
@@ -76,10 +78,11 @@ def ngram_ratios(docs: DataFrame, good: DataFrame, prior: float, ignored: float)
         coder, counts = NgramCoder(), np.zeros((2, 2 * BUCKETS + 1), np.int64)
         for batch in batches:
             for text, is_good in zip(batch.column(0), batch.column(1).to_pylist()):
+                # two n-grams of a document in one bucket count once
                 found = np.append(coder.buckets(text.as_py()).ravel(), 2 * BUCKETS)
-                np.add.at(counts[0], found, 1)
+                counts[0, found] += 1
                 if is_good:
-                    np.add.at(counts[1], found, 1)
+                    counts[1, found] += 1
         held = np.flatnonzero(counts[0])
         yield pa.RecordBatch.from_arrays(
             [pa.array(held), pa.array(counts[0, held]), pa.array(counts[1, held])], names=["bucket", "raw", "target"]
@@ -139,7 +142,7 @@ def resample(
     """
     good = labels.where("quality = 1 and coalesce(toxic, 0) = 0 and doc_id is not null").select("doc_id").distinct()
     bounded = good.orderBy(F.xxhash64("doc_id", F.lit(seed))).limit(max_labels)
-    weights = log_weights(docs, ngram_ratios(docs, bounded, prior, ignored))
+    weights = saved(log_weights(docs, ngram_ratios(docs, bounded, prior, ignored)))
     even = (F.pmod(F.xxhash64("doc_id", "_text_key", F.lit(seed)), F.lit(1 << 40)) + 0.5) / float(1 << 40)
     keyed = weights.withColumn("_order", F.struct((F.log(-F.log(even)) - F.col("log_weight")).alias("key"), "doc_id"))
     ranked = rank_within(keyed.withColumn("_all", F.lit(0)), "_all", "_order", "_place")

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.llm.rows import saved
+
 Rule = tuple[str, str, str]
 
 DEFAULT_RULES: tuple[Rule, ...] = (
@@ -66,10 +68,12 @@ def shrunk(members: DataFrame, level: str, parents: DataFrame, parent: str) -> D
     alike = F.when(F.col("pairs") > 0, (F.col("seen") - F.col("members")) / F.col("pairs"))
     alike = F.least(F.greatest(F.coalesce(alike, F.lit(0.01)), F.lit(0.001)), F.lit(0.9))
     prior = F.broadcast(moments.select((1 / alike - 1).alias("weight")))
-    return known.crossJoin(prior).select(
-        *members.columns,
-        ((F.col("weight") * F.col("prior") + F.col("bad")) / (F.col("weight") + F.col("pages"))).alias("rate"),
-        (F.col("weight") + F.col("pages")).alias("strength"),
+    return saved(
+        known.crossJoin(prior).select(
+            *members.columns,
+            ((F.col("weight") * F.col("prior") + F.col("bad")) / (F.col("weight") + F.col("pages"))).alias("rate"),
+            (F.col("weight") + F.col("pages")).alias("strength"),
+        )
     )
 
 
@@ -115,7 +119,7 @@ def judge_urls(
     labels = outcomes.where("bad is not null and page_id is not null").groupBy("page_id").agg(
         F.max(F.col("bad").cast("int")).alias("bad")
     )
-    hosts = (
+    hosts = saved(
         parts.select("page_id", "host")
         .join(labels, "page_id", "left")
         .groupBy("host")
