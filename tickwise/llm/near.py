@@ -196,10 +196,33 @@ def components(links: DataFrame) -> DataFrame:
         edges = after
 
 
+def first_pairs(members: DataFrame) -> DataFrame:
+    """Up to four pairs per set, with the outermost of its buckets' least and
+    greatest members. They tie most of a large group together, so that few of
+    its pairs are left to compare."""
+    ends = members.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    met = members.join(ends, "bucket").groupBy("node").agg(
+        F.min("low").alias("p"), F.max("low").alias("q"), F.min("high").alias("r"), F.max("high").alias("s")
+    )
+    pairs = met.select("node", F.explode(F.array_distinct(F.array("p", "q", "r", "s"))).alias("other")).where("node <> other")
+    return pairs.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
+
+
+def with_components(members: DataFrame, found: DataFrame | None) -> DataFrame:
+    """``bucket, node`` with the node's component so far, at first itself."""
+    if found is None:
+        return members.withColumn("component", F.col("node"))
+    return members.join(found, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+
+
 def set_components(sets: DataFrame, docs: DataFrame, words: int, percent: int, length: int, miss: float) -> DataFrame | None:
     """``node, component`` for the sets that have links, or None without any."""
     members = sets.select(F.explode("buckets").alias("bucket"), "node", F.col("node").alias("component"))
     links, found, lanes = None, None, 1
+    first = saved(linked_pairs(saved(likely_pairs(first_pairs(members), sets, length, percent / 100, miss)), sets, docs, words, percent))
+    if not first.isEmpty():
+        links, found = first, saved(components(first))
+        members = with_components(members.select("bucket", "node"), found)
     while True:
         ends = members.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(lanes)).alias("lane")).agg(
             F.min(F.struct("node", "component")).alias("low"),
@@ -234,11 +257,7 @@ def set_components(sets: DataFrame, docs: DataFrame, words: int, percent: int, l
         if rest.isEmpty():
             return found
         lanes *= 4
-        members = rest.withColumn("component", F.col("node"))
-        if found is not None:
-            members = rest.join(found, "node", "left").select(
-                "bucket", "node", F.coalesce("component", "node").alias("component")
-            )
+        members = with_components(rest, found)
 
 
 def near_duplicates(
