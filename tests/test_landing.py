@@ -22,24 +22,31 @@ def _bars(spark, rows):
     )
 
 
-def test_pull_id_format():
-    assert pull_id_for(dt.datetime(2026, 9, 15, 10, 18, 0)) == "20260915T101800Z"
-
-
-def test_land_and_scan_round_trip(spark, scratch):
-    land_pull(_bars(spark, [("p1", "AAA", D(2024, 1, 2)), ("p1", "AAA", D(2024, 1, 3)), ("p1", "BBB", D(2024, 1, 2))]), scratch, "prices", "yf", "p1")
-    land_pull(_bars(spark, [("p2", "AAA", D(2024, 1, 4))]), scratch, "prices", "yf", "p2")
-    allp = scan_dataset(spark, scratch, "prices", PRICE_PULLS)
-    assert allp.count() == 4
-    assert {r.pull_id for r in allp.select("pull_id").distinct().collect()} == {"p1", "p2"}
-    latest = latest_pull(allp).collect()
-    assert [(r.ticker, r.date) for r in latest] == [("AAA", D(2024, 1, 4))]
-    hw = {r.ticker: r.last_date for r in latest_price_dates(allp).collect()}
-    assert hw == {"AAA": D(2024, 1, 4), "BBB": D(2024, 1, 2)}
-    files = spark.read.parquet(f"{scratch}/prices/provider=yf/pull_id=p1").columns
-    assert "ticker" in files
+def test_pull_ids_sort_by_time():
+    times = [dt.datetime(1999, 12, 31, 23, 59, 59), dt.datetime(2000, 1, 1), dt.datetime(2000, 1, 1, 0, 0, 9)]
+    ids = [pull_id_for(t) for t in times]
+    assert ids == sorted(set(ids)) and dt.datetime.strptime(ids[2], "%Y%m%dT%H%M%SZ") == times[2]
+
+
+def test_landed_pulls_add_up_and_stay(spark, scratch):
+    pulls = {"q1": [("OAK", 3), ("ELM", 3)], "q2": [("OAK", 4)], "q3": [("OAK", 4), ("OAK", 5)]}
+    for pull, bars in pulls.items():
+        land_pull(_bars(spark, [(pull, t, D(2030, 7, day)) for t, day in bars]), scratch, "bars", "v", pull)
+    landed = scan_dataset(spark, scratch, "bars", PRICE_PULLS)
+    assert sorted((r.pull_id, r.ticker, r.date.day) for r in landed.collect()) == sorted((p, *b) for p, bars in pulls.items() for b in bars)
+    assert {r.pull_id for r in latest_pull(landed).collect()} == {"q3"}
+    assert {r.ticker: r.last_date.day for r in latest_price_dates(landed).collect()} == {"OAK": 5, "ELM": 3}
     with pytest.raises(FileExistsError):
-        land_pull(_bars(spark, [("p2", "CCC", D(2024, 1, 4))]), scratch, "prices", "yf", "p2")
+        land_pull(_bars(spark, [("q1", "YEW", D(2030, 7, 9))]), scratch, "bars", "v", "q1")
+
+
+def test_only_an_absent_dataset_is_empty(spark, scratch):
+    assert scan_dataset(spark, scratch, "absent", PRICE_PULLS).count() == 0
+    # partition folders that contradict each other
+    for folder in ("a=1", "b=2/c=3"):
+        spark.range(1).write.parquet(f"{scratch}/broken/{folder}")
+    with pytest.raises(Exception):
+        scan_dataset(spark, scratch, "broken", PRICE_PULLS).count()
 
 
 def test_missing_dataset_reads_empty(spark, scratch):

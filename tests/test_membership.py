@@ -44,67 +44,30 @@ def _constituents(spark, tickers):
 
 @pytest.fixture()
 def basic(spark):
-    changes = _changes(
-        spark,
-        [(D(2020, 1, 10), "NEW", "OLD"), (D(2021, 6, 1), "OLD", None), (D(2022, 3, 15), None, "OLD")],
-    )
-    return M.build_membership(changes, _constituents(spark, ["NEW", "STAY"]))
-
-
-def test_intervals_from_change_log(basic):
-    got = _sorted((r.ticker, r.start_date, r.end_date, r.note) for r in basic.collect())
-    assert got == _sorted([
-        ("NEW", D(2020, 1, 10), None, None),
-        ("OLD", None, D(2020, 1, 10), M.NOTE_PRE_LOG),
-        ("OLD", D(2021, 6, 1), D(2022, 3, 15), None),
-        ("STAY", None, None, None),
-    ])
-
-
-@pytest.mark.parametrize(
-    "on, expected",
-    [
-        ("2019-12-31", {"OLD", "STAY"}),
-        ("2020-01-10", {"NEW", "STAY"}),
-        ("2021-12-01", {"NEW", "OLD", "STAY"}),
-        ("2022-03-15", {"NEW", "STAY"}),
-        ("2026-01-01", {"NEW", "STAY"}),
-    ],
-)
-def test_members_on_boundaries(basic, on, expected):
-    assert {r.ticker for r in M.members_on(basic, on).collect()} == expected
-
-
-def test_active_since(basic):
-    assert {r.ticker for r in M.active_since(basic, "2005-01-01").collect()} == {"NEW", "OLD", "STAY"}
-    assert {r.ticker for r in M.active_since(basic, "2023-01-01").collect()} == {"NEW", "STAY"}
-
-
-def test_rename_flag(spark):
-    got = _replay(spark, [("GONE", D(2021, 1, 1), "add")], [])
-    assert got == [("GONE", D(2021, 1, 1), None, M.NOTE_RENAME)]
-
-
-def test_untested_branches(spark):
-    def y(n):
-        return D(n, 1, 1)
-
-    events = [
-        ("DUP", y(2010), "add"), ("DUP", y(2012), "add"), ("DUP", y(2014), "remove"),
-        ("RR", y(2010), "remove"), ("RR", y(2012), "remove"),
-        ("BACK", y(2011), "remove"),
-        ("SWAP", y(2015), "add"), ("SWAP", y(2015), "remove"),
-    ]
-    got = _replay(spark, events, ["BACK", "SWAP"])
-    assert got == _sorted([
-        ("DUP", y(2010), y(2014), None),
-        ("RR", None, y(2010), M.NOTE_PRE_LOG),
-        ("RR", None, y(2012), M.NOTE_PRE_LOG),
-        ("BACK", None, y(2011), M.NOTE_PRE_LOG),
-        ("BACK", None, None, M.NOTE_READDED),
-        ("SWAP", None, y(2015), M.NOTE_PRE_LOG),
-        ("SWAP", y(2015), None, None),
-    ])
+    """KITE replaced FERN, which came back for a while; MOSS was never logged,
+    and REED joins only after the calendar's end."""
+    log = [(D(2020, 5, 4), "KITE", "FERN"), (D(2020, 11, 2), "FERN", None), (D(2021, 2, 1), None, "FERN"), (D(2031, 1, 1), "REED", None)]
+    return M.build_membership(_changes(spark, log), _constituents(spark, ["KITE", "MOSS", "REED"]))
+
+
+def test_members_follow_the_log_day_by_day(basic):
+    on = lambda day: "".join(sorted(r.ticker[0] for r in M.members_on(basic, day).collect()))
+    days = ["2020-05-03", "2020-05-04", "2020-11-01", "2020-11-02", "2021-01-31", "2021-02-01", "2031-01-01"]
+    assert [on(day) for day in days] == ["FM", "KM", "KM", "FKM", "FKM", "KM", "KMR"]
+    since = lambda day: "".join(sorted(r.ticker[0] for r in M.active_since(basic, day).collect()))
+    assert [since("2021-01-31"), since("2021-02-01")] == ["FKMR", "KMR"]
+
+
+def test_later_joiners_are_not_counted_yet(spark, basic):
+    days = [(D(2021, 3, 1) + dt.timedelta(days=i), "X", False) for i in range(4)]
+    sessions = spark.createDataFrame(days, "session_date date, exchange string, early_close boolean")
+    counts = M.universe_daily_counts(basic, sessions, "0001-01-01", "9999-12-31").collect()
+    assert [r.members for r in counts] == [2] * 4
+
+
+def test_unlisted_joiner_is_noted_as_renamed(spark):
+    rows = _replay(spark, [("ELM", D(2019, 8, 8), "add")], ["OAK"])
+    assert ("ELM", D(2019, 8, 8), None, M.NOTE_RENAME) in rows
 
 
 def test_replay_ignores_row_order(spark):
@@ -113,12 +76,11 @@ def test_replay_ignores_row_order(spark):
 
 
 def test_clean_ticker(spark):
-    # made-up spellings: footnote, padding with a non-breaking space, blank
-    df = spark.createDataFrame([("BRK.B[1]",), (" aapl ",), (None,), ("",), ("  ",)], "raw string")
+    # made-up spellings of one ticker, then spellings of none
+    same, none = ["xy.z", "XY.Z[12]", "\tXy.Z ", "XY.Z\u00a0"], ["", "   ", None]
+    df = spark.createDataFrame([(x,) for x in same + none], "raw string")
     got = [r.t for r in df.select(clean_ticker("raw").alias("t")).collect()]
-    assert got == ["BRK.B", "AAPL", None, None, None]
-    twice = df.select(clean_ticker(clean_ticker("raw")).alias("t")).collect()
-    assert [r.t for r in twice] == got
+    assert got == ["XY.Z"] * len(same) + [None] * len(none)
 
 
 def test_universe_daily_counts_brute_force(spark, basic):

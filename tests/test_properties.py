@@ -36,12 +36,6 @@ def test_ticker_cleaning_laws(spark, raws):
         assert r.once is None or (r.once == r.once.strip() and r.once == r.once.upper() and r.once != "")
 
 
-def F_lower_pad(col):
-    from pyspark.sql import functions as F
-
-    return F.concat(F.lit("  "), F.lower(F.col(col)), F.lit("\t "))
-
-
 bar = st.tuples(
     st.sampled_from(["p1", "p2", "p3"]),
     st.sampled_from(["a", "b"]),

@@ -162,3 +162,8 @@ def test_grouped_spreads_brute_force(spark):
         assert r.n_names == len(members) and r.missing_fwd == sum(1 for m in members if m[4] is None)
         for a, b in ((r.top_mean, mean(top)), (r.bottom_mean, mean(bottom))):
             assert (a is None and b is None) or math.isclose(a, b)
+
+
+def test_placebo_without_spreads_has_no_p_value(spark):
+    none = spark.createDataFrame([], "date date, decile int, fwd double")
+    assert research.placebo_test(none, k=20).first().p_value is None

@@ -1,35 +1,35 @@
-"""Sync planning between two file listings."""
+"""What a copy run would do, from the listings of both sides."""
 
 import datetime as dt
 
+import pytest
+
 from tickwise.operators.sync import sync_plan, sync_skipped, sync_target_dirs
 
-SCHEMA = "side string, relative_path string, length long, modified_at timestamp"
-LOCAL = [
-    ("local", "prices/provider=alpha/pull_id=p1/AAA.parquet", 10),
-    ("local", "universe/index_constituents/provider=site/pull_id=p1/c.parquet", 20),
+# path, bytes here, bytes there (None: absent)
+FILES = [
+    ("bars/day=mon/a.parquet", 700, 700),
+    ("bars/day=mon/b.parquet", 701, 7),
+    ("bars/day=tue/a.parquet", 0, None),
+    ("log.parquet", 1, 1),
+    ("bars/day=old/a.parquet", None, 5),
 ]
 
 
-def _inv(spark, remote):
-    t = dt.datetime(2026, 1, 1)
-    return spark.createDataFrame([(s, p, n, t) for s, p, n in LOCAL + remote], SCHEMA)
-
-
-def test_empty_target_copies_all(spark):
-    plan = sync_plan(_inv(spark, []), "/vol").collect()
-    assert {r.target_path for r in plan} == {f"/vol/raw/{p}" for _, p, _ in LOCAL}
-    dirs = {r.target_dir for r in sync_target_dirs(sync_plan(_inv(spark, []), "/vol")).collect()}
-    assert "/vol/raw/prices/provider=alpha/pull_id=p1" in dirs
+@pytest.fixture()
+def listing(spark):
+    seen = dt.datetime(2031, 5, 6)
+    rows = [(side, path, size, seen) for path, *sizes in FILES for side, size in zip(("local", "remote"), sizes) if size is not None]
+    return spark.createDataFrame(rows, "side string, relative_path string, length long, modified_at timestamp")
 
 
-def test_size_mismatch_is_copied(spark):
-    inv = _inv(spark, [("remote", LOCAL[0][1], 10), ("remote", LOCAL[1][1], 5)])
-    assert [r.relative_path for r in sync_plan(inv, "/vol").collect()] == [LOCAL[1][1]]
-    assert sync_skipped(inv).first().skipped == 1
+def test_only_absent_and_changed_files_are_copied(listing):
+    plan = sync_plan(listing, "/backup")
+    want = {path for path, here, there in FILES if here is not None and here != there}
+    assert {r.relative_path for r in plan.collect()} == want
+    assert all(r.target_path.startswith("/backup/") and r.target_path.endswith(r.relative_path) for r in plan.collect())
+    assert {r.target_dir for r in sync_target_dirs(plan).collect()} == {r.target_path.rpartition("/")[0] for r in plan.collect()}
 
 
-def test_rerun_after_copy_plans_nothing(spark):
-    inv = _inv(spark, [("remote", p, n) for _, p, n in LOCAL] + [("remote", "old/gone.parquet", 3)])
-    assert sync_plan(inv, "/vol").count() == 0
-    assert sync_skipped(inv).first().skipped == 2
+def test_files_of_equal_size_are_counted_as_skipped(listing):
+    assert sync_skipped(listing).first().skipped == sum(here == there for _, here, there in FILES)

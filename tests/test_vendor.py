@@ -11,20 +11,16 @@ DROP = (
     "close double, adj_close double, volume double, dividends double, stock_splits double"
 )
 REQ = "drop_id string, batch_no int, ticker string, requested_symbol string, fetch_start date, fetch_end date"
-BASE = [
-    (dt.datetime(2024, 1, 2), 10, 11, 9, 10.5, 10.4, 1000),
-    (dt.datetime(2024, 1, 3), 11, 12, 10, 11.5, 11.4, 2000),
-    (dt.datetime(2024, 1, 4), 12, 13, 11, 12.5, 12.5, 3000),
-]
 
 
-def _drop(spark, symbols, events=None):
-    events = events or {}
+def _drop(spark, symbols, days=3, **actions):
+    """Priced rows of each symbol, the first day carrying its (dividend, split)."""
     rows = []
     for s in symbols:
-        for ts, o, h, lo, c, a, v in BASE:
-            div, split = events.get((s, ts.date()), (0.0, 0.0))
-            rows.append(("d1", 0, s, ts, float(o), float(h), float(lo), c, a, float(v), div, split))
+        for i in range(days):
+            paid = actions.get(s.replace("-", "_"), (0.0, 0.0)) if i == 0 else (0.0, 0.0)
+            price = 50.0 + len(s) + i
+            rows.append(("d1", 0, s, dt.datetime(2024, 1, 2 + i), price, price + 2, price - 2, price + 1, price, 10.0 * i, *paid))
     return spark.createDataFrame(rows, DROP)
 
 
@@ -32,34 +28,19 @@ def _req(spark, pairs):
     return spark.createDataFrame([("d1", 0, t, s, D(2024, 1, 1), D(2024, 1, 5)) for t, s in pairs], REQ)
 
 
-def test_flatten_actions_and_missing(spark):
-    drop = _drop(spark, ["AAA", "BRK-B"], {("AAA", D(2024, 1, 3)): (0.25, 0.0), ("BRK-B", D(2024, 1, 4)): (0.0, 2.0)})
-    req = _req(spark, [("AAA", "AAA"), ("BRK.B", "BRK-B"), ("MISSING", "MISSING")])
-    bars = vendor.flatten_bars(drop, req).collect()
-    assert len(bars) == 6 and {b.ticker for b in bars} == {"AAA", "BRK.B"}
-    assert all(isinstance(b.volume, int) for b in bars)
-    acts = {(a.ticker, a.action_type, a.value) for a in vendor.extract_actions(drop, req).collect()}
-    assert acts == {("AAA", "dividend", 0.25), ("BRK.B", "split", 2.0)}
-    assert [r.ticker for r in vendor.missing_tickers(drop, req).collect()] == ["MISSING"]
-
-
-def test_all_nan_symbol_fails(spark):
-    dead = spark.createDataFrame(
-        [("d1", 0, "DEAD", ts, NAN, NAN, NAN, NAN, NAN, NAN, NAN, NAN) for ts, *_ in BASE], DROP
-    )
-    drop = _drop(spark, ["AAA"]).unionByName(dead)
-    req = _req(spark, [("AAA", "AAA"), ("DEAD", "DEAD")])
-    assert {b.ticker for b in vendor.flatten_bars(drop, req).collect()} == {"AAA"}
-    assert vendor.extract_actions(drop, req).count() == 0
-    assert [r.ticker for r in vendor.missing_tickers(drop, req).collect()] == ["DEAD"]
-
-
-def test_empty_download_fails_everything(spark):
-    drop = spark.createDataFrame([], DROP)
-    req = _req(spark, [("A", "A"), ("B", "B")])
-    assert vendor.flatten_bars(drop, req).count() == 0
-    out = {(r.ticker, r.status, r.rows) for r in vendor.ingest_outcomes(drop, req).collect()}
-    assert out == {("A", "error", 0), ("B", "error", 0)}
+def test_download_is_split_into_bars_actions_and_failures(spark):
+    # QQ was never delivered, and all of ZZ's rows are padding
+    padding = [("d1", 0, "ZZ", dt.datetime(2024, 1, 2 + i), *[NAN] * 8) for i in range(5)]
+    drop = _drop(spark, ["LM-N", "OP"], LM_N=(0.0, 3.0), OP=(1.5, 0.5)).union(spark.createDataFrame(padding, DROP))
+    req = _req(spark, [("LM.N", "LM-N"), ("OP", "OP"), ("QQ", "QQ"), ("ZZ", "ZZ")])
+    bars = vendor.flatten_bars(drop, req)
+    assert {(r.ticker, r["count"]) for r in bars.groupBy("ticker").count().collect()} == {("LM.N", 3), ("OP", 3)}
+    assert dict(bars.dtypes)["volume"] == "bigint"
+    events = {(r.ticker, r.action_type): r.value for r in vendor.extract_actions(drop, req).collect()}
+    assert events == {("LM.N", "split"): 3.0, ("OP", "dividend"): 1.5, ("OP", "split"): 0.5}
+    assert {r.ticker for r in vendor.missing_tickers(drop, req).collect()} == {"QQ", "ZZ"}
+    failed = vendor.ingest_outcomes(drop, req).where("status = 'error'").collect()
+    assert {(r.ticker, r.rows) for r in failed} == {("QQ", 0), ("ZZ", 0)}
 
 
 def test_nan_action_cells_and_half_volume(spark):

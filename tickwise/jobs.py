@@ -328,9 +328,10 @@ def membership_changes_by_year(spark: SparkSession, root: str) -> DataFrame:
 
 
 def universe_daily_counts(
-    spark: SparkSession, root: str, date_from: str = "2015-01-01", date_to: str = "2026-09-15"
+    spark: SparkSession, root: str, date_from: str = "0001-01-01", date_to: str = "9999-12-31"
 ) -> DataFrame:
-    """Members and uncertain members on every session in a date range."""
+    """Members and uncertain members on every session of the calendar, or of a
+    date range."""
     t = _t(spark, root)
     iv = membership.build_membership(t.index_changes, t.index_constituents)
     return membership.universe_daily_counts(iv, t.sessions, date_from, date_to)
@@ -507,7 +508,7 @@ def portfolio_returns(
 
 
 def benchmark_buy_and_hold(
-    spark: SparkSession, root: str, benchmark: str = BENCHMARK, date_from: str = "2000-01-01", holdout: str = HOLDOUT
+    spark: SparkSession, root: str, benchmark: str = BENCHMARK, date_from: str = "0001-01-01", holdout: str = HOLDOUT
 ) -> DataFrame:
     """Buy-and-hold equity curve and drawdown of the benchmark fund before the holdout."""
     t = _t(spark, root)

@@ -477,7 +477,7 @@ SELECT 'index_membership', count(*), NULL, NULL,
 FROM iv"""
 
 UNIVERSE_DAILY_COUNTS = f"""WITH {_MEMBERSHIP},
-days AS (SELECT session_date AS date FROM sessions WHERE session_date BETWEEN DATE '2015-01-01' AND DATE '2026-09-15'),
+days AS (SELECT session_date AS date FROM sessions),
 md AS (
   SELECT d.date, iv.ticker, max(CASE WHEN iv.note IS NOT NULL THEN 1 ELSE 0 END) AS u
   FROM days d JOIN iv ON {_COVERS.format(d='d.date')}
@@ -662,7 +662,7 @@ FROM a"""
 BENCHMARK_BUY_AND_HOLD = f"""WITH {_panel('2023-01-01')},
 b AS (
   SELECT date, p, first_value(p IGNORE NULLS) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS p0
-  FROM panel WHERE ticker = 'XQBMK' AND date >= DATE '2000-01-01'
+  FROM panel WHERE ticker = 'XQBMK'
 ),
 e AS (SELECT date, p / p0 AS equity FROM b WHERE p0 IS NOT NULL)
 SELECT date, equity, equity / max(equity) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - 1 AS drawdown

@@ -193,7 +193,7 @@ def interval_sessions(
     first = (
         F.when(F.col("start_date").isNull(), F.col("_lo"))
         .when(F.col("start_date") < F.col("_first_day"), F.lit(1))
-        .otherwise(F.col("_s_next"))
+        .otherwise(F.coalesce("_s_next", F.col("_max_sid") + 1))  # starts after the calendar's end
     )
     last = (
         F.when(F.col("end_date").isNull(), F.col("_hi"))

@@ -399,7 +399,7 @@ def placebo_test(ranked: DataFrame, k: int = 1000, seed: int = 20240101) -> Data
     return actual.crossJoin(extreme).select(
         "actual_mean",
         F.lit(k).cast("int").alias("k"),
-        ((F.col("_hits") + 1) / F.lit(float(k + 1))).alias("p_value"),
+        F.when(F.col("actual_mean").isNotNull(), (F.col("_hits") + 1) / F.lit(float(k + 1))).alias("p_value"),
     )
 
 
@@ -407,7 +407,7 @@ def benchmark_buy_and_hold(
     prices: DataFrame,
     sessions: DataFrame,
     ticker: str = "XQBMK",
-    date_from: str = "2000-01-01",
+    date_from: str = "0001-01-01",
     holdout: str = "2023-01-01",
 ) -> DataFrame:
     """Equity curve p / p0 and its drawdown for one ticker over [from, holdout).

@@ -60,12 +60,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def lake_dir(spark: SparkSession) -> str:
-    """Root folder for tables written by jobs (``spark.tickwise.lake`` or
-    a folder beside the session's checkpoints)."""
+    """Root folder for tables written by jobs: ``spark.tickwise.lake``, or
+    ``tickwise-lake`` beside the session's own checkpoint folder, where later
+    sessions find it too."""
     configured = spark.conf.get(LAKE_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/tickwise-lake"
+    return checkpoint_dir(spark).rstrip("/").rpartition("/")[0] + "/tickwise-lake"
 
 
 def run_dir(spark: SparkSession, job: str) -> str:

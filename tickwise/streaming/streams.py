@@ -81,7 +81,9 @@ def _write_batch(spark: SparkSession, root: str, batch_id: int, df: DataFrame) -
     fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     tmp = jvm.org.apache.hadoop.fs.Path(base, f"_tmp-{folder}")
     fs.create(tmp, False).close()
-    fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(base, f"{COMMIT_PREFIX}{batch_id:012d}-{attempt}"))
+    marker = jvm.org.apache.hadoop.fs.Path(base, f"{COMMIT_PREFIX}{batch_id:012d}-{attempt}")
+    if not fs.rename(tmp, marker):
+        raise RuntimeError(f"could not commit batch {batch_id} as {marker}")
 
 
 def latest_bars_state(spark: SparkSession, state_root: str) -> DataFrame:
