@@ -11,6 +11,8 @@ SQL_OF_JOB = {
     "dedup_latest_bars": jobs_sql.DEDUP_LATEST_BARS,
     "dedup_latest_actions": jobs_sql.DEDUP_LATEST_ACTIONS,
     "latest_pull": jobs_sql.LATEST_CONSTITUENT_PULL,
+    "compare_providers": jobs_sql.COMPARE_PROVIDERS,
+    "member_price_coverage": jobs_sql.MEMBER_PRICE_COVERAGE,
     "latest_price_dates": jobs_sql.LATEST_PRICE_DATES,
     "compact_pulls": jobs_sql.COMPACT_PULLS,
     "build_bronze": jobs_sql.BRONZE_PRICES,

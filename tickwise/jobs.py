@@ -337,6 +337,17 @@ def universe_daily_counts(
     return membership.universe_daily_counts(iv, t.sessions, date_from, date_to)
 
 
+def compare_providers(spark: SparkSession, root: str, tol: float = 0.001) -> DataFrame:
+    """Missing days and differing prices between any two providers of a ticker."""
+    return coverage.compare_providers(_t(spark, root).price_pulls, tol)
+
+
+def member_price_coverage(spark: SparkSession, root: str, since: str = "2004-01-01") -> DataFrame:
+    """How much of the index has prices in each year."""
+    t = _t(spark, root)
+    return coverage.member_price_coverage(t.price_pulls, t.sessions, t.index_changes, t.index_constituents, since)
+
+
 def extract_constituents(spark: SparkSession, root: str) -> DataFrame:
     """Constituent rows parsed from every archived constituents page."""
     return pages.extract_constituents(_t(spark, root).universe_pages)

@@ -787,3 +787,48 @@ SELECT provider, ticker, count(*) AS restated_bars, min(date) AS first_date, max
     CASE WHEN NOT (CAST(close AS VARCHAR) = 'nan') AND close > 0 THEN close END
     / CASE WHEN NOT (CAST(prev_close AS VARCHAR) = 'nan') AND prev_close > 0 THEN prev_close END - 1)) AS max_close_change
 FROM r GROUP BY provider, ticker"""
+
+# --- providers and members over time --------------------------------------------------------
+
+_USABLE = "({0} > 0 AND CAST({0} AS VARCHAR) NOT IN ('nan', 'NaN'))"
+
+COMPARE_PROVIDERS = f"""WITH one AS (
+  SELECT * FROM price_pulls QUALIFY row_number() OVER (
+    PARTITION BY provider, ticker, date ORDER BY pull_id DESC, pulled_at DESC, source_file DESC) = 1
+),
+span AS (SELECT provider, ticker, min(date) AS lo, max(date) AS hi FROM one GROUP BY ALL),
+pair AS (
+  SELECT a.ticker, a.provider AS pa, b.provider AS pb, greatest(a.lo, b.lo) AS lo, least(a.hi, b.hi) AS hi
+  FROM span a JOIN span b ON a.ticker = b.ticker AND a.provider < b.provider
+),
+day AS (
+  SELECT p.pa, p.pb, p.ticker, p.lo, p.hi, d.date, x.date AS da, y.date AS db,
+    CASE WHEN {_USABLE.format("x.close")} AND {_USABLE.format("y.close")} THEN abs(y.close / x.close - 1) END AS c,
+    CASE WHEN {_USABLE.format("x.adj_close")} AND {_USABLE.format("y.adj_close")} THEN abs(y.adj_close / x.adj_close - 1) END AS j
+  FROM pair p JOIN (SELECT DISTINCT ticker, date FROM one) d ON d.ticker = p.ticker
+  LEFT JOIN one x ON x.ticker = p.ticker AND x.date = d.date AND x.provider = p.pa
+  LEFT JOIN one y ON y.ticker = p.ticker AND y.date = d.date AND y.provider = p.pb
+)
+SELECT pa AS provider_a, pb AS provider_b, ticker,
+  count(*) FILTER (da IS NOT NULL AND db IS NOT NULL) AS shared_days,
+  count(*) FILTER (da IS NOT NULL AND db IS NULL AND date BETWEEN lo AND hi) AS only_a,
+  count(*) FILTER (da IS NULL AND db IS NOT NULL AND date BETWEEN lo AND hi) AS only_b,
+  count(*) FILTER (c > 0.001) AS close_diffs, count(*) FILTER (j > 0.001) AS adj_close_diffs, max(c) AS max_close_diff
+FROM day GROUP BY pa, pb, ticker"""
+
+MEMBER_PRICE_COVERAGE = f"""WITH {_MEMBERSHIP}, {_CUR},
+days AS (
+  SELECT session_date AS date FROM sessions
+  WHERE session_date BETWEEN DATE '2004-01-01' AND (SELECT max(date) FROM price_pulls)
+),
+md AS (SELECT DISTINCT d.date, iv.ticker FROM days d JOIN iv ON {_COVERS.format(d='d.date')}),
+per AS (
+  SELECT year(md.date) AS year, md.ticker, count(*) AS days, count(cur.date) AS priced
+  FROM md LEFT JOIN cur ON cur.ticker = md.ticker AND cur.date = md.date
+    AND cur.close IS NOT NULL AND CAST(cur.close AS VARCHAR) <> 'nan'
+  GROUP BY ALL
+)
+SELECT CAST(y.year AS INTEGER) AS year, count(ticker) AS members, count(*) FILTER (priced = 0) AS unpriced_members,
+  CAST(coalesce(sum(days), 0) AS BIGINT) AS member_days, CAST(coalesce(sum(priced), 0) AS BIGINT) AS priced_days,
+  1 - sum(priced) / sum(days) AS missing_share
+FROM (SELECT DISTINCT year(date) AS year FROM days) y LEFT JOIN per ON per.year = y.year GROUP BY y.year"""

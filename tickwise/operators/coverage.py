@@ -11,9 +11,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.values import is_present, nan_to_null
-from tickwise.operators.calendar import price_panel, sessions_between
-from tickwise.operators.dedup import dedup_latest_bars
-from tickwise.operators.membership import active_since, build_membership, latest_pull, member_rows
+from tickwise.operators.calendar import price_panel, session_index, sessions_between
+from tickwise.operators.dedup import dedup_latest, dedup_latest_bars
+from tickwise.operators.membership import (
+    active_since,
+    build_membership,
+    interval_sessions,
+    latest_pull,
+    member_rows,
+)
 from tickwise.operators.features import trailing_return
 
 
@@ -181,3 +187,77 @@ __all__ = [
     "stale_prices",
     "survivorship_report",
 ]
+
+
+def compare_providers(prices: DataFrame, tol: float = 0.001) -> DataFrame:
+    """Days and prices in which two providers of a ticker disagree.
+
+    Days that only one provider holds count within the span that both cover.
+    Prices are compared where both are positive numbers. A bar is repeated only
+    for the pairs that its provider is part of.
+    """
+    current = dedup_latest(prices, ("provider", "ticker", "date")).select(
+        "provider", "ticker", "date", "close", "adj_close"
+    )
+    span = current.groupBy("ticker", "provider").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    a, b = (span.select("ticker", *(F.col(c).alias(f"{c}_{x}") for c in ("provider", "first", "last"))) for x in "ab")
+    pairs = a.join(b, "ticker").where("provider_a < provider_b")
+    on = (F.col("ticker") == F.col("_t")) & F.col("provider").isin(F.col("provider_a"), F.col("provider_b"))
+    rows = current.join(pairs.withColumnRenamed("ticker", "_t"), on)
+    value = F.struct("close", "adj_close")
+    days = rows.groupBy("provider_a", "provider_b", "ticker", "date").agg(
+        F.max(F.when(F.col("provider") == F.col("provider_a"), value)).alias("a"),
+        F.max(F.when(F.col("provider") == F.col("provider_b"), value)).alias("b"),
+        F.first(F.greatest("first_a", "first_b")).alias("start"),
+        F.first(F.least("last_a", "last_b")).alias("end"),
+    )
+
+    def diff(price: str) -> F.Column:
+        usable = lambda side: is_present(f"{side}.{price}") & (F.col(f"{side}.{price}") > 0)
+        return F.when(usable("a") & usable("b"), F.abs(F.col(f"b.{price}") / F.col(f"a.{price}") - 1))
+
+    common = F.col("date").between(F.col("start"), F.col("end"))
+    return days.groupBy("provider_a", "provider_b", "ticker").agg(
+        F.count_if(F.col("a").isNotNull() & F.col("b").isNotNull()).alias("shared_days"),
+        F.count_if(F.col("b").isNull() & common).alias("only_a"),
+        F.count_if(F.col("a").isNull() & common).alias("only_b"),
+        F.count_if(diff("close") > tol).alias("close_diffs"),
+        F.count_if(diff("adj_close") > tol).alias("adj_close_diffs"),
+        F.max(diff("close")).alias("max_close_diff"),
+    )
+
+
+def member_price_coverage(
+    prices: DataFrame, sessions: DataFrame, changes: DataFrame, constituents: DataFrame, since: str = "2004-01-01"
+) -> DataFrame:
+    """Per year, how many of the index members' sessions have a price.
+
+    Reads the last date held first, which bounds the calendar.
+    """
+    until = str(prices.agg(F.max("date")).first()[0] or "0001-01-01")
+    calendar = session_index(sessions)
+    days = calendar.where(F.col("session_date").between(F.lit(since).cast("date"), F.lit(until).cast("date")))
+    members = interval_sessions(build_membership(changes, constituents), sessions, since, until)
+    member_days = (
+        members.select("ticker", "sid").distinct().join(F.broadcast(calendar), "sid").withColumnRenamed("session_date", "date")
+    )
+    priced = dedup_latest_bars(prices).where(is_present("close")).select("ticker", "date", F.lit(1).alias("priced"))
+    by_ticker = (
+        member_days.join(priced, ["ticker", "date"], "left")
+        .groupBy(F.year("date").alias("year"), "ticker")
+        .agg(F.count("date").alias("days"), F.count("priced").alias("priced"))
+    )
+    by_year = by_ticker.groupBy("year").agg(
+        F.count("ticker").alias("members"),
+        F.count_if(F.col("priced") == 0).alias("unpriced_members"),
+        F.sum("days").alias("member_days"),
+        F.sum("priced").alias("priced_days"),
+    )
+    counts = ("members", "unpriced_members", "member_days", "priced_days")
+    return (
+        days.select(F.year("session_date").alias("year"))
+        .distinct()
+        .join(by_year, "year", "left")
+        .select("year", *(F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts))
+        .withColumn("missing_share", 1 - F.try_divide("priced_days", "member_days"))
+    )
