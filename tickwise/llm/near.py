@@ -2,10 +2,10 @@
 
 A document is its set of word shingles. Documents with equal sets are put
 together first, so copies cost nothing later. MinHash bands then put similar sets
-into common buckets. In a bucket, not all pairs are compared: a few pivots are
-compared with everyone, what they link becomes one component, and further rounds
-with more pivots go on only where a bucket still holds several components, until
-every pair that could join two of them has been compared.
+into common buckets. A first pass compares each set with a few members of its
+buckets, which ties most of a large group together. Where a bucket still holds
+several components, sets outside the group's largest component are compared with
+the whole group, in blocks of bounded size, so that only links become rows.
 
 A candidate pair's signatures are compared batch by batch. After each batch the
 pair is given up if the posterior probability that its similarity reaches the
@@ -28,6 +28,7 @@ from tickwise.llm.rows import saved, small, text_key, with_decisions
 
 CACHED_WORDS = 1_000_000
 BATCH = 24
+BLOCK_SHINGLES = 1 << 16
 LINK = "a long, b long"
 
 
@@ -112,19 +113,27 @@ def least_matches(length: int, threshold: float, miss: float) -> list[tuple[int,
     return bounds
 
 
-def likely_pairs(pairs: DataFrame, sets: DataFrame, length: int, threshold: float, miss: float) -> DataFrame:
+def surviving(left: np.ndarray, right: np.ndarray, bounds: list[tuple[int, int]]) -> np.ndarray:
+    """Rows at which no batch rules out that ``left`` and ``right``, signatures
+    row by row, are similar enough. ``left`` may be one row for all."""
+    left = np.broadcast_to(left, right.shape)
+    alive, matches, start = np.arange(len(right)), np.zeros(len(right), np.int64), 0
+    for end, least in bounds:
+        matches[alive] += (left[alive, start:end] == right[alive, start:end]).sum(axis=1)
+        alive, start = alive[matches[alive] >= least], end
+    return alive
+
+
+def stacked(signatures: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint8).reshape(-1, length)
+
+
+def likely_pairs(pairs: DataFrame, sets: DataFrame, length: int, bounds: list[tuple[int, int]]) -> DataFrame:
     """Pairs ``a, b`` that no batch of their signatures rules out."""
-    bounds = least_matches(length, threshold, miss)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = (
-                np.frombuffer(b"".join(batch.column(i).to_pylist()), np.uint8).reshape(-1, length) for i in (2, 3)
-            )
-            alive, matches, start = np.arange(batch.num_rows), np.zeros(batch.num_rows, np.int64), 0
-            for end, least in bounds:
-                matches[alive] += (left[alive, start:end] == right[alive, start:end]).sum(axis=1)
-                alive, start = alive[matches[alive] >= least], end
+            alive = surviving(stacked(batch.column(2), length), stacked(batch.column(3), length), bounds)
             yield batch.select([0, 1]).take(pa.array(alive))
 
     a, b = (sets.select(F.col("node").alias(x), F.col("signature").alias(f"signature_{x}")) for x in ("a", "b"))
@@ -132,9 +141,8 @@ def likely_pairs(pairs: DataFrame, sets: DataFrame, length: int, threshold: floa
     return both.mapInArrow(compare, LINK)
 
 
-def linked_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Pairs whose full shingle sets have a Jaccard similarity of ``percent`` or
-    more. Reads the text of one document per set that occurs in ``pairs``."""
+def full_sets(nodes: DataFrame, sets: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """``node, shingles`` for distinct ``nodes``, from the text of one document each."""
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -142,6 +150,19 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int,
             found = [shingle_set(text.as_py(), words, hashes).tobytes() for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.binary())], names=["node", "shingles"])
 
+    needed = saved(nodes.join(sets, "node").select("node", F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key")))
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key"))
+    texts = docs.select("doc_id", "text").join(small(needed), same)
+    return saved(
+        texts.select("node", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+        .mapInArrow(shingles, "node long, shingles binary")
+        .dropDuplicates(["node"])
+    )
+
+
+def linked_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Pairs whose full shingle sets have a Jaccard similarity of ``percent`` or more."""
+
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             links = []
@@ -155,15 +176,7 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int,
                 links.append(100 * common >= percent * (len(left) + len(right) - common))
             yield batch.select([0, 1]).filter(pa.array(links, pa.bool_()))
 
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    needed = saved(nodes.join(sets, "node").select("node", F.col("first.doc_id").alias("_id"), F.col("first.text_key").alias("_key")))
-    same = F.col("doc_id").cast("long").eqNullSafe(F.col("_id")) & (text_key() == F.col("_key"))
-    texts = docs.select("doc_id", "text").join(small(needed), same)
-    full = saved(
-        texts.select("node", F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-        .mapInArrow(shingles, "node long, shingles binary")
-        .dropDuplicates(["node"])
-    )
+    full = full_sets(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), sets, docs, words)
     a, b = (full.select(F.col("node").alias(x), F.col("shingles").alias(f"shingles_{x}")) for x in ("a", "b"))
     both = pairs.join(a, "a").join(b, "b").select("a", "b", "shingles_a", "shingles_b")
     return both.mapInArrow(verify, LINK)
@@ -208,56 +221,101 @@ def first_pairs(members: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("node", "other").alias("a"), F.least("node", "other").alias("b")).distinct()
 
 
-def with_components(members: DataFrame, found: DataFrame | None) -> DataFrame:
-    """``bucket, node`` with the node's component so far, at first itself."""
+def open_groups(members: DataFrame, found: DataFrame | None) -> DataFrame:
+    """``node, component, cluster`` for the members of buckets that hold several
+    components. Buckets with a common member belong to one cluster."""
     if found is None:
-        return members.withColumn("component", F.col("node"))
-    return members.join(found, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+        placed = members.withColumn("component", F.col("node"))
+    else:
+        placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    mixed = (
+        placed.groupBy("bucket")
+        .agg(F.min("node").alias("low"), F.min("component").alias("least"), F.max("component").alias("most"))
+        .where("least < most")
+        .select("bucket", "low")
+    )
+    met = saved(placed.join(mixed, "bucket").select("node", "component", "low").distinct())
+    clusters = components(met.select(F.col("node").alias("a"), F.col("low").alias("b")))
+    return met.select("node", "component").distinct().join(clusters.withColumnRenamed("component", "cluster"), "node")
+
+
+def block_links(groups: DataFrame, sets: DataFrame, docs: DataFrame, words: int, percent: int, length: int, bounds: list[tuple[int, int]]) -> DataFrame:
+    """Links between different components of each cluster in ``groups``.
+
+    Two sets of the largest component need no comparison, so only the others are
+    compared with all. Both sides are dealt into blocks of some
+    ``BLOCK_SHINGLES`` shingles, and a task holds one block of each side. Of a
+    set's links with one component, a block returns one.
+    """
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        seeking = table["seeking"].to_numpy()
+        left, right = table.filter(pa.array(seeking)), table.filter(pa.array(~seeking))
+        links = [np.zeros((0, 2), np.int64)]
+        if left.num_rows and right.num_rows:
+            signatures = stacked(right["signature"], length)
+            nodes, component, strays = (right[name].to_numpy() for name in ("node", "component", "stray"))
+            parts = [np.frombuffer(s, np.uint64) for s in right["shingles"].to_pylist()]
+            sizes = np.array([len(part) for part in parts])
+            starts = np.cumsum(sizes) - sizes
+            known, codes = np.unique(np.concatenate(parts), return_inverse=True)
+            for node, own, signature, shingles in zip(
+                left["node"].to_pylist(), left["component"].to_pylist(), stacked(left["signature"], length), left["shingles"].to_pylist()
+            ):
+                others = np.flatnonzero((component != own) & (~strays | (nodes > node)))
+                likely = others[surviving(signature, signatures[others], bounds)]
+                if not len(likely):
+                    continue
+                mine = np.frombuffer(shingles, np.uint64)
+                at = np.minimum(np.searchsorted(known, mine), len(known) - 1)
+                held = np.zeros(len(known), np.int64)
+                held[at[known[at] == mine]] = 1
+                common = np.add.reduceat(held[codes], starts)[likely]
+                linked = likely[100 * common >= percent * (len(mine) + sizes[likely] - common)]
+                first = linked[np.unique(component[linked], return_index=True)[1]]
+                links.append(np.stack([np.full(len(first), node), nodes[first]], axis=1))
+        found = np.concatenate(links)
+        return pa.table({"a": pa.array(found[:, 0], pa.int64()), "b": pa.array(found[:, 1], pa.int64())})
+
+    largest = (
+        groups.groupBy("cluster", "component").count()
+        .groupBy("cluster").agg(F.max_by("component", F.struct("count", "component")).alias("home"))
+    )
+    full = full_sets(groups.select("node"), sets, docs, words)
+    placed = saved(
+        groups.join(small(saved(largest)), "cluster")
+        .withColumn("stray", F.col("component") != F.col("home"))
+        .join(full, "node")
+        .join(sets.select("node", "signature"), "node")
+        .select("cluster", "node", "component", "stray", "signature", "shingles")
+    )
+    size = F.length("shingles") / 8
+    blocks = lambda total: F.ceil(total / BLOCK_SHINGLES).cast("int")
+    dealt = placed.groupBy("cluster").agg(
+        blocks(F.sum(F.when(F.col("stray"), size))).alias("rows"), blocks(F.sum(size)).alias("columns")
+    )
+    dealt = placed.join(small(saved(dealt)), "cluster")
+    block = lambda count: F.pmod(F.xxhash64("node"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    columns = ["cluster", "node", "component", "stray", "signature", "shingles"]
+    seeking = dealt.where("stray").select(*columns, F.lit(True).alias("seeking"), block("rows").alias("row"), every("columns").alias("column"))
+    sought = dealt.select(*columns, F.lit(False).alias("seeking"), every("rows").alias("row"), block("columns").alias("column"))
+    return seeking.unionByName(sought).groupBy("cluster", "row", "column").applyInArrow(compare, LINK)
 
 
 def set_components(sets: DataFrame, docs: DataFrame, words: int, percent: int, length: int, miss: float) -> DataFrame | None:
     """``node, component`` for the sets that have links, or None without any."""
-    members = sets.select(F.explode("buckets").alias("bucket"), "node", F.col("node").alias("component"))
-    links, found, lanes = None, None, 1
-    first = saved(linked_pairs(saved(likely_pairs(first_pairs(members), sets, length, percent / 100, miss)), sets, docs, words, percent))
-    if not first.isEmpty():
-        links, found = first, saved(components(first))
-        members = with_components(members.select("bucket", "node"), found)
-    while True:
-        ends = members.groupBy("bucket", F.pmod(F.xxhash64("node"), F.lit(lanes)).alias("lane")).agg(
-            F.min(F.struct("node", "component")).alias("low"),
-            F.max(F.struct("node", "component")).alias("high"),
-            F.min("component").alias("least"),
-            F.max("component").alias("most"),
-        )
-        pivots = (
-            ends.groupBy("bucket")
-            .agg(
-                F.array_distinct(F.flatten(F.collect_list(F.array("low", "high")))).alias("pivots"),
-                F.min("least").alias("least"),
-                F.max("most").alias("most"),
-            )
-            .where("least < most")
-            .select("bucket", "pivots")
-        )
-        open_buckets = saved(members.join(pivots, "bucket"))
-        pairs = (
-            open_buckets.select("node", "component", F.explode("pivots").alias("pivot"))
-            .where("node <> pivot.node and component <> pivot.component")
-            .select(F.greatest("node", "pivot.node").alias("a"), F.least("node", "pivot.node").alias("b"))
-            .distinct()
-        )
-        likely = saved(likely_pairs(pairs, sets, length, percent / 100, miss))
-        if not likely.isEmpty():
-            new = saved(linked_pairs(likely, sets, docs, words, percent))
-            links = new if links is None else links.unionByName(new)
-            if not new.isEmpty():
-                found = saved(components(links))
-        rest = open_buckets.where(~F.exists("pivots", lambda p: p["node"] == F.col("node"))).select("bucket", "node")
-        if rest.isEmpty():
-            return found
-        lanes *= 4
-        members = with_components(rest, found)
+    bounds = least_matches(length, percent / 100, miss)
+    members = sets.select(F.explode("buckets").alias("bucket"), "node")
+    likely = saved(likely_pairs(first_pairs(members), sets, length, bounds))
+    links = saved(linked_pairs(likely, sets, docs, words, percent))
+    found = None if links.isEmpty() else saved(components(links))
+    groups = saved(open_groups(members, found))
+    if groups.isEmpty():
+        return found
+    more = saved(block_links(groups, sets, docs, words, percent, length, bounds))
+    return found if more.isEmpty() else saved(components(links.unionByName(more)))
 
 
 def near_duplicates(
