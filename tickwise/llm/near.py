@@ -189,7 +189,12 @@ def components(links: DataFrame) -> DataFrame:
     its smaller ones, are tied to the least neighbour it knows. Every step cuts
     the distance to the component's least node.
     """
+
+    def mark(df: DataFrame) -> list:
+        return df.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).collect()
+
     edges = saved(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
+    before = mark(edges)
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
@@ -202,11 +207,11 @@ def components(links: DataFrame) -> DataFrame:
             .distinct()
         )
         after = saved(smaller)
-        mark = lambda df: df.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).collect()
-        if mark(after) == mark(edges):
+        now = mark(after)
+        if now == before:
             nodes = after.select(F.col("a").alias("node"), F.col("b").alias("component"))
             return nodes.unionByName(after.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-        edges = after
+        edges, before = after, now
 
 
 def first_pairs(members: DataFrame) -> DataFrame:
