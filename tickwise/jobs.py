@@ -3,8 +3,11 @@
 ``root`` is a folder holding the stored tables (``<root>/<table>.parquet``,
 see ``tickwise.sources.tables``). Each job reads whole tables, runs the
 operators with the parameters below and returns the result lazily; jobs that
-publish tables write them to a fresh run folder under the session's shared
-lake folder (``tickwise.session.lake_dir``) and return what they wrote.
+publish tables return what they wrote. Give those a ``lake`` folder to work on
+lasting tables: a rerun then publishes a new version in place of the last, a pull
+or holdout read that is already there is refused, and a stream resumes where it
+stopped. Without one, each call writes to a fresh run folder under the session's
+shared lake folder (``tickwise.session.lake_dir``).
 
 Defaults: the research holdout is 2023-01-01, the benchmark fund is XQBMK,
 loads start from 2004-01-01 and ``today`` is 2026-09-21.
@@ -66,27 +69,27 @@ def latest_price_dates(spark: SparkSession, root: str) -> DataFrame:
     return coverage.latest_price_dates(_t(spark, root).price_pulls)
 
 
-def compact_pulls(spark: SparkSession, root: str) -> DataFrame:
+def compact_pulls(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Publish the current rows as one compacted table, clustered by ticker and date."""
-    return table_plans.compact_pulls(_t(spark, root).price_pulls, run_dir(spark, "compact_pulls"))
+    return table_plans.compact_pulls(_t(spark, root).price_pulls, run_dir(spark, "compact_pulls", lake))
 
 
-def build_bronze(spark: SparkSession, root: str, loaded_at: str = "2026-09-21T00:00:00Z") -> DataFrame:
+def build_bronze(spark: SparkSession, root: str, loaded_at: str = "2026-09-21T00:00:00Z", lake: str | None = None) -> DataFrame:
     """Publish every landed price row with its source path and load time."""
-    return table_plans.build_bronze(_t(spark, root).price_pulls, run_dir(spark, "build_bronze"), loaded_at)
+    return table_plans.build_bronze(_t(spark, root).price_pulls, run_dir(spark, "build_bronze", lake), loaded_at)
 
 
-def build_silver(spark: SparkSession, root: str, run_pull_id: str | None = None) -> DataFrame:
+def build_silver(spark: SparkSession, root: str, run_pull_id: str | None = None, lake: str | None = None) -> DataFrame:
     """Publish silver bars, silver actions and the quality table."""
     t = _t(spark, root)
     pid = run_pull_id or pull_id_for(datetime.now(timezone.utc))
-    return table_plans.build_silver(t.price_pulls, t.action_pulls, t.sessions, run_dir(spark, "build_silver"), pid)
+    return table_plans.build_silver(t.price_pulls, t.action_pulls, t.sessions, run_dir(spark, "build_silver", lake), pid)
 
 
-def build_gold_features(spark: SparkSession, root: str, holdout: str = HOLDOUT) -> DataFrame:
+def build_gold_features(spark: SparkSession, root: str, holdout: str = HOLDOUT, lake: str | None = None) -> DataFrame:
     """Publish the gold feature table for sessions before the holdout."""
     t = _t(spark, root)
-    return table_plans.build_gold_features(t.price_pulls, t.sessions, run_dir(spark, "build_gold_features"), holdout)
+    return table_plans.build_gold_features(t.price_pulls, t.sessions, run_dir(spark, "build_gold_features", lake), holdout)
 
 
 # --- audits and coverage -------------------------------------------------
@@ -193,11 +196,11 @@ def align_calendar(spark: SparkSession, root: str) -> DataFrame:
     return calendar.align_calendar(t.price_pulls, t.sessions)
 
 
-def dq_results(spark: SparkSession, root: str, run_pull_id: str | None = None) -> DataFrame:
+def dq_results(spark: SparkSession, root: str, run_pull_id: str | None = None, lake: str | None = None) -> DataFrame:
     """Quality table, published under the run's pull id."""
     t = _t(spark, root)
     pid = run_pull_id or pull_id_for(datetime.now(timezone.utc))
-    return table_plans.write_dq_results(t.price_pulls, t.sessions, run_dir(spark, "dq_results"), pid)
+    return table_plans.write_dq_results(t.price_pulls, t.sessions, run_dir(spark, "dq_results", lake), pid)
 
 
 def adjustment_factors(spark: SparkSession, root: str) -> DataFrame:
@@ -275,10 +278,15 @@ def forward_returns(spark: SparkSession, root: str, holdout: str = HOLDOUT) -> D
     return features.forward_returns(t.price_pulls, t.sessions, holdout)
 
 
-def holdout_gate(spark: SparkSession, root: str, holdout: str = HOLDOUT) -> DataFrame:
-    """The default research view: calendar-aligned bars before the holdout."""
+def holdout_gate(
+    spark: SparkSession, root: str, holdout: str = HOLDOUT, hypothesis: str | None = None, lake: str | None = None
+) -> DataFrame:
+    """The research view: calendar-aligned bars before the holdout. Naming a
+    ``hypothesis`` asks for all dates; that read is logged, and refused if the
+    log of ``lake`` already has one."""
     t = _t(spark, root)
-    return studies.research_view(t.price_pulls, t.sessions, holdout)
+    log = run_dir(spark, "holdout_access_log", lake) if hypothesis else None
+    return studies.research_view(t.price_pulls, t.sessions, holdout, hypothesis, log)
 
 
 # --- universe --------------------------------------------------------------
@@ -358,9 +366,9 @@ def extract_changes(spark: SparkSession, root: str) -> DataFrame:
     return pages.extract_changes(_t(spark, root).universe_pages)
 
 
-def load_universe(spark: SparkSession, root: str, pulled_at: str | None = None) -> DataFrame:
+def load_universe(spark: SparkSession, root: str, pulled_at: str | None = None, lake: str | None = None) -> DataFrame:
     """Land constituents, changes and membership for every archived universe pull."""
-    out = run_dir(spark, "load_universe")
+    out = run_dir(spark, "load_universe", lake)
     return universe_plans.load_universe(_t(spark, root).universe_pages, out, pulled_at or _now())
 
 
@@ -415,13 +423,13 @@ def split_repull(spark: SparkSession, root: str, start: str = HISTORY_START, tod
 
 
 def load_prices_full(
-    spark: SparkSession, root: str, provider: str = "vendor", pulled_at: str = "2026-09-21T06:15:34Z"
+    spark: SparkSession, root: str, provider: str = "vendor", pulled_at: str = "2026-09-21T06:15:34Z", lake: str | None = None
 ) -> DataFrame:
     """Land the vendor download as a new pull, with actions and the ingest log."""
     t = _t(spark, root)
     when = datetime.strptime(pulled_at, "%Y-%m-%dT%H:%M:%SZ").replace(tzinfo=timezone.utc)
     return price_plans.load_prices_full(
-        t.vendor_drop, t.fetch_requests, run_dir(spark, "load_prices_full"), provider, pull_id_for(when), pulled_at
+        t.vendor_drop, t.fetch_requests, run_dir(spark, "load_prices_full", lake), provider, pull_id_for(when), pulled_at
     )
 
 
@@ -544,49 +552,52 @@ def conditional_double_sort(spark: SparkSession, root: str) -> DataFrame:
     return research.conditional_double_sort(*_research_inputs(spark, root))
 
 
-def momentum_study(spark: SparkSession, root: str, shuffles: int = 1000) -> DataFrame:
+def momentum_study(spark: SparkSession, root: str, shuffles: int = 1000, lake: str | None = None) -> DataFrame:
     """The pre-registered momentum test: spread statistics, Newey-West t (lag 20) and placebo p-value."""
-    return studies.momentum_study(*_research_inputs(spark, root), run_dir(spark, "momentum_study"), shuffles=shuffles)
+    return studies.momentum_study(*_research_inputs(spark, root), run_dir(spark, "momentum_study", lake), shuffles=shuffles)
 
 
-def reversal_study(spark: SparkSession, root: str, shuffles: int = 1000) -> DataFrame:
+def reversal_study(spark: SparkSession, root: str, shuffles: int = 1000, lake: str | None = None) -> DataFrame:
     """The pre-registered reversal test: spread statistics, Newey-West t (lag 4) and placebo p-value."""
-    return studies.reversal_study(*_research_inputs(spark, root), run_dir(spark, "reversal_study"), shuffles=shuffles)
+    return studies.reversal_study(*_research_inputs(spark, root), run_dir(spark, "reversal_study", lake), shuffles=shuffles)
 
 
-def holdout_evaluation(spark: SparkSession, root: str, hypothesis: str = "momentum") -> DataFrame:
-    """The flagged holdout read of one hypothesis, logged in this run's access log."""
-    log = run_dir(spark, "holdout_evaluation") + "/holdout_access_log"
+def holdout_evaluation(
+    spark: SparkSession, root: str, hypothesis: str = "momentum", lake: str | None = None
+) -> DataFrame:
+    """The flagged holdout read of one hypothesis. It is logged, and refused if
+    the log of ``lake`` already has one."""
+    log = run_dir(spark, "holdout_access_log", lake)
     return studies.holdout_evaluation(*_research_inputs(spark, root), access_log=log, hypothesis=hypothesis)
 
 
 # --- streams -----------------------------------------------------------------
 
 
-def _stream_dirs(spark: SparkSession, job: str) -> tuple[str, str]:
-    base = run_dir(spark, job)
+def _stream_dirs(spark: SparkSession, job: str, lake: str | None) -> tuple[str, str]:
+    base = run_dir(spark, job, lake)
     return f"{base}/table", f"{base}/checkpoint"
 
 
-def stream_latest_bars(spark: SparkSession, root: str) -> DataFrame:
+def stream_latest_bars(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Current bars kept up to date as landed price files arrive."""
-    state, ckpt = _stream_dirs(spark, "stream_latest_bars")
+    state, ckpt = _stream_dirs(spark, "stream_latest_bars", lake)
     return streams.stream_latest_bars(spark, table_path(root, "price_pulls"), state, ckpt)
 
 
-def stream_high_water(spark: SparkSession, root: str) -> DataFrame:
+def stream_high_water(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Running high-water mark per ticker as landed price files arrive."""
-    table, ckpt = _stream_dirs(spark, "stream_high_water")
+    table, ckpt = _stream_dirs(spark, "stream_high_water", lake)
     return streams.stream_high_water(spark, table_path(root, "price_pulls"), table, ckpt)
 
 
-def stream_ingest_status(spark: SparkSession, root: str) -> DataFrame:
+def stream_ingest_status(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Running counts of ingest log entries per dataset and status."""
-    table, ckpt = _stream_dirs(spark, "stream_ingest_status")
+    table, ckpt = _stream_dirs(spark, "stream_ingest_status", lake)
     return streams.stream_ingest_status(spark, table_path(root, "ingest_log"), table, ckpt)
 
 
-def stream_dq_alerts(spark: SparkSession, root: str) -> DataFrame:
+def stream_dq_alerts(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
     """Row-level quality alerts on landed bars as they arrive, each emitted once."""
-    sink, ckpt = _stream_dirs(spark, "stream_dq_alerts")
+    sink, ckpt = _stream_dirs(spark, "stream_dq_alerts", lake)
     return streams.stream_dq_alerts(spark, table_path(root, "price_pulls"), sink, ckpt)

@@ -69,6 +69,9 @@ def lake_dir(spark: SparkSession) -> str:
     return checkpoint_dir(spark).rstrip("/").rpartition("/")[0] + "/tickwise-lake"
 
 
-def run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh output folder for one run of a job; never reused, never removed."""
+def run_dir(spark: SparkSession, job: str, lake: str | None = None) -> str:
+    """The job's output folder: the same on every call within a given ``lake``,
+    otherwise a fresh one for this run. Never removed."""
+    if lake:
+        return f"{lake.rstrip('/')}/{job}"
     return f"{lake_dir(spark)}/runs/{job}-{uuid.uuid4().hex[:12]}"
