@@ -54,6 +54,9 @@ def universe_tables(pages: DataFrame) -> dict[str, DataFrame]:
         "rejected": P.rejected_constituent_pages(pages, rows),
         "change_report": P.change_page_report(pages, rows),
         "pulls": meta.select("provider", "pull_id").distinct(),
+        "valid_pages": chosen_cons.select("pull_id", F.lit(True).alias("_cons")).join(
+            chosen_chg.select("pull_id", F.lit(True).alias("_chg")), "pull_id", "full"
+        ),
     }
 
 
@@ -106,18 +109,25 @@ def load_universe(pages: DataFrame, lake_root: str, pulled_at: str) -> DataFrame
         df.write.mode("append").partitionBy("provider", "pull_id").option("compression", "zstd").parquet(
             f"{lake_root}/{name}"
         )
-    log = stamp_lineage(universe_log(t, cons, chg, pages), pulled_at)
+    log = stamp_lineage(universe_log(t, cons, chg, mem, pages), pulled_at)
     log.write.mode("append").partitionBy("provider", "pull_id").parquet(f"{lake_root}/_ingest_log")
     return mem.select("pull_id", "ticker", "start_date", "end_date", "note")
 
 
-def universe_log(t: dict[str, DataFrame], cons: DataFrame, chg: DataFrame, pages: DataFrame) -> DataFrame:
-    """One log row per pull and dataset: ok with counts, or error with the reason."""
-    pulls = t["pulls"]
+def universe_log(t: dict[str, DataFrame], cons: DataFrame, chg: DataFrame, mem: DataFrame, pages: DataFrame) -> DataFrame:
+    """One log row per pull and dataset: ok with counts, or error with the reason.
+
+    A pull lands only with a valid page of each kind, so the reason names every
+    kind that it lacks, for all three datasets alike.
+    """
+    pulls = t["pulls"].join(t["valid_pages"], "pull_id", "left")
     cons_n = cons.groupBy("pull_id").agg(F.count(F.lit(1)).alias("rows"))
     chg_n = chg.groupBy("pull_id").agg(
         F.count(F.lit(1)).alias("rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date")
     )
+    mem_n = mem.groupBy("pull_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("ticker").alias("_tickers"), F.count("note").alias("_uncertain")
+    )
     rejected = (
         t["rejected"].join(pages.select("page_id", "pull_id"), "page_id")
         .groupBy("pull_id")
@@ -128,24 +138,34 @@ def universe_log(t: dict[str, DataFrame], cons: DataFrame, chg: DataFrame, pages
         .groupBy("pull_id").agg(F.sum("dropped_rows").alias("_dropped"))
     )
 
-    def rows(dataset: str, counts: DataFrame, reason: F.Column) -> DataFrame:
+    reason = F.concat_ws(
+        "; ",
+        F.when(F.col("_cons").isNull(), F.concat_ws(": ", F.lit("no valid constituents page"), F.col("_why"))),
+        F.when(F.col("_chg").isNull(), F.lit("no valid change-log page")),
+    )
+    landed = F.col("_cons").isNotNull() & F.col("_chg").isNotNull()
+    no_date = F.lit(None).cast("date")
+
+    def rows(dataset: str, counts: DataFrame, message: F.Column, first: F.Column = no_date, last: F.Column = no_date) -> DataFrame:
         j = pulls.join(counts, "pull_id", "left").join(rejected, "pull_id", "left").join(dropped, "pull_id", "left")
-        cols = j.columns
         return j.select(
             "provider",
             "pull_id",
             F.lit(dataset).alias("dataset"),
             F.lit(None).cast("string").alias("ticker"),
-            F.when(F.col("rows").isNull(), "error").otherwise("ok").alias("status"),
+            F.when(landed, "ok").otherwise("error").alias("status"),
             F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
-            (F.col("first_date") if "first_date" in cols else F.lit(None).cast("date")).alias("first_date"),
-            (F.col("last_date") if "last_date" in cols else F.lit(None).cast("date")).alias("last_date"),
-            F.when(F.col("rows").isNull(), reason).otherwise(
-                F.when(F.lit(dataset == "index_changes") & (F.col("_dropped") > 0),
-                       F.format_string("%d rows dropped for bad dates", F.col("_dropped").cast("long")))
-            ).alias("message"),
+            first.alias("first_date"),
+            last.alias("last_date"),
+            F.when(landed, message).otherwise(reason).alias("message"),
         )
 
-    return rows(
-        "index_constituents", cons_n, F.coalesce(F.col("_why"), F.lit("no valid constituents page for this pull"))
-    ).unionByName(rows("index_changes", chg_n, F.lit("no valid change-log page for this pull")))
+    bad_dates = F.when(F.col("_dropped") > 0, F.format_string("%d rows dropped for bad dates", F.col("_dropped").cast("long")))
+    intervals = F.format_string(
+        "%d tickers, %d uncertain intervals", F.coalesce("_tickers", F.lit(0)), F.coalesce("_uncertain", F.lit(0))
+    )
+    return (
+        rows("index_constituents", cons_n, F.lit(None).cast("string"))
+        .unionByName(rows("index_changes", chg_n, bad_dates, F.col("first_date"), F.col("last_date")))
+        .unionByName(rows("index_membership", mem_n, intervals))
+    )
