@@ -185,33 +185,21 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame, words: int,
 def components(links: DataFrame) -> DataFrame:
     """``node, component`` (its least node) for every node in ``links``.
 
-    Alternates two steps until nothing changes: a node's larger neighbours, then
-    its smaller ones, are tied to the least neighbour it knows. Every step cuts
-    the distance to the component's least node.
+    Alternates two steps: a node's larger neighbours, then its smaller ones, are
+    tied to the least neighbour it knows. Every step cuts the distance to the
+    component's least node. It ends when every node that knows a smaller one
+    knows no other, for then that one is the least of the component.
     """
-
-    def mark(df: DataFrame) -> list:
-        return df.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).collect()
-
     edges = saved(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a <> b").distinct())
-    before = mark(edges)
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        larger = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        known = saved(both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"), F.count("b").alias("degree")))
+        if known.where("least < a and degree > 1").count() == 0:
+            return known.select(F.col("a").alias("node"), F.col("least").alias("component"))
+        larger = both.join(known, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         root = larger.groupBy("a").agg(F.min("b").alias("least"))
-        smaller = (
-            larger.join(root, "a")
-            .select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
-            .where("a <> b")
-            .distinct()
-        )
-        after = saved(smaller)
-        now = mark(after)
-        if now == before:
-            nodes = after.select(F.col("a").alias("node"), F.col("b").alias("component"))
-            return nodes.unionByName(after.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-        edges, before = after, now
+        smaller = larger.join(root, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("least").alias("b"))
+        edges = saved(smaller.where("a <> b").distinct())
 
 
 def first_pairs(members: DataFrame) -> DataFrame:
@@ -315,12 +303,14 @@ def set_components(sets: DataFrame, docs: DataFrame, words: int, percent: int, l
     members = sets.select(F.explode("buckets").alias("bucket"), "node")
     likely = saved(likely_pairs(first_pairs(members), sets, length, bounds))
     links = saved(linked_pairs(likely, sets, docs, words, percent))
-    found = None if links.isEmpty() else saved(components(links))
+    found = None if links.isEmpty() else components(links)
     groups = saved(open_groups(members, found))
     if groups.isEmpty():
         return found
     more = saved(block_links(groups, sets, docs, words, percent, length, bounds))
-    return found if more.isEmpty() else saved(components(links.unionByName(more)))
+    if found is None or more.isEmpty():
+        return found if more.isEmpty() else components(more)
+    return components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
 
 def near_duplicates(
