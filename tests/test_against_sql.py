@@ -61,6 +61,7 @@ SQL_OF_JOB = {
     "fetch_batches": jobs_sql.FETCH_BATCHES,
     "split_repull": jobs_sql.SPLIT_REPULL,
     "load_prices_full": jobs_sql.LOADED_PRICES,
+    "load_prices_incremental": jobs_sql.LOADED_INCREMENT,
     "sync_landing_zone": jobs_sql.SYNC_LANDING_ZONE,
     "cross_sectional_ranks": jobs_sql.CROSS_SECTIONAL_RANKS,
     "decile_spread": jobs_sql.DECILE_SPREAD,
@@ -114,6 +115,7 @@ ODD_ROW_JOBS = [
     "flatten_bars",
     "extract_actions",
     "ingest_outcomes",
+    "load_prices_incremental",
     "sync_landing_zone",
     "dq_results",
     "adjustment_factors",

@@ -29,6 +29,7 @@ from tickwise.plans import prices as price_plans
 from tickwise.plans import studies, tables as table_plans, universe as universe_plans
 from tickwise.session import checkpoint_dir, run_dir
 from tickwise.sources import pages
+from tickwise.sources.landing import publish_table
 from tickwise.sources.tables import Tables, table_path
 from tickwise.streaming import streams
 
@@ -356,14 +357,25 @@ def member_price_coverage(spark: SparkSession, root: str, since: str = "2004-01-
     return coverage.member_price_coverage(t.price_pulls, t.sessions, t.index_changes, t.index_constituents, since)
 
 
-def extract_constituents(spark: SparkSession, root: str) -> DataFrame:
-    """Constituent rows parsed from every archived constituents page."""
-    return pages.extract_constituents(_t(spark, root).universe_pages)
+def extract_constituents(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Constituent rows parsed from every archived constituents page. Publishes
+    ``rejected_pages`` with the columns that each page without rows lacks."""
+    archived = _t(spark, root).universe_pages.filter(F.col("kind") == "constituents")
+    rows = _materialised(pages.table_rows(archived))
+    rejected = pages.rejected_constituent_pages(archived, rows)
+    publish_table(rejected, f"{run_dir(spark, 'extract_constituents', lake)}/rejected_pages")
+    return pages.constituents_from_rows(rows)
 
 
-def extract_changes(spark: SparkSession, root: str) -> DataFrame:
-    """Change rows parsed from every archived change-log page."""
-    return pages.extract_changes(_t(spark, root).universe_pages)
+def extract_changes(spark: SparkSession, root: str, lake: str | None = None) -> DataFrame:
+    """Change rows parsed from every archived change-log page. Publishes
+    ``page_report``: whether each page has a change table, and how many of its
+    rows were dropped for their dates."""
+    archived = _t(spark, root).universe_pages.filter(F.col("kind") == "changes")
+    rows = _materialised(pages.table_rows(archived))
+    report = pages.change_page_report(archived, rows)
+    publish_table(report, f"{run_dir(spark, 'extract_changes', lake)}/page_report")
+    return pages.changes_from_rows(rows)
 
 
 def load_universe(spark: SparkSession, root: str, pulled_at: str | None = None, lake: str | None = None) -> DataFrame:
@@ -433,9 +445,30 @@ def load_prices_full(
     )
 
 
-def sync_landing_zone(spark: SparkSession, root: str, volume_root: str = "/volumes/research/landing") -> DataFrame:
-    """Files to copy from the local landing zone to the remote volume, with target paths."""
-    return sync.sync_plan(_t(spark, root).file_inventory, volume_root)
+def load_prices_incremental(
+    spark: SparkSession, root: str, provider: str = "vendor", pulled_at: str = "2026-09-21T06:15:34Z",
+    start: str = HISTORY_START, today: str = TODAY, end: str | None = None, lake: str | None = None,
+) -> DataFrame:
+    """The daily load: land what is new of each ticker, and tickers with a new split in full."""
+    t = _t(spark, root)
+    when = datetime.strptime(pulled_at, "%Y-%m-%dT%H:%M:%SZ").replace(tzinfo=timezone.utc)
+    return price_plans.load_prices(
+        t.vendor_drop, t.fetch_requests, t.price_pulls, run_dir(spark, "load_prices_incremental", lake),
+        provider, pull_id_for(when), pulled_at, "incremental", start, today, end,
+    )
+
+
+def sync_landing_zone(
+    spark: SparkSession, root: str, volume_root: str = "/volumes/research/landing", lake: str | None = None
+) -> DataFrame:
+    """Files to copy from the local landing zone to the remote volume, with target
+    paths. Publishes ``skipped`` (how many files are there already) and
+    ``target_dirs`` (folders to create first)."""
+    inventory = _t(spark, root).file_inventory
+    plan, out = sync.sync_plan(inventory, volume_root), run_dir(spark, "sync_landing_zone", lake)
+    publish_table(sync.sync_skipped(inventory), f"{out}/skipped")
+    publish_table(sync.sync_target_dirs(plan), f"{out}/target_dirs")
+    return plan
 
 
 # --- research ----------------------------------------------------------------
@@ -539,7 +572,7 @@ def turnover_by_decile(
 ) -> DataFrame:
     """How much each decile's membership changes between consecutive formation dates."""
     ranked = research.ranked_panel(*_research_inputs(spark, root), signal, horizon, HOLDOUT)
-    return research.turnover_by_decile(ranked)
+    return research.turnover_by_decile(_materialised(ranked.select("date", "decile", "ticker")))
 
 
 def combine_signals(spark: SparkSession, root: str) -> DataFrame:

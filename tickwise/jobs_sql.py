@@ -560,6 +560,22 @@ FROM acts a JOIN plan p ON p.ticker = a.ticker
 WHERE a.action_type = 'split' AND a.date >= p.fetch_start
 GROUP BY a.ticker"""
 
+LOADED_INCREMENT = f"""WITH {_PLAN}, {_VENDOR},
+reload AS (
+  SELECT DISTINCT a.ticker FROM acts a JOIN plan p ON p.ticker = a.ticker
+  WHERE a.action_type = 'split' AND a.date >= p.fetch_start AND a.date < DATE '2026-09-21'
+),
+due AS (
+  SELECT p.ticker, CASE WHEN r.ticker IS NULL THEN p.fetch_start ELSE least(p.fetch_start, DATE '2004-01-01') END AS since
+  FROM plan p LEFT JOIN reload r ON r.ticker = p.ticker
+)
+SELECT DISTINCT ON (f.ticker, f.date)
+  'vendor' AS provider, '20260921T061534Z' AS pull_id, TIMESTAMPTZ '2026-09-21 06:15:34+00' AS pulled_at,
+  f.ticker, source_symbol, date, open, high, low, close, adj_close, volume
+FROM flat f JOIN due d ON d.ticker = f.ticker
+WHERE date >= since AND date < DATE '2026-09-21'
+ORDER BY f.ticker, date, drop_id DESC"""
+
 SYNC_LANDING_ZONE = """WITH l AS (SELECT DISTINCT ON (relative_path) relative_path, length FROM file_inventory WHERE side = 'local'),
 r AS (SELECT DISTINCT ON (relative_path) relative_path, length FROM file_inventory WHERE side = 'remote')
 SELECT l.relative_path, l.length,

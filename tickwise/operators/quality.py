@@ -86,7 +86,12 @@ def dq_results(prices: DataFrame, sessions: DataFrame, move: float = 0.5) -> Dat
 
 
 def adjustment_factors(prices: DataFrame, actions: DataFrame) -> DataFrame:
-    """Dividend and split factors per current bar.
+    """Dividend and split factors per current bar."""
+    return bars_with_factors(prices, actions).select("ticker", "date", "div_factor", "split_factor")
+
+
+def bars_with_factors(prices: DataFrame, actions: DataFrame) -> DataFrame:
+    """Close and adjusted close of each current bar with its dividend and split factors.
 
     Bars and actions of a ticker are one series ordered by date, with actions
     before bars on the same day. A dividend's prior close is the last
@@ -95,7 +100,7 @@ def adjustment_factors(prices: DataFrame, actions: DataFrame) -> DataFrame:
     """
     bars = dedup_latest_bars(prices).select(
         "ticker", "date", F.lit(1).alias("_kind"), nan_to_null("close").alias("_close"),
-        F.lit(None).cast("double").alias("_div"), F.lit(None).cast("double").alias("_split"),
+        nan_to_null("adj_close").alias("adj_close"), F.lit(None).cast("double").alias("_div"), F.lit(None).cast("double").alias("_split"),
     )
     acts = dedup_latest_actions(actions).filter(F.col("value").isNotNull())
     events = acts.select(
@@ -103,6 +108,7 @@ def adjustment_factors(prices: DataFrame, actions: DataFrame) -> DataFrame:
         "date",
         F.lit(0).alias("_kind"),
         F.lit(None).cast("double").alias("_close"),
+        F.lit(None).cast("double").alias("adj_close"),
         F.when(F.col("action_type") == "dividend", F.col("value")).alias("_div"),
         F.when(F.col("action_type") == "split", F.col("value")).alias("_split"),
     )
@@ -121,6 +127,8 @@ def adjustment_factors(prices: DataFrame, actions: DataFrame) -> DataFrame:
         "ticker",
         "date",
         "_kind",
+        F.col("_close").alias("close"),
+        "adj_close",
         F.coalesce(F.product("_f").over(after), F.lit(1.0)).alias("div_factor"),
         F.coalesce(F.product("_split").over(after), F.lit(1.0)).alias("split_factor"),
     )
@@ -130,10 +138,8 @@ def adjustment_factors(prices: DataFrame, actions: DataFrame) -> DataFrame:
 def adj_close_check(prices: DataFrame, actions: DataFrame, tol: float = 0.001) -> DataFrame:
     """Bars whose vendor adjusted close disagrees with close x dividend factor
     by more than ``tol``, both rescaled to the ticker's last such bar."""
-    cur = dedup_latest_bars(prices).select("ticker", "date", nan_to_null("close").alias("close"), nan_to_null("adj_close").alias("adj_close"))
-    usable = cur.filter((F.col("close") > 0) & (F.col("adj_close") > 0))
-    factors = adjustment_factors(prices, actions).select("ticker", "date", "div_factor")
-    rows = usable.join(factors, ["ticker", "date"], "inner").select(
+    usable = bars_with_factors(prices, actions).filter((F.col("close") > 0) & (F.col("adj_close") > 0))
+    rows = usable.select(
         "ticker", "date", (F.col("close") * F.col("div_factor")).alias("_a"), F.col("adj_close").alias("_b")
     )
     whole = Window.partitionBy("ticker").orderBy("date").rowsBetween(
@@ -156,11 +162,7 @@ def adjusted_history(prices: DataFrame, actions: DataFrame) -> DataFrame:
     (the print before later splits were applied), next to the vendor's own
     adjusted close.
     """
-    cur = dedup_latest_bars(prices).select(
-        "ticker", "date", nan_to_null("close").alias("close"), nan_to_null("adj_close").alias("adj_close")
-    )
-    factors = adjustment_factors(prices, actions)
-    return cur.join(factors, ["ticker", "date"], "inner").select(
+    return bars_with_factors(prices, actions).select(
         "ticker",
         "date",
         "close",

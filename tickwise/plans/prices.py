@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.operators.loads import plan_incremental, split_repull
-from tickwise.operators.vendor import extract_actions, flatten_bars, outcomes
+from tickwise.operators.loads import plan_incremental
+from tickwise.operators.vendor import actions_of, bars_of, mapped_rows, outcomes
 from tickwise.schemas import INGEST_LOG
 from tickwise.sources.landing import land_pull, path_exists, pull_dir, scan_dataset
 
@@ -17,36 +17,32 @@ BAR_COLUMNS = (
 
 
 def _land(
-    bars: DataFrame,
-    actions: DataFrame,
-    log: DataFrame,
-    lake_root: str,
-    provider: str,
-    pull_id: str,
-    pulled_at: str,
+    rows: DataFrame, tickers: DataFrame, lake_root: str, provider: str, pull_id: str, pulled_at: str
 ) -> DataFrame:
-    spark = bars.sparkSession
-    for dataset in ("prices", "corporate_actions", "_ingest_log"):
-        if path_exists(spark, pull_dir(lake_root, dataset, provider, pull_id)):
-            raise FileExistsError(f"pull {pull_id} of provider {provider} already landed")
+    """Land the bars and actions of mapped download ``rows``, then the log of
+    ``tickers``, which is counted from the landed files.
+
+    Landed rows name the part of the download they came from as their
+    ``source_file``, so that overlapping parts have an order of precedence.
+    """
+    spark = rows.sparkSession
+    datasets = ("prices", "corporate_actions", "_ingest_log")
+    folders = [pull_dir(lake_root, dataset, provider, pull_id) for dataset in datasets]
+    if any(path_exists(spark, folder) for folder in folders):
+        raise FileExistsError(f"pull {pull_id} of provider {provider} already landed")
     stamp = (
         F.lit(provider).alias("provider"),
         F.lit(pull_id).alias("pull_id"),
         F.lit(pulled_at).cast("timestamp").alias("pulled_at"),
     )
-    bars = bars.select(*stamp, "*").drop("drop_id").select(*BAR_COLUMNS)
-    actions = actions.select(*stamp, "*").drop("drop_id")
-    log = log.drop("drop_id").select(*stamp, "*")
+    rows = rows.withColumn("source_file", F.concat_ws("/", "drop_id", F.lpad(F.col("batch_no").cast("string"), 6, "0")))
+    bars = bars_of(rows, "source_file").select(*stamp, "*").select(*BAR_COLUMNS, "source_file")
     land_pull(bars.sortWithinPartitions("ticker", "date"), lake_root, "prices", provider, pull_id)
-    land_pull(actions, lake_root, "corporate_actions", provider, pull_id)
-    land_pull(log.coalesce(1), lake_root, "_ingest_log", provider, pull_id)
-    landed = spark.read.option("basePath", f"{lake_root}/prices").parquet(
-        pull_dir(lake_root, "prices", provider, pull_id)
-    )
-    return landed.select(
-        F.lit(provider).alias("provider"), F.lit(pull_id).alias("pull_id"),
-        *(c for c in BAR_COLUMNS if c not in ("provider", "pull_id")),
-    )
+    land_pull(actions_of(rows).drop("drop_id").select(*stamp, "*"), lake_root, "corporate_actions", provider, pull_id)
+    landed, actions = (spark.read.parquet(folder) for folder in folders[:2])
+    log = outcomes(landed, actions, tickers, keys=("ticker",)).select(*stamp, "*")
+    land_pull(log, lake_root, "_ingest_log", provider, pull_id)
+    return landed.select(*stamp[:2], *BAR_COLUMNS[2:])
 
 
 def load_prices_full(
@@ -60,13 +56,37 @@ def load_prices_full(
     """Land the download under one new pull and log every requested ticker.
 
     Bars and actions go to ``prices`` and ``corporate_actions``; the log goes
-    to ``_ingest_log`` even when nothing lands (the log is one small file per
-    pull). An existing pull id is refused before anything is written.
-    Returns the landed bars.
+    to ``_ingest_log`` even when nothing lands, with one row per ticker, which
+    is an error only if no part of the download has a bar of it. An existing
+    pull id is refused before anything is written. Returns the landed bars.
+    """
+    return _land(mapped_rows(drop, requests), requests, lake_root, provider, pull_id, pulled_at)
+
+
+def due_rows(
+    drop: DataFrame, requests: DataFrame, plan: DataFrame, start: str, end: str
+) -> DataFrame:
+    """The download rows that an increment lands: one per ticker and date.
+
+    A ticker in ``plan`` gets its bars from its fetch start up to, but not
+    including, ``end``. With a split among them its older prices are out of date,
+    so it gets them from ``start`` if that is earlier. Where several rows give a
+    day, the latest drop wins, then the latest time, then the greatest values.
     """
-    bars = flatten_bars(drop, requests)
-    actions = extract_actions(drop, requests)
-    return _land(bars, actions, outcomes(bars, actions, requests), lake_root, provider, pull_id, pulled_at)
+    rows = mapped_rows(drop, requests).withColumn("_date", F.to_date("ts")).filter(F.col("_date") < F.lit(end).cast("date"))
+    splits = (
+        actions_of(rows)
+        .filter(F.col("action_type") == "split")
+        .join(plan, "ticker")
+        .filter(F.col("date") >= F.col("fetch_start"))
+        .select("ticker", F.lit(start).cast("date").alias("_reload"))
+        .distinct()
+    )
+    window = plan.join(splits, "ticker", "left").select("ticker", F.least("fetch_start", "_reload").alias("_from"))
+    values = [c for c in drop.columns if c not in ("drop_id", "ts")]
+    latest = Window.partitionBy("ticker", "_date").orderBy(*(F.col(c).desc() for c in ("drop_id", "ts", *values)))
+    due = rows.join(window, "ticker").filter(F.col("_date") >= F.col("_from"))
+    return due.withColumn("_rank", F.row_number().over(latest)).filter("_rank = 1").drop("_rank", "_date", "_from")
 
 
 def load_prices(
@@ -80,14 +100,15 @@ def load_prices(
     mode: str = "incremental",
     start: str = "2004-01-01",
     today: str | None = None,
+    end: str | None = None,
 ) -> DataFrame:
     """Full or incremental load of a download into one new pull.
 
-    Full mode lands every bar. Incremental mode keeps, per requested ticker,
-    the bars on or after its planned fetch start (skipped tickers land
-    nothing); a ticker whose download shows a split on or after that start is
-    kept from ``start`` instead, within the same pull. Every kept request is
-    logged. Returns the landed bars.
+    Full mode lands every bar. Incremental mode lands what is new of each
+    requested ticker since its last bar in ``prices``, with a week of overlap,
+    and the whole history of tickers with a new split (see :func:`due_rows`);
+    ``end`` defaults to ``today``. Tickers that are up to date land nothing and
+    are not logged; all others are. Returns the landed bars.
     """
     if mode == "full":
         return load_prices_full(drop, requests, lake_root, provider, pull_id, pulled_at)
@@ -96,20 +117,7 @@ def load_prices(
     if today is None:
         raise ValueError("an incremental load needs today's date")
     plan = plan_incremental(prices, requests, start, today, "incremental")
-    reload = split_repull(prices, requests, drop, start, today).select(
-        "ticker", F.col("reload_start").alias("_reload")
-    )
-    window = plan.join(reload, "ticker", "left").select(
-        "ticker", F.coalesce("_reload", "fetch_start").alias("_from")
-    )
-    wanted = requests.join(window.select("ticker"), "ticker", "left_semi")
-
-    def from_start(df: DataFrame) -> DataFrame:
-        return df.join(window, "ticker", "inner").filter(F.col("date") >= F.col("_from")).drop("_from")
-
-    bars = from_start(flatten_bars(drop, wanted))
-    actions = from_start(extract_actions(drop, wanted))
-    return _land(bars, actions, outcomes(bars, actions, wanted), lake_root, provider, pull_id, pulled_at)
+    return _land(due_rows(drop, requests, plan, start, end or today), plan, lake_root, provider, pull_id, pulled_at)
 
 
 def read_ingest_log(spark, lake_root: str) -> DataFrame:
