@@ -2,8 +2,8 @@
 
 A text is scanned as it is. Then a worklist unwraps what looks encoded in it
 (percent-encoding, \\u escapes, base64, and gzip or zlib data inside base64) and
-scans each layer found, which may hold further layers. Texts that were scanned
-before are not scanned again, so cycles end. Every find is reported at the code
+scans each layer found, which may hold further layers. A layer equal to one that
+it lies in is not scanned again, so cycles end. Every find is reported at the code
 points of the original text that it came from.
 """
 
@@ -102,17 +102,16 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span]]:
     layers, each sorted by start and then kind."""
     order = lambda span: (span[1], KINDS.index(span[0]), span[2])
     plain = sorted(plain_secrets(text), key=order)
-    found, scanned, work = set(plain), {text}, [(text, None)]
+    found, work = set(plain), [(text, None, {text})]
     while work:
-        outer, places = work.pop()
+        outer, places, around = work.pop()
         for inner, inside in layers(outer):
-            if not inner or inner in scanned:
+            if not inner or inner in around:
                 continue
-            scanned.add(inner)
             if places is not None:
                 inside = [(places[a][0], places[b - 1][1]) for a, b in inside]
             found.update((kind, inside[a][0], inside[b - 1][1]) for kind, a, b in plain_secrets(inner))
-            work.append((inner, inside))
+            work.append((inner, inside, around | {inner}))
     return plain, sorted(found, key=order)
 
 
