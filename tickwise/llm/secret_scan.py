@@ -26,8 +26,7 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-PERCENT = re.compile(r"[^\s%\"'<>]*(?:%[0-9A-Fa-f]{2}[^\s%\"'<>]*)+")
-ESCAPED = re.compile(r"[^\s\\\"'<>]*(?:\\u[0-9A-Fa-f]{4}[^\s\\\"'<>]*)+")
+ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 LAYER_BYTES = 1 << 24
 
@@ -44,19 +43,19 @@ def plain_secrets(text: str) -> list[Span]:
     return spans + [("hex", *m.span()) for m in HEX.finditer(text)]
 
 
-def _unquoted(text: str, start: int, pattern: str) -> tuple[str, list[tuple[int, int]]]:
+def _unquoted(text: str) -> tuple[str, list[tuple[int, int]]]:
     """``text`` with its escapes (%41%42 or \\u0041) decoded, and for each
     character of the result where it began and ended."""
     out, places, at = [], [], 0
-    for found in re.finditer(pattern, text):
+    for found in ESCAPES.finditer(text):
         out.append(text[at : found.start()])
-        places += [(start + i, start + i + 1) for i in range(at, found.start())]
+        places += [(i, i + 1) for i in range(at, found.start())]
         if text[found.start()] == "%":
             decoded = bytes.fromhex(found[0].replace("%", "")).decode("utf-8", "replace")
         else:
             units = b"".join(int(u, 16).to_bytes(2, "big") for u in found[0].split("\\u")[1:])
             decoded = units.decode("utf-16-be", "replace")
-        whole = (start + found.start(), start + found.end())
+        whole = found.span()
         step = (whole[1] - whole[0]) / max(1, len(decoded))
         even = step == int(step)
         places += [
@@ -65,7 +64,7 @@ def _unquoted(text: str, start: int, pattern: str) -> tuple[str, list[tuple[int,
         out.append(decoded)
         at = found.end()
     out.append(text[at:])
-    places += [(start + i, start + i + 1) for i in range(at, len(text))]
+    places += [(i, i + 1) for i in range(at, len(text))]
     return "".join(out), places
 
 
@@ -86,12 +85,9 @@ def _unpacked(text: str) -> str | None:
 
 def layers(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
     """Decoded layers directly inside ``text``, with each character's place."""
-    if "%" in text:
-        for m in PERCENT.finditer(text):
-            yield _unquoted(m[0], m.start(), r"(?:%[0-9A-Fa-f]{2})+")
-    if "\\u" in text:
-        for m in ESCAPED.finditer(text):
-            yield _unquoted(m[0], m.start(), r"(?:\\u[0-9A-Fa-f]{4})+")
+    # decoded as a whole: a key may stand before quotes or spaces, outside the escapes
+    if ("%" in text or "\\u" in text) and ESCAPES.search(text):
+        yield _unquoted(text)
     for m in BASE64.finditer(text):
         if (inner := _unpacked(m[0])) is not None:
             yield inner, [m.span()] * len(inner)
