@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import base64
 import binascii
+import contextlib
 import hashlib
 import re
 import zlib
@@ -77,9 +78,11 @@ def _unpacked(text: str) -> str | None:
     try:
         data = base64.b64decode(body + "=" * (-len(body) % 4))
         if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-            data = zlib.decompressobj(47).decompress(data, LAYER_BYTES)
+            # a text may begin with the same byte, the letter x
+            with contextlib.suppress(zlib.error):
+                data = zlib.decompressobj(47).decompress(data, LAYER_BYTES)
         return data.decode("utf-8")
-    except (binascii.Error, zlib.error, UnicodeDecodeError):
+    except (binascii.Error, UnicodeDecodeError):
         return None
 
 
