@@ -8,7 +8,7 @@ data, at the base64 that holds the data.
 
 Secrets are ASCII, so decoded bytes are read as Latin-1: each byte is a character
 with its own place, and bytes that are no text do no harm. Compressed data can be
-far larger than the text around it: 16 MB of it are read. It passes through all its layers in pieces, and
+far larger than the text around it. It passes through all its layers in pieces, and
 each layer keeps only what the next piece may continue.
 """
 
@@ -43,7 +43,7 @@ BASE64_GOES_ON = re.compile(rf"[A-Za-z0-9+/_-]*+{WRAPPED}*+")
 LINE_BREAK = re.compile(r"\r?\n[ \t]*")
 LEAST_BASE64 = 16  # holds the shortest secret
 COMPRESSED = re.compile(rb"\x1f\x8b|\x78[\x01\x5e\x9c\xda]")
-READ_BYTES, PIECE_BYTES = 1 << 26, 1 << 24  # of compressed data, and of its text; what exceeds them is not read
+READ_BYTES, PIECE_BYTES = 1 << 14, 1 << 18  # of compressed data, and of its text
 CONTEXT = 64  # more than any secret needs to be recognised
 END = "\0"  # ends every text; part of no secret and no encoding
 
@@ -219,7 +219,6 @@ class Compressed:
                     self.read, self.inflater = end - len(part), zlib.decompressobj(31)
                 if piece:
                     yield self._pass_on(piece)
-                self.open = False
         if ended or not self.open:
             self.open = False
             yield self.layer.feed(END)
