@@ -34,12 +34,13 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 ESCAPE = re.compile(r"%([0-9A-Fa-f]{2})|\\u([0-9A-Fa-f]{4})")
 # base64 may be wrapped, and its lines indented
-WRAPPED = r"(?:\r?\n[ \t]*+[A-Za-z0-9+/_-]++)"
+WRAPPED = r"(?:\r?\n[ \t]*[A-Za-z0-9+/_-]+)"
 BASE64 = re.compile(
     r"[A-Za-z0-9+/_-](?<![A-Za-z0-9+/_-]{2})"
-    rf"(?:[A-Za-z0-9+/_-]{{15,}}+{WRAPPED}*+|[A-Za-z0-9+/_-]*+(?:{WRAPPED}++|\Z))"
+    # the group holds the whole word, so that no shorter part of it is tried
+    rf"(?:[A-Za-z0-9+/_-]{{15,}}{WRAPPED}*|(?=([A-Za-z0-9+/_-]*))\1(?:{WRAPPED}+|\Z))"
 )
-BASE64_GOES_ON = re.compile(rf"[A-Za-z0-9+/_-]*+{WRAPPED}*+")
+BASE64_GOES_ON = re.compile(rf"[A-Za-z0-9+/_-]*{WRAPPED}*")
 LINE_BREAK = re.compile(r"\r?\n[ \t]*")
 LEAST_BASE64 = 16  # holds the shortest secret
 COMPRESSED = re.compile(rb"\x1f\x8b|\x78[\x01\x5e\x9c\xda]")
