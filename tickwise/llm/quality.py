@@ -22,7 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.rows import saved, text_key, with_decisions
@@ -153,5 +153,6 @@ def resample(
 
 def resampled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The drawn rows of ``docs``, whole."""
-    drawn = resample(docs, labels).distinct().withColumn("_repeat", F.lit(1))
+    same = Window.partitionBy("doc_id", "_text_key").orderBy("_text_key")
+    drawn = resample(docs, labels).withColumn("_repeat", F.row_number().over(same))
     return with_decisions(docs, drawn, [])
