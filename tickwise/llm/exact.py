@@ -2,7 +2,8 @@
 
 A first pass over the text digests fills two Bloom filters of possibly repeated
 digests; a second pass tests every digest against them. Only the digests that
-both filters report are shuffled and grouped, all others pass straight through.
+both filters report are grouped, all others pass straight through. Building a
+filter shuffles a small row for nearly every digest, but no digest itself.
 
 A filter divides the digests over 64-bit cells. A cell whose row count exceeds
 the number of bits its rows set must hold a repeat (or a collision of two
