@@ -9,7 +9,8 @@ differ. A host is blocked when even the lower bound of its bad rate is too high.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import pkgutil
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,15 +78,42 @@ def shrunk(members: DataFrame, level: str, parents: DataFrame, parent: str) -> D
     )
 
 
+def public_suffixes() -> list[str]:
+    """Rules of the public suffix list (publicsuffix.org) that comes with the package."""
+    lines = pkgutil.get_data(__package__, "public_suffix_list.dat").decode("utf-8").splitlines()
+    return [line.split()[0] for line in lines if line.strip() and not line.startswith("//")]
+
+
+def suffix_length(rules: Sequence[str]) -> Callable[[str], int]:
+    """Function giving the number of labels in a host's suffix. The longest rule
+    that fits counts, ``*`` fits any label, and a rule with ``!`` is an exception
+    from one with ``*``. Without any, the last label is the suffix."""
+    known = {*rules}
+    for rule in rules:
+        if not rule.isascii():
+            # hosts may have the encoded form of the same name
+            known.add(".".join(p if p.isascii() else "xn--" + p.encode("punycode").decode() for p in rule.split(".")))
+
+    def length(host: str) -> int:
+        labels = host.split(".")
+        for at in range(len(labels)):
+            name, parent = ".".join(labels[at:]), ".".join(["*", *labels[at + 1 :]])
+            if "!" + name in known:
+                return len(labels) - at - 1
+            if name in known or parent in known:
+                return len(labels) - at
+        return 1
+
+    return length
+
+
 def host_reputation(hosts: DataFrame, long_suffixes: Sequence[str]) -> DataFrame:
     """``host, rate, strength`` from ``host, pages, bad`` (labelled pages)."""
     labels = F.split("host", r"\.")
-    tail = F.array_join(F.slice(labels, -2, 2), ".")
-    length = F.when(tail.isin(*long_suffixes), 2).otherwise(1) if long_suffixes else F.lit(1)
+    hosts = hosts.withColumn("length", F.udf(suffix_length(long_suffixes), "int")("host"))
+    length = F.col("length")
     last = lambda n: F.when(F.size(labels) <= n, F.col("host")).otherwise(F.array_join(F.slice(labels, -n, n), "."))
-    named = hosts.withColumn("suffix", F.when(length == 2, last(2)).otherwise(last(1))).withColumn(
-        "domain", F.when(length == 2, last(3)).otherwise(last(2))
-    )
+    named = saved(hosts.withColumn("suffix", last(length)).withColumn("domain", last(length + 1)))
     total = lambda df, *keys: df.groupBy(*keys).agg(F.sum("pages").alias("pages"), F.sum("bad").alias("bad"))
     everything = total(named.withColumn("root", F.lit("")), "root").select(
         "root", ((F.col("bad") + 1) / (F.col("pages") + 2)).alias("rate")
@@ -103,14 +131,15 @@ def judge_urls(
     rules: Sequence[Rule] = DEFAULT_RULES,
     max_bad: float = 0.3,
     deviations: float = 1.64,
-    long_suffixes: Sequence[str] = ("co.uk", "com.au", "co.jp", "com.br"),
+    long_suffixes: Sequence[str] | None = None,
 ) -> DataFrame:
     """A verdict for every page.
 
     ``pages`` has ``page_id, url``; ``outcomes`` has ``page_id, bad`` (boolean)
     for labelled pages, where null counts as unlabelled and repeated labels of a
     page as one, bad if any is. Other columns are ignored. A null URL or one
-    without ``://`` has an empty host, judged like any other. Returns ``page_id,
+    without ``://`` has an empty host, judged like any other. ``long_suffixes`` are
+    rules as in the public suffix list, which is the default. Returns ``page_id,
     host, path, rule`` (null if none fits), ``verdict, bad_rate``. An empty
     table gives an empty one.
     """
@@ -126,7 +155,7 @@ def judge_urls(
         .agg(F.count("bad").alias("pages"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
     )
     spread = F.sqrt(F.col("rate") * (1 - F.col("rate")) / (F.col("strength") + 1))
-    judged = host_reputation(hosts, long_suffixes).select(
+    judged = host_reputation(hosts, public_suffixes() if long_suffixes is None else long_suffixes).select(
         F.col("host").alias("_host"),
         F.col("rate").alias("bad_rate"),
         F.when(F.col("rate") - deviations * spread > max_bad, "block").otherwise("allow").alias("_verdict"),
