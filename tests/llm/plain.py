@@ -98,3 +98,54 @@ def nearest(vectors: dict[int, list | None], queries: list[int], k: int) -> dict
 def chat(turns: list[tuple[str, str]]) -> tuple:
     said = "".join(text or "" for role, text in turns if role == "assistant")
     return len(turns), sha("".join(f"{r}\n{t or ''}\n" for r, t in turns)), len(said), sha(said)
+
+
+def passages(docs: list[tuple], items: list[tuple], window: int) -> dict[int, tuple]:
+    """doc_id to (words, words inside a window of an item, those items)."""
+    split = lambda text: re.findall("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+", lowered(text or ""))
+    owners = defaultdict(set)
+    for item, text in items:
+        found = split(text)
+        for i in range(max(1, len(found) - window + 1) if found else 0):
+            owners[tuple(found[i : i + window])].add(str(item))
+    out = {}
+    for doc, text in docs:
+        found, hit, held = split(text), set(), set()
+        for n in {len(w) for w in owners}:
+            for i in range(len(found) - n + 1):
+                if owners.get(tuple(found[i : i + n])):
+                    hit.update(range(i, i + n))
+                    held |= owners[tuple(found[i : i + n])]
+        out[doc] = len(found), hit, sorted(held)
+    return out
+
+
+def runs(words: list, copies: int, least: int) -> list[tuple[int, int, int]]:
+    """All (start, length, period), trying every period at every place."""
+    found = []
+    for period in range(1, len(words) // copies + 1):
+        same = [a == b for a, b in zip(words, words[period:])]
+        for start in range(len(same)):
+            if same[start] and not (start and same[start - 1]):
+                stop = next((i for i in range(start, len(same)) if not same[i]), len(same))
+                part = words[start : stop + period]
+                smaller = any(part[d:] == part[:-d] for d in range(1, period))
+                if len(part) >= max(least, copies * period) and not smaller:
+                    found.append((start, len(part), period))
+    return sorted(found, key=lambda run: (run[0], run[2]))
+
+
+def hashed_up(digests: list[str]) -> list[list[str]]:
+    levels = [digests]
+    while len(levels[-1]) > 1:
+        levels.append([sha("".join(levels[-1][i : i + 3])) for i in range(0, len(levels[-1]), 3)])
+    return levels
+
+
+def siblings(levels: list[list[str]], place: int) -> list[tuple[str, str]]:
+    out = []
+    for level in levels[:-1]:
+        first = place - place % 3
+        out.append(("".join(level[first:place]), "".join(level[place + 1 : first + 3])))
+        place //= 3
+    return out

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.llm import exact, lines, mixing, near, packing, quality, secret_scan, topk, urls
+from tickwise.llm import exact, lines, mixing, near, packing, passages, quality, secret_scan, topk, urls
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -72,3 +72,9 @@ def quality_sample(spark: SparkSession, root: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Copies among all documents, white space aside."""
     return exact.exact_duplicates(table(spark, root, "documents"))
+
+
+def benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of benchmark items in all documents, by ten words in a row."""
+    found = passages.find_passages(table(spark, root, "documents"), table(spark, root, "benchmark"))
+    return passages.passage_digests(found)

@@ -7,6 +7,11 @@ numbered, so that a decision finds exactly one row.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,3 +60,13 @@ def small(df: DataFrame) -> DataFrame:
     """A saved table, marked for broadcast only if its counted rows (a few
     fixed-width columns each) stay within ``BROADCAST_ROWS``."""
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def text_slices(batch: pa.RecordBatch, column: str, size: int) -> Iterator[pa.RecordBatch]:
+    """Parts of ``batch`` whose texts add up to about ``size`` bytes, or a longer
+    text and those that fit behind it."""
+    total = np.cumsum(pc.binary_length(batch.column(batch.schema.get_field_index(column))).to_numpy(zero_copy_only=False))
+    starts = np.flatnonzero(np.diff((total - 1) // size, prepend=-1)) if len(total) else []
+    edges = sorted({0, *map(int, starts), len(total)})
+    for start, end in zip(edges, edges[1:]):
+        yield batch.slice(start, end - start)
