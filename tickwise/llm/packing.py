@@ -19,16 +19,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.llm.rows import saved
+from tickwise.llm.rows import saved, text_slices
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 CACHED_WORDS = 1_000_000
+PART_BYTES = 8 << 20
 STOPS = (".", ",")
+SAMPLE = ["One, two", "three.", "x-1", "Ünder"]
 
 
 class WordTokens:
-    """Token ids of whole texts, for tokenizers that drop white space and never
-    join words across it: each word is tokenized once and then looked up.
+    """Token ids of whole texts. Where a tokenizer drops white space and never
+    joins words across it, each word is tokenized once and then looked up; others
+    get whole texts.
 
     New words are tokenized together. Where the vocabulary marks the tokens that
     end a word, the marks tell the words' ids apart again. A word with a full
@@ -45,6 +48,8 @@ class WordTokens:
         self.ends[[i for token, i in vocabulary.items() if mark and token.endswith(mark)]] = True
         # whether case makes no difference to the tokenizer
         self.lower = self.tokenized(["ABC"])[0].tolist() == self.tokenized(["abc"])[0].tolist()
+        one, each = self.tokenized([" ".join(SAMPLE) + "\n"])[0], self.tokenized(SAMPLE)[0]
+        self.by_word = one.tolist() == each.tolist()
         self.forget()
 
     def forget(self) -> None:
@@ -102,13 +107,30 @@ class WordTokens:
         self.used += len(ids)
         self.place.update(zip(words, range(known, known + len(words))))
 
-    def encode(self, text: str) -> np.ndarray:
-        words = (text.lower() if self.lower and text.isascii() else text).replace("\n", " ").split(" ")
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of ``texts`` in a row, and how many each has."""
+        if not self.by_word:
+            return self.tokenized(texts)
+        split = [(t.lower() if self.lower and t.isascii() else t).replace("\n", " ").split(" ") for t in texts]
+        words = list(chain.from_iterable(split))
         if len(self.place) > CACHED_WORDS:
             self.forget()
         if new := [word for word in set(words) if word not in self.place]:
             self.learn(new)
-        return self.gathered(np.fromiter(map(self.place.__getitem__, words), np.int64, len(words)))
+        rows = np.fromiter(map(self.place.__getitem__, words), np.int64, len(words))
+        sizes = np.fromiter(map(len, split), np.int64, len(split))
+        return self.gathered(rows), np.add.reduceat(self.n[rows], np.cumsum(sizes) - sizes)
+
+
+_TOKENS: dict[str, WordTokens] = {}
+
+
+def word_tokens(definition: str) -> WordTokens:
+    """The words known so far, which all tasks of a Python worker share."""
+    if definition not in _TOKENS:
+        _TOKENS.clear()
+        _TOKENS[definition] = WordTokens(definition)
+    return _TOKENS[definition]
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, size: int, end_id: int) -> DataFrame:
@@ -117,17 +139,18 @@ def cut_documents(docs: DataFrame, tokenizer: str, size: int, end_id: int) -> Da
     definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(definition.value)
-        for batch in batches:
+        tokens = word_tokens(definition.value)
+        for part in (part for batch in batches for part in text_slices(batch, "text", PART_BYTES)):
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(tokens.encode(text.as_py()), np.uint32(end_id)).astype("<u4")
+            found, counts = tokens.encode(part.column(1).to_pylist())
+            ends = np.cumsum(counts)
+            for doc_id, first, last in zip(part.column(0).to_pylist(), (ends - counts).tolist(), ends.tolist()):
+                ids = np.append(found[first:last], np.uint32(end_id)).astype("<u4")
                 for start in range(0, len(ids), size):
                     piece = ids[start : start + size]
                     rows.append((doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids)))
-            columns = list(zip(*rows)) or [()] * 5
             names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=names)
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names=names)
 
     return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(cut, PIECES)
 
