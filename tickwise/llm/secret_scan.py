@@ -32,7 +32,10 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-ESCAPE = re.compile(r"%([0-9A-Fa-f]{2})|\\u([0-9A-Fa-f]{4})")
+ESCAPE = re.compile(r"%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}")
+# whatever may become an escape is made of these characters
+ESCAPES = re.compile(r"[%\\][%\\u0-9A-Fa-f]+")
+DIGITS = frozenset("0123456789ABCDEFabcdef")
 # base64 may be wrapped, and its lines indented
 WRAPPED = r"(?:\r?\n[ \t]*[A-Za-z0-9+/_-]+)"
 BASE64 = re.compile(
@@ -63,15 +66,43 @@ def plain_secrets(text: str) -> list[Span]:
     return spans + [("hex", *m.span()) for m in HEX.finditer(text)]
 
 
+def resolved(escapes: str) -> Iterator[tuple[str, int, int]]:
+    """Characters that ``escapes`` stands for, with where each came from.
+
+    An escaped character may complete another escape, as in %2541 or %4%31. That
+    one is resolved at once, so that even a long chain takes a single pass.
+    """
+    chars, starts = [], []
+    for i, char in enumerate(escapes):
+        chars.append(char)
+        starts.append(i)
+        while char in DIGITS:
+            if chars[-3:-2] == ["%"] and chars[-2] in DIGITS:
+                size, digits = 3, chars[-2:]
+            elif chars[-6:-4] == ["\\", "u"] and DIGITS.issuperset(chars[-4:]):
+                size, digits = 6, chars[-4:]
+            else:
+                break
+            char = chr(int("".join(digits), 16))
+            chars[-size:] = [char]
+            del starts[len(starts) - size + 1 :]
+    yield from zip(chars, starts, [*starts[1:], len(escapes)])
+
+
 def unescaped(text: str) -> tuple[str, Places]:
     """``text`` with each escape (%41 or \\u0041) as one character, and where a
     span of the result came from."""
     out, at, escapes, longer = [], 0, [], [0]
-    for m in ESCAPE.finditer(text):
-        out += text[at : m.start()], chr(int(m[1] or m[2], 16))
-        escapes.append(m.start() - longer[-1])
-        longer.append(longer[-1] + len(m[0]) - 1)
-        at = m.end()
+    for m in ESCAPES.finditer(text):
+        if not ESCAPE.search(m[0]):
+            continue
+        for char, start, end in resolved(m[0]):
+            if end - start > 1:
+                start, end = start + m.start(), end + m.start()
+                out += text[at:start], char
+                escapes.append(start - longer[-1])
+                longer.append(longer[-1] + end - start - 1)
+                at = end
     outer = lambda i: i + longer[bisect_left(escapes, i)]
     return "".join(out) + text[at:], lambda start, end: (outer(start), outer(end))
 
