@@ -8,9 +8,10 @@ filter shuffles a small row for nearly every digest, but no digest itself.
 A filter divides the digests over 64-bit cells. A cell whose row count exceeds
 the number of bits its rows set must hold a repeat (or a collision of two
 digests), so one count and one ``bit_or`` per cell tell which cells to report.
-The reported cells are packed into bitmaps whose total size is fixed by
-``cell_bits``: beyond it more unrepeated digests are reported and grouped, and
-the result stays the same.
+The number of cells follows the number of rows, so that few unrepeated digests
+are reported however large the table is. The reported cells are packed into bitmaps
+that every executor holds, 256 MB at most: beyond ten billion rows or so more
+unrepeated digests are grouped, and the result stays the same.
 """
 
 from __future__ import annotations
@@ -22,6 +23,13 @@ from tickwise.llm.rows import saved
 
 SPACE = " \t\n\x0b\x0c\r"
 BITMAP_BITS = 15
+ROWS_PER_CELL = 4
+MOST_CELL_BITS = 31
+
+
+def filter_bits(rows: int) -> int:
+    """Binary logarithm of the number of cells for a table of ``rows`` rows."""
+    return min(MOST_CELL_BITS, max(BITMAP_BITS, (rows // ROWS_PER_CELL).bit_length()))
 
 
 def without_space(text: Column) -> Column:
@@ -66,14 +74,24 @@ def _reported(digests: DataFrame, bitmaps: DataFrame, seed: int, cell_bits: int)
     return joined.withColumn(f"reported_{seed}", held).drop("bitmap", "bits")
 
 
-def exact_duplicates(docs: DataFrame, cell_bits: int = 24) -> DataFrame:
+def with_reports(digests: DataFrame, cell_bits: int) -> DataFrame:
+    """``digests`` with ``reported``: whether both filters hold their cells."""
+    tested = digests
+    for seed in (1, 2):
+        tested = _reported(tested, repeat_filter(digests, seed, cell_bits), seed, cell_bits)
+    both = F.col("reported_1") & F.col("reported_2")
+    return tested.withColumn("reported", both).drop("reported_1", "reported_2")
+
+
+def exact_duplicates(docs: DataFrame, cell_bits: int | None = None) -> DataFrame:
     """Groups of documents whose texts are equal once all ASCII white space is
     deleted. Of a group the row with the most characters stays, then the one
     with the smallest ``doc_id``.
 
     Needs ``doc_id`` and ``text``; other columns are ignored. A null text
     counts as empty, and all empty texts form one group. Rows that repeat both
-    id and text get equal answers. Returns ``doc_id, keep_id, group_size, kept,
+    id and text get equal answers. The filters have ``2 ** cell_bits`` cells, by
+    default as many as the table needs. Returns ``doc_id, keep_id, group_size, kept,
     text_sha256`` for every row; an empty table gives an empty one.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -84,19 +102,15 @@ def exact_duplicates(docs: DataFrame, cell_bits: int = 24) -> DataFrame:
             F.sha2(without_space(text), 256).alias("text_sha256"),
         )
     )
-    tested = digests
-    for seed in (1, 2):
-        tested = _reported(tested, repeat_filter(digests, seed, cell_bits), seed, cell_bits)
-    tested = saved(tested)
-    reported = F.col("reported_1") & F.col("reported_2")
-    single = tested.where(~reported).select(
+    tested = saved(with_reports(digests, cell_bits or filter_bits(digests.count())))
+    single = tested.where("not reported").select(
         "doc_id",
         F.col("doc_id").alias("keep_id"),
         F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"),
         "text_sha256",
     )
-    rows = tested.where(reported).select("doc_id", "n_chars", "text_sha256")
+    rows = tested.where("reported").select("doc_id", "n_chars", "text_sha256")
     # saved, so that the join below can split the rows of a large group
     groups = saved(
         rows.groupBy("text_sha256").agg(
