@@ -66,14 +66,6 @@ def test_incremental_load_keeps_only_new_bars(spark, scratch, t):
         price_plans.load_prices(t.vendor_drop, t.fetch_requests, t.price_pulls, scratch, "v", "x", "2026-09-21T00:00:00Z", mode="weekly")
 
 
-def test_load_all_limits_requests_to_the_universe(spark, scratch, t):
-    bars = price_plans.load_all(
-        t.universe_pages, t.vendor_drop, t.fetch_requests, t.price_pulls, scratch, "v",
-        "2026-09-22T00:00:00Z", mode="full", start="2004-01-01",
-    )
-    assert bars.count() > 0
-
-
 def test_gold_from_compacted_equals_gold_from_landing(spark, scratch, t):
     compacted = tables.compact_pulls(t.price_pulls, f"{scratch}/c")
     a = tables.build_gold_features(t.price_pulls, t.sessions, f"{scratch}/a")

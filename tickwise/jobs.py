@@ -458,6 +458,20 @@ def load_prices_incremental(
     )
 
 
+def load_all(
+    spark: SparkSession, root: str, provider: str = "vendor", pulled_at: str = "2026-09-21T06:15:34Z", mode: str = "full",
+    start: str = HISTORY_START, today: str = TODAY, end: str | None = None, tickers: DataFrame | None = None,
+    lake: str | None = None,
+) -> DataFrame:
+    """Land the index universe and the prices of all its tickers as one pull; returns the run's log."""
+    t = _t(spark, root)
+    when = datetime.strptime(pulled_at, "%Y-%m-%dT%H:%M:%SZ").replace(tzinfo=timezone.utc)
+    return price_plans.load_all(
+        t.universe_pages, t.vendor_drop, t.price_pulls, run_dir(spark, "load_all", lake),
+        provider, pull_id_for(when), pulled_at, mode, start, today, end, tickers,
+    )
+
+
 def sync_landing_zone(
     spark: SparkSession, root: str, volume_root: str = "/volumes/research/landing", lake: str | None = None
 ) -> DataFrame:

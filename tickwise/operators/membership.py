@@ -235,35 +235,27 @@ def universe_daily_counts(
 
 def universe_summary(changes: DataFrame, constituents: DataFrame) -> DataFrame:
     """Three rows describing the latest universe pull."""
-    snap = latest_pull(constituents).agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit("index_constituents").alias("dataset"),
-        "rows",
-        F.lit(None).cast("date").alias("first_date"),
-        F.lit(None).cast("date").alias("last_date"),
-        F.lit(None).cast("string").alias("message"),
+    return snapshot_summary(latest_pull(constituents), latest_pull(changes), build_membership(changes, constituents))
+
+
+def snapshot_summary(constituents: DataFrame, changes: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Row counts of one snapshot's three tables, with the dates of the change
+    log and the number of tickers and uncertain intervals."""
+    no_date, no_text = F.lit(None).cast("date"), F.lit(None).cast("string")
+    count = F.count(F.lit(1)).alias("rows")
+    message = F.format_string("%d tickers, %d uncertain intervals", F.count_distinct("ticker"), F.count("note"))
+    parts = (
+        ("index_constituents", constituents, no_date, no_date, no_text),
+        ("index_changes", changes, F.min("date"), F.max("date"), no_text),
+        ("index_membership", intervals, no_date, no_date, message),
     )
-    log = latest_pull(changes).agg(
-        F.count(F.lit(1)).alias("rows"), F.min("date").alias("first_date"), F.max("date").alias("last_date")
-    ).select(
-        F.lit("index_changes").alias("dataset"),
-        "rows",
-        "first_date",
-        "last_date",
-        F.lit(None).cast("string").alias("message"),
-    )
-    iv = build_membership(changes, constituents).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("ticker").alias("_d"),
-        F.count("note").alias("_u"),
-    )
-    members = iv.select(
-        F.lit("index_membership").alias("dataset"),
-        "rows",
-        F.lit(None).cast("date").alias("first_date"),
-        F.lit(None).cast("date").alias("last_date"),
-        F.format_string("%d tickers, %d uncertain intervals", "_d", "_u").alias("message"),
-    )
-    return snap.unionByName(log).unionByName(members)
+    rows = [
+        table.agg(count, first.alias("first_date"), last.alias("last_date"), text.alias("message")).select(
+            F.lit(name).alias("dataset"), "rows", "first_date", "last_date", "message"
+        )
+        for name, table, first, last, text in parts
+    ]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])
 
 
 def membership_changes_by_year(changes: DataFrame, constituents: DataFrame) -> DataFrame:

@@ -1,14 +1,18 @@
-"""Land a vendor download as a new pull of bars and actions, with its log."""
+"""Land a vendor download as a new pull of bars and actions, with its log, alone
+or together with the index universe that says which tickers to load."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickwise.operators.loads import plan_incremental
-from tickwise.operators.vendor import actions_of, bars_of, mapped_rows, outcomes
-from tickwise.schemas import INGEST_LOG
-from tickwise.sources.landing import land_pull, path_exists, pull_dir, scan_dataset
+from tickwise.functions.symbols import vendor_symbol
+from tickwise.operators.loads import MODES, plan_incremental
+from tickwise.operators.membership import active_since
+from tickwise.operators.vendor import actions_of, bars_of, mapped_rows, outcomes, priced_rows
+from tickwise.plans.universe import land_newest_universe
+from tickwise.schemas import ACTION_PULLS, INGEST_LOG, INGEST_LOG_VALUES, PRICE_PULLS, VENDOR_DROP
+from tickwise.sources.landing import Landing, scan_dataset
 
 BAR_COLUMNS = (
     "provider", "pull_id", "pulled_at", "ticker", "source_symbol", "date",
@@ -16,33 +20,38 @@ BAR_COLUMNS = (
 )
 
 
-def _land(
-    rows: DataFrame, tickers: DataFrame, lake_root: str, provider: str, pull_id: str, pulled_at: str
-) -> DataFrame:
-    """Land the bars and actions of mapped download ``rows``, then the log of
-    ``tickers``, which is counted from the landed files.
+def _stamp(provider: str, pull_id: str, pulled_at: str) -> dict[str, F.Column]:
+    return {
+        "provider": F.lit(provider),
+        "pull_id": F.lit(pull_id),
+        "pulled_at": F.lit(pulled_at).cast("timestamp"),
+    }
+
+
+def _write(rows: DataFrame, tickers: DataFrame, landing: Landing, stamp: dict[str, F.Column]) -> DataFrame:
+    """Write the bars and actions of mapped download ``rows`` and return the log
+    of ``tickers``, which is counted from the written files.
 
     Landed rows name the part of the download they came from as their
     ``source_file``, so that overlapping parts have an order of precedence.
     """
-    spark = rows.sparkSession
-    datasets = ("prices", "corporate_actions", "_ingest_log")
-    folders = [pull_dir(lake_root, dataset, provider, pull_id) for dataset in datasets]
-    if any(path_exists(spark, folder) for folder in folders):
-        raise FileExistsError(f"pull {pull_id} of provider {provider} already landed")
-    stamp = (
-        F.lit(provider).alias("provider"),
-        F.lit(pull_id).alias("pull_id"),
-        F.lit(pulled_at).cast("timestamp").alias("pulled_at"),
-    )
     rows = rows.withColumn("source_file", F.concat_ws("/", "drop_id", F.lpad(F.col("batch_no").cast("string"), 6, "0")))
-    bars = bars_of(rows, "source_file").select(*stamp, "*").select(*BAR_COLUMNS, "source_file")
-    land_pull(bars.sortWithinPartitions("ticker", "date"), lake_root, "prices", provider, pull_id)
-    land_pull(actions_of(rows).drop("drop_id").select(*stamp, "*"), lake_root, "corporate_actions", provider, pull_id)
-    landed, actions = (spark.read.parquet(folder) for folder in folders[:2])
-    log = outcomes(landed, actions, tickers, keys=("ticker",)).select(*stamp, "*")
-    land_pull(log, lake_root, "_ingest_log", provider, pull_id)
-    return landed.select(*stamp[:2], *BAR_COLUMNS[2:])
+    bars = bars_of(rows, "source_file").withColumns(stamp).select(*BAR_COLUMNS, "source_file")
+    landing.write(bars.sortWithinPartitions("ticker", "date"), "prices")
+    landing.write(actions_of(rows).drop("drop_id").withColumns(stamp), "corporate_actions")
+    landed, actions = landing.written("prices", PRICE_PULLS), landing.written("corporate_actions", ACTION_PULLS)
+    return outcomes(landed, actions, tickers, keys=("ticker",))
+
+
+def _land(
+    rows: DataFrame, tickers: DataFrame, lake_root: str, provider: str, pull_id: str, pulled_at: str
+) -> DataFrame:
+    """Land the bars, actions and log of ``rows`` as one pull; returns the bars."""
+    landing, stamp = Landing(rows.sparkSession, lake_root), _stamp(provider, pull_id, pulled_at)
+    landing.refuse_landed(provider, pull_id)
+    landing.write(_write(rows, tickers, landing, stamp).withColumns(stamp), "_ingest_log")
+    landing.commit([(provider, pull_id)])
+    return landing.written("prices", PRICE_PULLS).select(*BAR_COLUMNS)
 
 
 def load_prices_full(
@@ -63,17 +72,15 @@ def load_prices_full(
     return _land(mapped_rows(drop, requests), requests, lake_root, provider, pull_id, pulled_at)
 
 
-def due_rows(
-    drop: DataFrame, requests: DataFrame, plan: DataFrame, start: str, end: str
-) -> DataFrame:
-    """The download rows that an increment lands: one per ticker and date.
+def due_rows(rows: DataFrame, plan: DataFrame, start: str, end: str) -> DataFrame:
+    """The mapped download rows that a load lands: one per ticker and date.
 
     A ticker in ``plan`` gets its bars from its fetch start up to, but not
     including, ``end``. With a split among them its older prices are out of date,
     so it gets them from ``start`` if that is earlier. Where several rows give a
     day, the latest drop wins, then the latest time, then the greatest values.
     """
-    rows = mapped_rows(drop, requests).withColumn("_date", F.to_date("ts")).filter(F.col("_date") < F.lit(end).cast("date"))
+    rows = rows.withColumn("_date", F.to_date("ts")).filter(F.col("_date") < F.lit(end).cast("date"))
     splits = (
         actions_of(rows)
         .filter(F.col("action_type") == "split")
@@ -83,7 +90,7 @@ def due_rows(
         .distinct()
     )
     window = plan.join(splits, "ticker", "left").select("ticker", F.least("fetch_start", "_reload").alias("_from"))
-    values = [c for c in drop.columns if c not in ("drop_id", "ts")]
+    values = [c for c in VENDOR_DROP.fieldNames() if c not in ("drop_id", "ts")]
     latest = Window.partitionBy("ticker", "_date").orderBy(*(F.col(c).desc() for c in ("drop_id", "ts", *values)))
     due = rows.join(window, "ticker").filter(F.col("_date") >= F.col("_from"))
     return due.withColumn("_rank", F.row_number().over(latest)).filter("_rank = 1").drop("_rank", "_date", "_from")
@@ -117,39 +124,51 @@ def load_prices(
     if today is None:
         raise ValueError("an incremental load needs today's date")
     plan = plan_incremental(prices, requests, start, today, "incremental")
-    return _land(due_rows(drop, requests, plan, start, end or today), plan, lake_root, provider, pull_id, pulled_at)
+    return _land(due_rows(mapped_rows(drop, requests), plan, start, end or today), plan, lake_root, provider, pull_id, pulled_at)
 
 
-def read_ingest_log(spark, lake_root: str) -> DataFrame:
+def read_ingest_log(spark: SparkSession, lake_root: str) -> DataFrame:
     return scan_dataset(spark, lake_root, "_ingest_log", INGEST_LOG)
 
 
 def load_all(
     pages: DataFrame,
     drop: DataFrame,
-    requests: DataFrame,
     prices: DataFrame,
     lake_root: str,
     provider: str,
+    pull_id: str,
     pulled_at: str,
-    mode: str = "incremental",
+    mode: str = "full",
     start: str = "2004-01-01",
-    today: str | None = None,
+    today: str = "2026-09-21",
+    end: str | None = None,
     tickers: DataFrame | None = None,
 ) -> DataFrame:
-    """Universe, then prices. Without an explicit ``tickers`` frame the
-    universe pages are landed first and the requests are limited to tickers
-    that were index members on or after ``start`` in the newest universe
-    pull; the prices land under the pull id of ``pulled_at``."""
-    from datetime import datetime, timezone
-
-    from tickwise.functions.dates import pull_id_for
-    from tickwise.operators.membership import active_since, latest_pull
-    from tickwise.plans.universe import load_universe
-
+    """Load the index universe and then the prices of its tickers as one pull.
+
+    The universe comes from the newest pages with a constituent list and a change
+    log; without any the load fails. Prices are loaded for every ticker that was a
+    member after ``start``, from all parts of the download that hold its vendor
+    symbol: all dates in full mode, and what is new since its last bar in
+    ``prices`` in incremental mode (see :func:`due_rows`). An explicit ``tickers``
+    table skips the universe. Nothing of the pull can be read before all of it is
+    written, so a load that broke off can be repeated with the same ``pull_id``.
+    Returns the ingest log of the run.
+    """
+    if mode not in MODES:
+        raise ValueError(f"unknown load mode {mode!r}; expected one of {MODES}")
+    spark = drop.sparkSession
+    landing, stamp = Landing(spark, lake_root), _stamp(provider, pull_id, pulled_at)
+    landing.refuse_landed(provider, pull_id)
+    log = spark.createDataFrame([], ", ".join(f"{name} {kind.simpleString()}" for name, kind in INGEST_LOG_VALUES))
     if tickers is None:
-        intervals = latest_pull(load_universe(pages, lake_root, pulled_at)).drop("pull_id")
-        tickers = active_since(intervals, start)
-    when = datetime.fromisoformat(pulled_at.replace("Z", "+00:00")).astimezone(timezone.utc)
-    wanted = requests.join(tickers.select("ticker"), "ticker", "left_semi")
-    return load_prices(drop, wanted, prices, lake_root, provider, pull_id_for(when), pulled_at, mode, start, today)
+        membership, log = land_newest_universe(pages, landing, provider, pull_id, pulled_at)
+        tickers = active_since(membership, start)
+    wanted = tickers.select("ticker", vendor_symbol("ticker").alias("symbol")).distinct()
+    plan = plan_incremental(prices, wanted, start, today, mode)
+    due = due_rows(priced_rows(drop).join(wanted, "symbol"), plan, start, end or today)
+    log = log.unionByName(_write(due, plan, landing, stamp))
+    landing.write(log.withColumns(stamp), "_ingest_log")
+    landing.commit([(provider, pull_id)])
+    return landing.written("_ingest_log", INGEST_LOG).select(*(name for name, _ in INGEST_LOG_VALUES))

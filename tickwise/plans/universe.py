@@ -10,11 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tickwise.operators.membership import replay_membership
+from tickwise.operators.membership import replay_membership, snapshot_summary
+from tickwise.schemas import INDEX_CHANGES, INDEX_CONSTITUENTS, MEMBERSHIP, UNIVERSE_PAGES
 from tickwise.session import checkpoint_dir
 from tickwise.sources import pages as P
-from tickwise.sources.landing import archive_documents, path_exists, pull_dir, stamp_lineage
+from tickwise.sources.landing import Landing, scan_dataset, stamp_lineage
+
+PAGES = "documents/index_pages"
+CONSTITUENTS, CHANGES, INTERVALS = (f"universe/index_{name}" for name in ("constituents", "changes", "membership"))
+PULL_MEMBERSHIP = T.StructType([*INDEX_CHANGES.fields[:4], *MEMBERSHIP.fields])
 
 
 def _latest_valid(meta: DataFrame, valid: DataFrame) -> DataFrame:
@@ -78,40 +84,71 @@ def load_universe(pages: DataFrame, lake_root: str, pulled_at: str) -> DataFrame
     """Archive the pages, land the three universe tables and the ingest log
     under each pull, and return the membership intervals (pull_id first).
 
-    ``pulled_at`` stamps the landed rows; ``snapshot_date`` is its UTC day.
-    A pull already landed in ``lake_root`` is refused before anything is written.
+    ``pulled_at`` stamps the landed rows; ``snapshot_date`` is its UTC day. Pulls
+    that ``lake_root`` holds already are left as they are, and so are those that
+    failed and have no new page since. All tables of a pull appear at once, so that
+    a pull whose load broke off is simply loaded again.
     """
     spark = pages.sparkSession
-    t = universe_tables(pages)
+    pull = ["provider", "pull_id"]
+    archived = scan_dataset(spark, lake_root, PAGES, UNIVERSE_PAGES).select("page_id")
+    landed = scan_dataset(spark, lake_root, CONSTITUENTS, INDEX_CONSTITUENTS).select(*pull).distinct()
+    unread = pages.join(archived, "page_id", "left_anti")
+    due = unread.select(*pull).distinct().join(landed, pull, "left_anti")
     # one row per universe pull: a handful, never data-sized
-    pulls = t["pulls"].collect()
-    for row in pulls:
-        for dataset in ("universe/index_constituents", "universe/index_changes", "universe/index_membership"):
-            if path_exists(spark, pull_dir(lake_root, dataset, row.provider, row.pull_id)):
-                raise FileExistsError(f"universe pull {row.pull_id} already landed")
+    pulls = [tuple(row) for row in due.collect()]
+    if pulls:
+        _land_universes(pages.join(F.broadcast(due), pull, "left_semi"), unread, pulls, Landing(spark, lake_root), pulled_at)
+    intervals = scan_dataset(spark, lake_root, INTERVALS, PULL_MEMBERSHIP)
+    asked = intervals.join(pages.select(*pull).distinct(), pull, "left_semi")
+    return asked.select("pull_id", "ticker", "start_date", "end_date", "note")
+
+
+def _land_universes(
+    pages: DataFrame, unread: DataFrame, pulls: list[tuple[str, str]], landing: Landing, pulled_at: str
+) -> None:
+    t = universe_tables(pages)
     page_meta = pages.select("page_id", "provider")
 
     def stamp(df: DataFrame) -> DataFrame:
         return stamp_lineage(df, pulled_at, snapshot=True)
 
-    archive_documents(pages, lake_root, "documents/index_pages")
+    landing.write(unread.join(pages.select("page_id"), "page_id", "left_semi"), PAGES)
     # the three tables are small and each is read twice (landing and log):
     # materialise them once in the shared checkpoint folder
     cons = stamp(t["constituents"].join(page_meta, "page_id")).checkpoint(eager=True)
     chg = stamp(t["changes"].join(page_meta, "page_id")).checkpoint(eager=True)
     provider_of = pages.select("pull_id", "provider").distinct()
     mem = stamp(t["membership"].join(provider_of, "pull_id")).checkpoint(eager=True)
-    for name, df in (
-        ("universe/index_constituents", cons.drop("page_id")),
-        ("universe/index_changes", chg.drop("page_id")),
-        ("universe/index_membership", mem),
+    landing.write(cons.drop("page_id"), CONSTITUENTS)
+    landing.write(chg.drop("page_id"), CHANGES)
+    landing.write(mem, INTERVALS)
+    landing.write(stamp_lineage(universe_log(t, cons, chg, mem, pages), pulled_at), "_ingest_log")
+    landing.commit(pulls)
+
+
+def land_newest_universe(
+    pages: DataFrame, landing: Landing, provider: str, pull_id: str, pulled_at: str
+) -> tuple[DataFrame, DataFrame]:
+    """Write the newest universe that has valid pages of both kinds as part of the
+    pull ``pull_id``, with those pages. Returns its intervals and its log rows."""
+    t = universe_tables(pages)
+    newest = t["valid_pages"].where("_cons and _chg").agg(F.max("pull_id")).first()[0]
+    if newest is None:
+        raise ValueError("no universe pull has both a valid constituents page and a valid change-log page")
+    parts = {}
+    own = {"provider": F.lit(provider), "pull_id": F.lit(pull_id)}
+    landing.write(pages.where(F.col("pull_id") == newest).withColumns(own), PAGES)
+    for name, dataset, schema in (
+        ("constituents", CONSTITUENTS, INDEX_CONSTITUENTS),
+        ("changes", CHANGES, INDEX_CHANGES),
+        ("membership", INTERVALS, PULL_MEMBERSHIP),
     ):
-        df.write.mode("append").partitionBy("provider", "pull_id").option("compression", "zstd").parquet(
-            f"{lake_root}/{name}"
-        )
-    log = stamp_lineage(universe_log(t, cons, chg, mem, pages), pulled_at)
-    log.write.mode("append").partitionBy("provider", "pull_id").parquet(f"{lake_root}/_ingest_log")
-    return mem.select("pull_id", "ticker", "start_date", "end_date", "note")
+        rows = t[name].where(F.col("pull_id") == newest).withColumns(own)
+        landing.write(stamp_lineage(rows, pulled_at, snapshot=True).select(*schema.fieldNames()), dataset)
+        parts[name] = landing.written(dataset, schema)
+    log = snapshot_summary(parts["constituents"], parts["changes"], parts["membership"])
+    return parts["membership"], log.withColumns({"ticker": F.lit(None).cast("string"), "status": F.lit("ok")})
 
 
 def universe_log(t: dict[str, DataFrame], cons: DataFrame, chg: DataFrame, mem: DataFrame, pages: DataFrame) -> DataFrame:
