@@ -84,6 +84,9 @@ SQL_OF_JOB = {
     "turnover_by_decile": jobs_sql.TURNOVER_BY_DECILE,
     "sector_neutral_spread": jobs_sql.SECTOR_NEUTRAL_SPREAD,
     "restatement_impact": jobs_sql.RESTATEMENT_IMPACT,
+    "refresh_lakehouse": jobs_sql.LAKEHOUSE_REPORT,
+    "update_gold_features": jobs_sql.GOLD_CHANGES,
+    "sector_history": jobs_sql.SECTOR_HISTORY,
 }
 
 @pytest.fixture(scope="module")
@@ -118,6 +121,9 @@ ODD_ROW_JOBS = [
     "load_prices_incremental",
     "sync_landing_zone",
     "dq_results",
+    "refresh_lakehouse",
+    "update_gold_features",
+    "sector_history",
     "adjustment_factors",
     "stream_dq_alerts",
     "trailing_returns",

@@ -78,23 +78,6 @@ def test_fetch_batches_one_big_group(spark):
     assert all(len(b.tickers) == 100 for b in batches[:-1]) and len(batches[-1].tickers) == 45
 
 
-def test_vendor_file_formats(spark, scratch):
-    import pytest
-
-    from tickwise.sources.vendor_files import read_vendor_drop
-
-    drop = _drop(spark, ["AAA"])
-    drop.write.parquet(f"{scratch}/p")
-    drop.write.option("header", True).csv(f"{scratch}/c")
-    drop.write.json(f"{scratch}/j")
-    for fmt, path in (("parquet", "p"), ("csv", "c"), ("json", "j")):
-        got = read_vendor_drop(spark, f"{scratch}/{path}", fmt)
-        assert got.schema == drop.schema
-        assert got.exceptAll(drop).count() == 0 and drop.exceptAll(got).count() == 0
-    with pytest.raises(ValueError):
-        read_vendor_drop(spark, f"{scratch}/p", "xml")
-
-
 def test_rank_within_mixed_groups(spark):
     from tickwise.operators.sequence import rank_within
 

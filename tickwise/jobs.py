@@ -25,6 +25,7 @@ from tickwise.operators import audits, calendar, coverage, features, loads, memb
 from tickwise.operators import research, symbols, sync, vendor
 from tickwise.operators.dedup import dedup_latest_actions as _dedup_actions
 from tickwise.operators.dedup import dedup_latest_bars as _dedup_bars
+from tickwise.plans import gold as gold_plans
 from tickwise.plans import prices as price_plans
 from tickwise.plans import studies, tables as table_plans, universe as universe_plans
 from tickwise.session import checkpoint_dir, run_dir
@@ -83,8 +84,7 @@ def build_bronze(spark: SparkSession, root: str, loaded_at: str = "2026-09-21T00
 def build_silver(spark: SparkSession, root: str, run_pull_id: str | None = None, lake: str | None = None) -> DataFrame:
     """Publish silver bars, silver actions and the quality table."""
     t = _t(spark, root)
-    pid = run_pull_id or pull_id_for(datetime.now(timezone.utc))
-    return table_plans.build_silver(t.price_pulls, t.action_pulls, t.sessions, run_dir(spark, "build_silver", lake), pid)
+    return table_plans.build_silver(t.price_pulls, t.action_pulls, t.sessions, run_dir(spark, "build_silver", lake), run_pull_id)
 
 
 def build_gold_features(spark: SparkSession, root: str, holdout: str = HOLDOUT, lake: str | None = None) -> DataFrame:
@@ -93,6 +93,21 @@ def build_gold_features(spark: SparkSession, root: str, holdout: str = HOLDOUT,
     return table_plans.build_gold_features(t.price_pulls, t.sessions, run_dir(spark, "build_gold_features", lake), holdout)
 
 
+def update_gold_features(
+    spark: SparkSession, root: str, since: str | None = None, holdout: str = HOLDOUT, lake: str | None = None
+) -> DataFrame:
+    """Take new pulls into the gold feature table, computing only tickers whose bars changed; returns the changes."""
+    t = _t(spark, root)
+    return gold_plans.update_gold_features(t.price_pulls, t.sessions, run_dir(spark, "gold", lake), since, holdout)
+
+
+def refresh_lakehouse(spark: SparkSession, root: str, holdout: str = HOLDOUT, lake: str | None = None) -> DataFrame:
+    """Bring bronze, silver and gold tables up to date with the landing zone in one commit; returns what each holds."""
+    t = _t(spark, root)
+    out = run_dir(spark, "lakehouse", lake)
+    return table_plans.refresh_lakehouse(t.price_pulls, t.action_pulls, t.sessions, out, _now(), holdout)
+
+
 # --- audits and coverage -------------------------------------------------
 
 
@@ -200,8 +215,7 @@ def align_calendar(spark: SparkSession, root: str) -> DataFrame:
 def dq_results(spark: SparkSession, root: str, run_pull_id: str | None = None, lake: str | None = None) -> DataFrame:
     """Quality table, published under the run's pull id."""
     t = _t(spark, root)
-    pid = run_pull_id or pull_id_for(datetime.now(timezone.utc))
-    return table_plans.write_dq_results(t.price_pulls, t.sessions, run_dir(spark, "dq_results", lake), pid)
+    return table_plans.write_dq_results(t.price_pulls, t.sessions, run_dir(spark, "dq_results", lake), run_pull_id)
 
 
 def adjustment_factors(spark: SparkSession, root: str) -> DataFrame:
@@ -346,6 +360,11 @@ def universe_daily_counts(
     return membership.universe_daily_counts(iv, t.sessions, date_from, date_to)
 
 
+def sector_history(spark: SparkSession, root: str) -> DataFrame:
+    """Dated sector and sub-industry of every constituent, from the successive snapshots of the list."""
+    return membership.sector_history(_t(spark, root).index_constituents)
+
+
 def compare_providers(spark: SparkSession, root: str, tol: float = 0.001) -> DataFrame:
     """Missing days and differing prices between any two providers of a ticker."""
     return coverage.compare_providers(_t(spark, root).price_pulls, tol)

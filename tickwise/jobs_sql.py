@@ -27,20 +27,25 @@ def _clean(col: str) -> str:
 # pushdown loses NaN rows under isnan() filters.
 _LATEST = "pull_id DESC, pulled_at DESC, provider DESC, source_file DESC"
 
-_CUR = f"""cur AS (
-  SELECT * FROM price_pulls
+
+def _current(source: str) -> str:
+    return f"""cur AS (
+  SELECT * FROM {source}
   QUALIFY row_number() OVER (PARTITION BY ticker, date ORDER BY {_LATEST}) = 1
 )"""
 
+
+_CUR = _current("price_pulls")
+
 _CAL = """cal AS (
   SELECT session_date, row_number() OVER (ORDER BY session_date) AS sid
   FROM (SELECT DISTINCT session_date FROM sessions)
 )"""
 
 
-def _panel(holdout: str | None) -> str:
+def _panel(holdout: str | None, source: str = "price_pulls") -> str:
     cut = f"WHERE c.date < DATE '{holdout}'" if holdout else ""
-    return f"""{_CUR},
+    return f"""{_current(source)},
 {_CAL},
 bars AS (
   SELECT c.ticker, cal.sid, cal.session_date AS date,
@@ -446,8 +451,52 @@ GOLD_FEATURES = f"""WITH {_features('2023-01-01')}
 SELECT ticker, date, ret_1, ret_5, ret_20, ret_60, ret_252, mom_12_1, rev_5, vol_20, avg_volume_20,
   abnormal_volume, dist_high_252, drawdown, fwd_1, fwd_5, fwd_21 FROM feat"""
 
+_TABLES = {
+    "bronze_prices": BRONZE_PRICES,
+    "silver_bars": SILVER_BARS,
+    "silver_actions": DEDUP_LATEST_ACTIONS,
+    "gold_features": GOLD_FEATURES,
+}
+LAKEHOUSE_REPORT = "\nUNION ALL\n".join(
+    [
+        f"SELECT '{name}' AS table_name, count(*) AS rows, count(DISTINCT ticker) AS tickers, "
+        f"min(date) AS first_date, max(date) AS last_date FROM ({table})"
+        for name, table in _TABLES.items()
+    ]
+    + [f"SELECT 'dq_results', count(*), NULL, NULL, NULL FROM ({DQ_RESULTS})"]
+)
+
+GOLD_CHANGES = f"""WITH later AS (WITH {_panel('2023-01-01')} SELECT ticker, date, p, volume FROM panel),
+earlier AS (
+  WITH {_panel('2023-01-01', "(SELECT * FROM price_pulls WHERE pull_id < (SELECT max(pull_id) FROM price_pulls))")}
+  SELECT ticker, date, p, volume FROM panel
+)
+SELECT a.ticker, min(a.date) AS first_changed, max(a.date) AS last_changed,
+  count(*) AS changed_sessions, count(*) FILTER (b.ticker IS NULL) AS new_sessions
+FROM later a LEFT JOIN earlier b ON b.ticker = a.ticker AND b.date = a.date
+WHERE b.ticker IS NULL OR a.p IS DISTINCT FROM b.p OR a.volume IS DISTINCT FROM b.volume
+GROUP BY a.ticker"""
+
 # --- universe ------------------------------------------------------------------------------
 
+SECTOR_HISTORY = """WITH newest AS (SELECT snapshot_date, max(pull_id) AS pull_id FROM index_constituents GROUP BY ALL),
+snap AS (SELECT *, row_number() OVER (ORDER BY snapshot_date) AS n FROM newest),
+listed AS (
+  SELECT DISTINCT ON (n, ticker) n, ticker, gics_sector, gics_sub_industry
+  FROM index_constituents JOIN snap USING (snapshot_date, pull_id) WHERE ticker IS NOT NULL
+  ORDER BY n, ticker, gics_sector, gics_sub_industry
+),
+marked AS (
+  SELECT a.*, b.n IS NULL AS begins FROM listed a
+  LEFT JOIN listed b ON b.n = a.n - 1 AND b.ticker = a.ticker
+    AND b.gics_sector = a.gics_sector AND b.gics_sub_industry = a.gics_sub_industry
+),
+runs AS (SELECT *, sum(begins::INT) OVER (PARTITION BY ticker ORDER BY n) AS run FROM marked)
+SELECT r.ticker, r.gics_sector, r.gics_sub_industry,
+  (SELECT snapshot_date FROM snap WHERE n = min(r.n)) AS start_date,
+  (SELECT snapshot_date FROM snap WHERE n = max(r.n) + 1) AS end_date
+FROM runs r GROUP BY r.ticker, r.run, r.gics_sector, r.gics_sub_industry"""
+
 CANONICAL_SYMBOLS = f"""WITH raw AS (
   SELECT added_ticker AS raw FROM index_changes UNION SELECT removed_ticker FROM index_changes
   UNION SELECT ticker FROM index_constituents UNION SELECT ticker FROM fetch_requests
@@ -535,6 +584,14 @@ FROM req r LEFT JOIN fb ON fb.drop_id = r.drop_id AND fb.ticker = r.ticker
 UNION ALL
 SELECT drop_id, 'corporate_actions', ticker, 'ok', rows, first_date, last_date, NULL FROM ab"""
 
+DELIVERED_BARS = f"""WITH {_VENDOR},
+asked AS (SELECT DISTINCT ON (drop_id, ticker) drop_id, ticker, fetch_start, fetch_end FROM fetch_requests)
+SELECT DISTINCT ON (k.drop_id, k.ticker, CAST(k.ts AS DATE)) f.*
+FROM kept k JOIN asked a ON a.drop_id = k.drop_id AND a.ticker = k.ticker
+JOIN flat f ON f.drop_id = k.drop_id AND f.ticker = k.ticker AND f.date = CAST(k.ts AS DATE)
+WHERE f.date >= a.fetch_start AND f.date < a.fetch_end
+ORDER BY k.drop_id, k.ticker, CAST(k.ts AS DATE), k.ts DESC"""
+
 LOADED_PRICES = f"""WITH {_VENDOR}
 SELECT 'vendor' AS provider, '20260921T061534Z' AS pull_id, TIMESTAMPTZ '2026-09-21 06:15:34+00' AS pulled_at,
   ticker, source_symbol, date, open, high, low, close, adj_close, volume

@@ -296,3 +296,30 @@ def membership_changes_by_year(changes: DataFrame, constituents: DataFrame) -> D
             for c in ("additions", "removals", "intervals_started", "intervals_ended", "uncertain_intervals")
         ),
     )
+
+
+def sector_history(constituents: DataFrame) -> DataFrame:
+    """``ticker, gics_sector, gics_sub_industry, start_date, end_date``: the stretches
+    of successive snapshots that list a ticker with the same classification.
+
+    ``end_date`` is the first snapshot after the stretch, NULL while it lasts. A
+    snapshot without the ticker ends it. Each ``snapshot_date`` counts with its
+    greatest pull; a ticker listed twice takes its least sector.
+    """
+    # one row per snapshot: bounded by time, not by the number of constituents
+    dates = Window.orderBy("snapshot_date")
+    snapshots = constituents.groupBy("snapshot_date").agg(F.max("pull_id").alias("pull_id")).select(
+        "snapshot_date", "pull_id", F.row_number().over(dates).alias("number"), F.lead("snapshot_date").over(dates).alias("next_date")
+    )
+    listed = (
+        constituents.where(F.col("ticker").isNotNull())
+        .join(F.broadcast(snapshots), ["snapshot_date", "pull_id"])
+        .groupBy("ticker", "number", "snapshot_date", "next_date")
+        .agg(F.min(F.struct("gics_sector", "gics_sub_industry")).alias("held"))
+    )
+    # while nothing changes, snapshot and row numbers grow alike
+    rows = Window.partitionBy("ticker", "held").orderBy("number")
+    stretches = listed.withColumn("stretch", F.col("number") - F.row_number().over(rows))
+    return stretches.groupBy("ticker", "held", "stretch").agg(
+        F.min("snapshot_date").alias("start_date"), F.max_by("next_date", "number").alias("end_date")
+    ).select("ticker", "held.gics_sector", "held.gics_sub_industry", "start_date", "end_date")

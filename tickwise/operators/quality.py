@@ -7,18 +7,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.values import nan_to_null
-from tickwise.operators.calendar import align_calendar
+from tickwise.operators.calendar import session_index
 from tickwise.operators.dedup import dedup_latest_actions, dedup_latest_bars
 
 PRICE_COLUMNS = ("open", "high", "low", "close", "adj_close")
 
 
 def _rule(name: str, checked: F.Column, failed: F.Column):
-    return F.struct(F.lit(name).alias("rule"), checked.alias("checked"), failed.alias("failed"))
+    return F.struct(F.lit(name).alias("rule"), checked.alias("checked"), failed.alias("failed")).alias(name)
 
 
-def bar_rule_counts(cur: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Row-level rules over current bars in one aggregate pass."""
+def bar_rule_counts(cur: DataFrame, sessions: DataFrame, move: float) -> DataFrame:
+    """All rules over current bars in one pass per ticker."""
     o, h, lo, c = (F.col(x) for x in ("open", "high", "low", "close"))
     null_price = F.lit(False)
     non_positive = F.lit(False)
@@ -27,32 +27,32 @@ def bar_rule_counts(cur: DataFrame, sessions: DataFrame) -> DataFrame:
         non_positive = non_positive | F.coalesce(F.col(col) <= 0, F.lit(False))
     complete = o.isNotNull() & h.isNotNull() & lo.isNotNull() & c.isNotNull()
     ordered = (lo <= F.least(o, c)) & (F.least(o, c) <= F.greatest(o, c)) & (F.greatest(o, c) <= h)
-    days = F.broadcast(sessions.select(F.col("session_date").alias("date"), F.lit(True).alias("_on")))
-    flagged = cur.join(days, "date", "left")
-    n = F.count(F.lit(1))
-    agg = flagged.agg(
+    days = F.broadcast(session_index(sessions).withColumnRenamed("session_date", "date"))
+    series = Window.partitionBy("ticker").orderBy("date")
+    before = series.rowsBetween(Window.unboundedPreceding, -1)
+    close, previous = nan_to_null("close"), F.col("_previous")
+    rows = cur.join(days, "date", "left").withColumns(
+        {
+            "_previous": F.lag(close).over(series),
+            # sessions without a bar since the ticker's last one
+            "_gap": F.col("sid") - F.last("sid", ignorenulls=True).over(before) - 1,
+        }
+    )
+    n, gaps = F.count(F.lit(1)), F.sum("_gap")
+    usable = (close > 0) & (previous > 0)
+    agg = rows.agg(
         _rule("null_price", n, F.count_if(null_price)),
         _rule("non_positive_price", n, F.count_if(non_positive)),
         _rule("ohlc_order", n, F.count_if(complete & ~ordered)),
         _rule("negative_volume", n, F.count_if(F.col("volume") < 0)),
-        _rule("off_calendar", n, F.count_if(F.col("_on").isNull())),
+        _rule("off_calendar", n, F.count_if(F.col("sid").isNull())),
+        _rule("extreme_move", F.count_if(usable), F.count_if(usable & (F.abs(F.try_divide(close, previous) - 1.0) > move))),
+        _rule("gap", F.count("sid") + F.coalesce(gaps, F.lit(0)), gaps),
     )
     rules = F.array(*(F.col(c) for c in agg.columns))
     return agg.select(F.explode(rules).alias("r")).select("r.*")
 
 
-def extreme_move_counts(cur: DataFrame, move: float) -> DataFrame:
-    w = Window.partitionBy("ticker").orderBy("date")
-    close = nan_to_null("close")
-    staged = cur.select(close.alias("_c"), F.lag(close).over(w).alias("_pc"))
-    usable = (F.col("_c") > 0) & (F.col("_pc") > 0)
-    return staged.agg(
-        F.lit("extreme_move").alias("rule"),
-        F.count_if(usable).alias("checked"),
-        F.count_if(usable & (F.abs(F.try_divide(F.col("_c"), F.col("_pc")) - 1.0) > move)).alias("failed"),
-    )
-
-
 def duplicate_key_counts(prices: DataFrame) -> DataFrame:
     per_key = prices.groupBy("provider", "pull_id", "ticker", "date").agg(F.count(F.lit(1)).alias("_n"))
     return per_key.agg(
@@ -62,23 +62,12 @@ def duplicate_key_counts(prices: DataFrame) -> DataFrame:
     )
 
 
-def dq_results(prices: DataFrame, sessions: DataFrame, move: float = 0.5) -> DataFrame:
+def dq_results(prices: DataFrame, sessions: DataFrame, move: float = 0.5, current: DataFrame | None = None) -> DataFrame:
     """Rows checked and failed per rule, over landed rows (duplicate_key) and
-    current bars (all other rules)."""
-    cur = dedup_latest_bars(prices)
-    gaps = align_calendar(prices, sessions).agg(
-        F.lit("gap").alias("rule"), F.count(F.lit(1)).alias("checked"), F.count_if("is_gap").alias("failed")
-    )
-    parts = [
-        duplicate_key_counts(prices),
-        bar_rule_counts(cur, sessions),
-        extreme_move_counts(cur, move),
-        gaps,
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
+    current bars (all other rules). ``current`` gives the current bars where a
+    table holds them already."""
+    cur = dedup_latest_bars(prices) if current is None else current
+    return duplicate_key_counts(prices).unionByName(bar_rule_counts(cur, sessions, move)).select(
         "rule",
         F.coalesce(F.col("checked"), F.lit(0)).cast("long").alias("checked"),
         F.coalesce(F.col("failed"), F.lit(0)).cast("long").alias("failed"),
