@@ -6,8 +6,6 @@ import datetime as dt
 import math
 
 import duckdb
-import numpy as np
-import pandas as pd
 
 from tickwise.schemas import TABLES
 
@@ -21,36 +19,15 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    # pandas holds a missing double as NaN on both sides, so NULL and NaN
-    # compare equal here
-    if v is None or v is pd.NA or v is pd.NaT:
-        return None
-    if isinstance(v, float | np.floating):
-        return None if math.isnan(float(v)) else float(v)
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_pydatetime().isoformat()
+    if isinstance(v, float):
+        return "NaN" if math.isnan(v) else v
     if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v.isoformat()
+        return (v.astimezone(dt.timezone.utc).replace(tzinfo=None) if v.tzinfo else v).isoformat()
     if isinstance(v, dt.date):
         return dt.datetime(v.year, v.month, v.day).isoformat()
-    if isinstance(v, np.ndarray | list | tuple):
+    if isinstance(v, list | tuple):
         return tuple(_norm(x) for x in v)
-    if isinstance(v, np.integer | int | bool | np.bool_):
-        return int(v)
-    if v is pd.NaT:
-        return None
-    return v
-
-
-def _rows(df: pd.DataFrame) -> list[tuple]:
-    out = []
-    for rec in df.itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (x is pd.NaT) else x) for x in rec))
-    return out
+    return int(v) if isinstance(v, bool) else v
 
 
 def _key(row: tuple) -> tuple:
@@ -58,7 +35,7 @@ def _key(row: tuple) -> tuple:
         if x is None:
             return (0, "")
         if isinstance(x, float):
-            return (1, "nan") if math.isnan(x) else (1, f"{x:.6g}")
+            return (1, f"{x:.6g}")
         return (1, str(x))
 
     return tuple(k(x) for x in row)
@@ -68,20 +45,20 @@ def _same(a, b) -> bool:
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
-        a, b = float(a), float(b)
-        if math.isnan(a) or math.isnan(b):
-            return math.isnan(a) and math.isnan(b)
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+        return not isinstance(a, str) and not isinstance(b, str) and math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_same(x, y) for x, y in zip(a, b))
     return a == b
 
 
-def assert_same_rows(spark_df, expected: pd.DataFrame) -> None:
-    got = spark_df.toPandas()
-    assert list(got.columns) == list(expected.columns), (list(got.columns), list(expected.columns))
-    g = sorted(_rows(got), key=_key)
-    e = sorted(_rows(expected), key=_key)
+def assert_same_rows(spark_df, expected: duckdb.DuckDBPyConnection, may_be_empty: bool = False) -> None:
+    """Rows are equal in any order, NULL and NaN being different; two empty
+    results only pass if they ``may_be_empty``."""
+    columns = [column[0] for column in expected.description]
+    assert spark_df.columns == columns, (spark_df.columns, columns)
+    g = sorted((tuple(map(_norm, row)) for row in spark_df.collect()), key=_key)
+    e = sorted((tuple(map(_norm, row)) for row in expected.fetchall()), key=_key)
     assert len(g) == len(e), f"{len(g)} rows, expected {len(e)}"
+    assert g or may_be_empty, "both results are empty"
     for i, (x, y) in enumerate(zip(g, e)):
         assert all(_same(a, b) for a, b in zip(x, y)), f"row {i}: {x} != {y}"

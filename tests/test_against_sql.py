@@ -5,6 +5,7 @@ import pytest
 
 from tickwise import jobs, jobs_sql
 from tests.compare import assert_same_rows, duck
+from tests.market import write_market
 
 # job name -> SQL stating its result, for the jobs whose result SQL states exactly
 SQL_OF_JOB = {
@@ -99,11 +100,56 @@ def con(sf):
     return duck(sf)
 
 
-@pytest.mark.parametrize("name", sorted(SQL_OF_JOB))
+# jobs that find nothing in the small tables run on a made-up market
+NEED_A_MARKET = {
+    "compare_providers",
+    "conditional_double_sort",
+    "log_landed_reconciliation",
+    "partial_pulls",
+    "sector_spread",
+    "split_repull",
+    "stale_prices",
+    "walk_forward",
+}
+
+
+@pytest.mark.parametrize("name", sorted(SQL_OF_JOB.keys() - NEED_A_MARKET))
 def test_job_matches_sql(spark, sf, con, name):
-    result = getattr(jobs, name)(spark, sf)
-    expected = con.execute(SQL_OF_JOB[name]).df()
-    assert_same_rows(result, expected)
+    assert_same_rows(getattr(jobs, name)(spark, sf), con.execute(SQL_OF_JOB[name]))
+
+
+@pytest.fixture(scope="module")
+def market(spark, tmp_path_factory):
+    return write_market(spark, str(tmp_path_factory.mktemp("market")))
+
+
+@pytest.mark.parametrize("name", sorted(NEED_A_MARKET))
+def test_job_matches_sql_on_a_market(spark, market, name):
+    assert_same_rows(getattr(jobs, name)(spark, market), duck(market).execute(SQL_OF_JOB[name]))
+
+
+def test_sketches_are_close_to_exact_results(spark, market):
+    counted = {r.gics_sector: r[1] for r in jobs.approx_tickers_by_sector(spark, market).collect()}
+    assert set(counted) == {"Energy", "Tech"} and all(abs(n - 15) <= 1 for n in counted.values())
+    returns = duck(market).execute(f"SELECT date, ret_1 FROM ({jobs_sql.TRAILING_RETURNS}) WHERE ret_1 IS NOT NULL").fetchall()
+    by_day = {}
+    for day, value in returns:
+        by_day.setdefault(day, []).append(value)
+    cuts = jobs.approx_return_deciles(spark, market).where("month(date) = 5").collect()
+    assert len(cuts) > 9 * 7 * 19
+    for row in cuts:
+        values = by_day[row.date]
+        assert abs(sum(v <= row.cut for v in values) - row.k * len(values) / 10) <= 1
+
+
+def test_studies_tell_a_real_signal_from_none(spark, market):
+    momentum = jobs.momentum_study(spark, market, shuffles=99).first()
+    assert momentum.mean_spread > 0 and momentum.nw_t > 3 and momentum.placebo_p == 0.01
+    reversal = jobs.reversal_study(spark, market, shuffles=99).first()
+    assert reversal.mean_spread < 0 and reversal.n_dates > momentum.n_dates
+    for study, sql in ((momentum, jobs_sql.SPREAD_STATS),):
+        n, mean, median, rate = duck(market).execute(sql).fetchone()
+        assert (study.n_dates, study.mean_spread, study.median_spread, study.hit_rate) == pytest.approx((n, mean, median, rate))
 
 
 ODD_ROW_JOBS = [
@@ -138,5 +184,4 @@ def test_job_matches_sql_on_odd_rows(spark, data_root, name):
     odd = f"{data_root}/odd"
     if not os.path.isdir(odd):
         pytest.skip("no odd-row tables beside the scale folders")
-    result = getattr(jobs, name)(spark, odd)
-    assert_same_rows(result, duck(odd).execute(SQL_OF_JOB[name]).df())
+    assert_same_rows(getattr(jobs, name)(spark, odd), duck(odd).execute(SQL_OF_JOB[name]), may_be_empty=True)

@@ -1,8 +1,11 @@
 """Jobs called twice on one lake folder."""
 
+from pathlib import Path
+
 import pytest
 
 from tickwise import jobs
+from tickwise.plans import studies
 from tickwise.sources.landing import current_version
 
 
@@ -28,6 +31,15 @@ def test_rerun_replaces_the_table(spark, root, scratch, job, table):
     assert first.exceptAll(second).isEmpty() and second.exceptAll(first).isEmpty()
 
 
+def test_silver_reruns_give_equal_tables(spark, root, scratch):
+    for _ in range(2):
+        jobs.build_silver(spark, root, lake=scratch)
+    for table in ("silver_bars", "silver_actions", "dq_results"):
+        commits = Path(f"{scratch}/build_silver/{table}").glob("_committed-*")
+        first, second = (spark.read.parquet(str(c).replace("_committed-", "")) for c in commits)
+        assert first.exceptAll(second).isEmpty() and second.exceptAll(first).isEmpty() and not first.isEmpty()
+
+
 def test_landed_pull_is_refused(spark, root, scratch):
     jobs.load_prices_full(spark, root, lake=scratch)
     with pytest.raises(FileExistsError):
@@ -45,6 +57,16 @@ def test_holdout_is_read_once_per_hypothesis(spark, root, scratch):
     jobs.holdout_evaluation(spark, root, "reversal", lake=scratch)
 
 
+def test_a_reader_that_has_not_logged_yet_counts(spark, root, scratch, monkeypatch):
+    # the first reader stops between its claim and its log row
+    monkeypatch.setattr(studies, "datetime", None)
+    with pytest.raises(AttributeError):
+        jobs.holdout_gate(spark, root, hypothesis="momentum", lake=scratch)
+    monkeypatch.undo()
+    with pytest.raises(PermissionError):
+        jobs.holdout_gate(spark, root, hypothesis="momentum", lake=scratch)
+
+
 @pytest.mark.parametrize(
     "job", [jobs.stream_latest_bars, jobs.stream_high_water, jobs.stream_ingest_status, jobs.stream_dq_alerts]
 )

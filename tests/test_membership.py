@@ -97,40 +97,26 @@ def test_universe_daily_counts_brute_force(spark, basic):
     assert len(got) == sum(1 for i in range(0, 1200, 3) if D(2020, 1, 1) <= D(2019, 12, 30) + dt.timedelta(days=i) <= D(2022, 12, 31))
 
 
-def _brute_force(events, current):
-    """Straight replay of each ticker's events, one at a time."""
-    out = []
-    by_ticker = {}
-    for t, d, k in events:
-        by_ticker.setdefault(t, []).append((d, 0 if k == "remove" else 1, k))
-    for t, evs in by_ticker.items():
-        member, start = False, None
-        for d, _, k in sorted(evs):
-            if k == "add":
-                if not member:
-                    member, start = True, d
-            else:
-                out.append((t, start if member else None, d, None if member else M.NOTE_PRE_LOG))
-                member, start = False, None
-        if member:
-            out.append((t, start, None, None if t in current else M.NOTE_RENAME))
-        elif t in current:
-            out.append((t, None, None, M.NOTE_READDED))
-    for t in sorted(set(current) - set(by_ticker)):
-        out.append((t, None, None, None))
-    return _sorted(out)
-
-
-def test_replay_matches_brute_force_on_random_logs(spark):
+def _is_member(day, events, listed) -> bool:
+    """Whether a ticker counts as a member on ``day``: its latest event is an
+    addition, or a later removal has no addition right before it, or it is listed
+    today although its log doesn't end with an addition."""
+    kinds = [kind for _, kind in events]
+    unexplained = (d > day and kind == "remove" and before != "add" for (d, kind), before in zip(events, [None, *kinds]))
+    latest = [kind for d, kind in events if d <= day][-1:]
+    return latest == ["add"] or any(unexplained) or (listed and kinds[-1:] != ["add"])
+
+
+def test_intervals_cover_exactly_the_member_days(spark):
     import random
 
-    rng = random.Random(2024)
-    events, current = [], []
-    for i in range(300):
-        t = f"T{i:03d}"
-        for _ in range(rng.randint(0, 6)):
-            events.append((t, D(2000, 1, 1) + dt.timedelta(days=rng.randint(0, 40)), rng.choice(["add", "remove"])))
-        if rng.random() < 0.5:
-            current.append(t)
-    events += events[:25]  # repeated rows repeat events
-    assert _replay(spark, events, current) == _brute_force(events, current)
+    rng, first = random.Random(77), D(2005, 5, 1)
+    logs = {f"T{i}": [(first + dt.timedelta(rng.randint(0, 30)), rng.choice(["add", "remove"])) for _ in range(i % 7)] for i in range(250)}
+    current = [t for t in logs if rng.random() < 0.5]
+    intervals = _replay(spark, [(t, *event) for t, events in logs.items() for event in events], current)
+    for ticker, events in logs.items():
+        events.sort(key=lambda event: (event[0], event[1] == "add"))
+        spans = [(start, end) for t, start, end, _ in intervals if t == ticker]
+        for day in (first + dt.timedelta(i) for i in range(-1, 33)):
+            covered = any((start is None or start <= day) and (end is None or end > day) for start, end in spans)
+            assert covered == _is_member(day, events, ticker in current), (ticker, day, events)

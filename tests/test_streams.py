@@ -21,6 +21,17 @@ def _drop_files(df, folder, parts, seed):
         shuffled.filter(F.col("_k") == k).drop("_k").coalesce(1).write.mode("append").parquet(folder)
 
 
+def test_reads_touch_a_base_and_few_batches(spark, scratch, data_root, monkeypatch):
+    monkeypatch.setattr(streams, "MOST_BATCHES", 3)
+    prices = read_table(spark, f"{data_root}/sf0.001", "price_pulls")
+    src, state = f"{scratch}/landed", f"{scratch}/state"
+    _drop_files(prices, src, 8, 6)
+    got = streams.stream_latest_bars(spark, src, state, f"{scratch}/ck", files_per_batch=1)
+    folders = {path.rsplit("/", 2)[-2] for path in got.inputFiles()}
+    assert len(folders) <= 3 and any(name.startswith("base-") for name in folders)
+    assert _rows(got) == _rows(dedup_latest_bars(prices))
+
+
 def test_latest_bars_and_high_water_across_restarts(spark, scratch, data_root):
     prices = read_table(spark, f"{data_root}/sf0.001", "price_pulls")
     src = f"{scratch}/landed"

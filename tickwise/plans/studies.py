@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from tickwise.operators import research as R
 from tickwise.operators.calendar import align_calendar
 from tickwise.session import checkpoint_dir
-from tickwise.sources.landing import path_exists, publish_table
+from tickwise.sources.landing import claim, path_exists, publish_table
 
 HYPOTHESES = {
     # name: (signal, forward horizon in sessions, Newey-West lag)
@@ -79,11 +79,15 @@ def reversal_study(prices, sessions, changes, constituents, out_root: str, **kw)
 
 
 def _record_access(spark: SparkSession, access_log: str, hypothesis: str, holdout: str) -> None:
-    """Refuse a second flagged read of ``hypothesis``, else log this one."""
+    """Refuse a second flagged read of ``hypothesis``, else log this one. The first
+    to create the hypothesis' claim file may read, so that of two readers at the same
+    time one is refused."""
     if path_exists(spark, access_log):
         seen = spark.read.schema(ACCESS_LOG).parquet(access_log).filter(F.col("hypothesis") == hypothesis)
         if not seen.isEmpty():
             raise PermissionError(f"the holdout was already read for hypothesis {hypothesis!r}")
+    if not claim(spark, f"{access_log}/_claims", hypothesis):
+        raise PermissionError(f"the holdout was already read for hypothesis {hypothesis!r}")
     now = datetime.now(timezone.utc).replace(tzinfo=None)
     row = spark.createDataFrame(
         [(hypothesis, datetime.strptime(holdout, "%Y-%m-%d").date(), now)], ACCESS_LOG

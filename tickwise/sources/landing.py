@@ -23,6 +23,7 @@ from contextlib import contextmanager
 from datetime import datetime, timezone
 from urllib.parse import quote, unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,6 +43,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def claim(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether this call is the first to create the empty file ``name``."""
+    fs, path = _fs(spark, f"{folder.rstrip('/')}/{quote(name, safe='')}")
+    try:
+        fs.create(path, False).close()
+    except Py4JJavaError as error:
+        if "AlreadyExists" in str(error.java_exception) or fs.exists(path):
+            return False
+        raise
+    return True
+
+
 def landed_pulls(spark: SparkSession, root: str) -> list[tuple[str, str, str]]:
     """Provider, pull id and run of every landed pull."""
     fs, folder = _fs(spark, f"{root.rstrip('/')}/{PULLS}")
@@ -71,7 +84,7 @@ class Landing:
     def commit(self, pulls: Iterable[tuple[str, str]]) -> None:
         """Shows all that was written for each of ``pulls`` to readers."""
         for pull in pulls:
-            _mark(self.spark, f"{self.root}/{PULLS}", "~".join(quote(part, safe="") for part in (*pull, self.run)))
+            mark(self.spark, f"{self.root}/{PULLS}", "~".join(quote(part, safe="") for part in (*pull, self.run)))
 
 
 def land_pull(df: DataFrame, root: str, dataset: str, provider: str, pull_id: str) -> None:
@@ -148,10 +161,10 @@ def publish_table(
 
 
 def _commit(spark: SparkSession, table_root: str, version: str) -> None:
-    _mark(spark, table_root, f"{COMMIT_PREFIX}{version}")
+    mark(spark, table_root, f"{COMMIT_PREFIX}{version}")
 
 
-def _mark(spark: SparkSession, folder: str, name: str) -> None:
+def mark(spark: SparkSession, folder: str, name: str) -> None:
     """An empty file ``name``, renamed into place (a rename onto a new name is
     atomic on HDFS and local file systems)."""
     fs, root = _fs(spark, folder)

@@ -19,9 +19,11 @@ from pyspark.sql import types as T
 from tickwise.operators.dedup import BAR_KEY, dedup_latest
 from tickwise.operators.quality import PRICE_COLUMNS
 from tickwise.schemas import INGEST_LOG, PRICE_PULLS
-from tickwise.sources.landing import path_exists
+from tickwise.sources.landing import mark, path_exists
 
 COMMIT_PREFIX = "_batch-"
+BASE_PREFIX = "_base-"
+MOST_BATCHES = 16
 
 
 def watch_path(spark: SparkSession, path: str) -> str:
@@ -51,7 +53,7 @@ def _run(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def _committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
+def _committed(spark: SparkSession, root: str, prefix: str = COMMIT_PREFIX) -> dict[int, str]:
     """batch id -> folder of its committed attempt."""
     if not path_exists(spark, root):
         return {}
@@ -61,38 +63,37 @@ def _committed_batches(spark: SparkSession, root: str) -> dict[int, str]:
     out: dict[int, str] = {}
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if name.startswith(COMMIT_PREFIX):
-            batch, attempt = name[len(COMMIT_PREFIX):].split("-", 1)
-            out.setdefault(int(batch), f"{root}/b-{batch}-{attempt}")
+        if name.startswith(prefix):
+            out.setdefault(int(name[len(prefix):].split("-", 1)[0]), f"{root}/{name[1:]}")
     return dict(sorted(out.items()))
 
 
-def _write_batch(spark: SparkSession, root: str, batch_id: int, df: DataFrame) -> None:
+def _write_batch(spark: SparkSession, root: str, batch_id: int, df: DataFrame, prefix: str = COMMIT_PREFIX) -> None:
     """Write one micro-batch's version once: a replayed batch that already
     committed is skipped; an attempt that died before committing is left
     unread and a fresh attempt folder is written."""
-    if batch_id in _committed_batches(spark, root):
+    if batch_id in _committed(spark, root, prefix):
         return
-    attempt = uuid.uuid4().hex[:12]
-    folder = f"b-{batch_id:012d}-{attempt}"
-    df.write.mode("errorifexists").parquet(f"{root}/{folder}")
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    tmp = jvm.org.apache.hadoop.fs.Path(base, f"_tmp-{folder}")
-    fs.create(tmp, False).close()
-    marker = jvm.org.apache.hadoop.fs.Path(base, f"{COMMIT_PREFIX}{batch_id:012d}-{attempt}")
-    if not fs.rename(tmp, marker):
-        raise RuntimeError(f"could not commit batch {batch_id} as {marker}")
+    marker = f"{prefix}{batch_id:012d}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(f"{root}/{marker[1:]}")
+    mark(spark, root, marker)
+
+
+def _current_parts(spark: SparkSession, root: str) -> list[str]:
+    """Folders that hold the state: the newest base and the batches after it."""
+    bases = _committed(spark, root, BASE_PREFIX)
+    through = max(bases, default=-1)
+    return [bases[i] for i in (through,) if i in bases] + [
+        folder for i, folder in _committed(spark, root).items() if i > through
+    ]
 
 
 def latest_bars_state(spark: SparkSession, state_root: str) -> DataFrame:
-    """Current bars from the committed batch versions of the state table."""
-    batches = _committed_batches(spark, state_root)
-    if not batches:
+    """Current bars from the committed versions of the state table."""
+    parts = _current_parts(spark, state_root)
+    if not parts:
         return spark.createDataFrame([], PRICE_PULLS)
-    paths = list(batches.values())
-    return dedup_latest(spark.read.schema(PRICE_PULLS).parquet(*paths), BAR_KEY)
+    return dedup_latest(spark.read.schema(PRICE_PULLS).parquet(*parts), BAR_KEY)
 
 
 def stream_latest_bars(
@@ -100,15 +101,18 @@ def stream_latest_bars(
 ) -> DataFrame:
     """Keep the current bar per (ticker, date) as landed files arrive.
 
-    Each micro-batch writes the winners among its own rows as a new version
-    ``batch=<id>`` of the state table and then commits it; the current table is
-    latest-pull-wins over all committed versions, which is the same as over
-    all rows because the rule is associative. A batch replayed after a crash
-    finds its commit and is skipped, so none is lost or applied twice.
+    Each micro-batch writes the winners among its own rows as a new version of
+    the state table and then commits it; the current table is latest-pull-wins over
+    all committed versions, which is the same as over all rows because the rule is
+    associative. A batch replayed after a crash finds its commit and is skipped, so
+    none is lost or applied twice. Every ``MOST_BATCHES`` batches the versions are
+    merged into a base, so that a read touches the base and few batches after it.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         _write_batch(spark, state_root, batch_id, dedup_latest(batch, BAR_KEY))
+        if len(_current_parts(spark, state_root)) > MOST_BATCHES:
+            _write_batch(spark, state_root, batch_id, latest_bars_state(spark, state_root), BASE_PREFIX)
 
     _run(_source(spark, source, PRICE_PULLS, files_per_batch).writeStream.foreachBatch(apply), checkpoint)
     return latest_bars_state(spark, state_root)
@@ -126,7 +130,7 @@ def _complete_to_table(agg: DataFrame, table_root: str, checkpoint: str) -> None
 
 
 def _latest_version(spark: SparkSession, table_root: str, schema: str) -> DataFrame:
-    batches = _committed_batches(spark, table_root)
+    batches = _committed(spark, table_root)
     if not batches:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(list(batches.values())[-1])
