@@ -3,20 +3,22 @@
 Every source gets a weight and with it a share of all words. A source can give
 at most ``max_repeat`` times its own words; what it can't give goes to the
 others by weight. Within a source the documents' expected copies are summed up
-from the smallest document to the largest, one random offset is added, and a
-document is taken once for each whole number that its sum crosses.
+in random order, one random offset is added, and a document is taken once for each whole number that its sum crosses. Of a few dozen
+evenly spread offsets that begin at a random one, the source takes the one that
+comes closest to its target.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.llm.rows import saved, text_key, with_decisions
+from tickwise.llm.rows import saved, small, text_key, with_decisions
 from tickwise.operators.sequence import rank_within
 
+OFFSETS = 32
 WORD = "[^\\x20\\x09-\\x0D]+"
 
 
@@ -70,16 +72,28 @@ def mix_sources(
             F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long").alias("size"),
         )
     )
-    order = F.struct("size", F.xxhash64("doc_id", "_text_key", F.lit(seed)).alias("shuffle"), "doc_id")
+    order = F.struct(F.xxhash64("doc_id", "_text_key", F.lit(seed)).alias("shuffle"), "doc_id")
     named = sizes.withColumn("group", F.struct(F.col("source").isNull().alias("none"), "source"))
     ranked = rank_within(named.withColumn("order", order), "group", "order", "place")
-    targets = source_targets(ranked, weights, max_repeat).withColumnRenamed("source", "_source")
-    offset = F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    crossed = F.floor(F.col("place") * rate + offset) - F.floor((F.col("place") - 1) * rate + offset)
+    targets = source_targets(ranked, weights, max_repeat).select(
+        F.col("source").alias("_source"),
+        "source_size",
+        "target",
+        F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0)).alias("rate"),
+        (F.pmod(F.xxhash64("source", F.lit(seed)), F.lit(1 << 20)) / float(1 << 20)).alias("first_offset"),
+    )
+    placed = ranked.join(targets, F.col("source").eqNullSafe(F.col("_source")))
+
+    def copies(nth: Column) -> Column:
+        offset = (F.col("first_offset") + nth / float(OFFSETS)) % 1
+        return F.floor(F.col("place") * F.col("rate") + offset) - F.floor((F.col("place") - 1) * F.col("rate") + offset)
+
+    taken = [F.sum(copies(F.lit(i)) * F.col("size")) for i in range(OFFSETS)]
+    misses = [F.struct(F.abs(total - F.max("target")).alias("words"), F.lit(i).alias("nth")) for i, total in enumerate(taken)]
+    closest = placed.groupBy("group").agg(F.least(*misses)["nth"].alias("nth"))
     return (
-        ranked.join(targets, F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("copies", crossed)
+        placed.join(small(saved(closest)), "group")
+        .withColumn("copies", copies(F.col("nth")))
         .select(
             "doc_id",
             "source",
