@@ -3,9 +3,9 @@
 Every source gets a weight and with it a share of all words. A source can give
 at most ``max_repeat`` times its own words; what it can't give goes to the
 others by weight. Within a source the documents' expected copies are summed up
-in random order, one random offset is added, and a document is taken once for each whole number that its sum crosses. Of a few dozen
-evenly spread offsets that begin at a random one, the source takes the one that
-comes closest to its target.
+in random order, one random offset is added, and a document is taken once for each
+whole number that its sum crosses. Of a few dozen evenly spread offsets that begin
+at a random one, the source takes the one that comes closest to its target.
 """
 
 from __future__ import annotations

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from tickwise.llm.rows import saved, text_slices
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
-CACHED_WORDS = 1_000_000
-PART_BYTES = 8 << 20
+CACHED_WORDS = 400_000
+PART_BYTES = 2 << 20
 STOPS = (".", ",")
 SAMPLE = ["One, two", "three.", "x-1", "Ünder"]
 
