@@ -9,24 +9,18 @@ from pyspark.sql import functions as F
 
 from tickwise.functions.symbols import strip_footnotes, trim_unicode
 
-# Pull ids are UTC instants written as yyyyMMddTHHmmssZ, so they sort in time order.
-PULL_ID_PATTERN = "yyyyMMdd'T'HHmmss'Z'"
 # Date spellings accepted in change-log pages: "June 23, 2025" and "2025-06-23".
 CHANGE_DATE_FORMATS = ("MMMM d, yyyy", "yyyy-MM-dd")
 
 
 def pull_id_for(when: datetime) -> str:
-    """The pull id of a run started at ``when`` (naive values are taken as UTC)."""
+    """The pull id of a run started at ``when`` (naive values are taken as UTC):
+    yyyyMMddTHHmmssZ, so that ids sort in time order."""
     if when.tzinfo is None:
         when = when.replace(tzinfo=timezone.utc)
     return when.astimezone(timezone.utc).strftime("%Y%m%dT%H%M%SZ")
 
 
-def pull_id_of(ts: Column) -> Column:
-    """Spark form of :func:`pull_id_for` (uses the session time zone; run in UTC)."""
-    return F.date_format(ts, PULL_ID_PATTERN)
-
-
 def parse_change_date(text: Column) -> Column:
     """Lenient date from a change-log cell: footnotes removed, trimmed, then the
     first format that parses; NULL when none does."""

@@ -30,9 +30,3 @@ def positive(c: Column) -> Column:
 def ratio_minus_one(num: Column, den: Column) -> Column:
     """num / den - 1, NULL when either side is NULL or den is 0."""
     return F.try_divide(num, F.when(den != 0, den)) - F.lit(1.0)
-
-
-def same_value(a: Column, b: Column) -> Column:
-    """Equality where NULL equals NULL and NaN equals NaN (Spark's ``<=>``
-    already treats NaN as equal to NaN)."""
-    return a.eqNullSafe(b)
