@@ -88,6 +88,10 @@ SQL_OF_JOB = {
     "refresh_lakehouse": jobs_sql.LAKEHOUSE_REPORT,
     "update_gold_features": jobs_sql.GOLD_CHANGES,
     "sector_history": jobs_sql.SECTOR_HISTORY,
+    "clean_bars": jobs_sql.CLEAN_BARS,
+    "resolve_renames": jobs_sql.RESOLVED_RENAMES,
+    "survivorship_return_gap": jobs_sql.SURVIVORSHIP_RETURN_GAP,
+    "index_change_effect": jobs_sql.INDEX_CHANGE_EFFECT,
 }
 
 @pytest.fixture(scope="module")
@@ -170,6 +174,10 @@ ODD_ROW_JOBS = [
     "refresh_lakehouse",
     "update_gold_features",
     "sector_history",
+    "clean_bars",
+    "resolve_renames",
+    "survivorship_return_gap",
+    "index_change_effect",
     "adjustment_factors",
     "stream_dq_alerts",
     "trailing_returns",

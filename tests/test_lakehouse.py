@@ -107,3 +107,29 @@ def test_sector_history(spark):
         ("KEPT", "Energy", 1, None), ("LEFT", "Energy", 1, 4), ("LEFT", "Energy", 5, None),
         ("MOVED", "Energy", 1, 2), ("MOVED", "Energy", 4, None), ("MOVED", "Tech", 2, 4), ("TWICE", "A", 5, None),
     ]
+
+
+def test_rejected_bars_go_to_quarantine_with_their_reasons(spark, scratch):
+    """Clean bars and quarantine together are the current bars."""
+    days = [dt.date(2024, 1, 1) + dt.timedelta(i) for i in range(8)]
+    at = dt.datetime(2024, 2, 1)
+
+    def one(day, close, volume=5, low=None):
+        return ("v", "p1", at, "f", "A", "A", day, close, close, close if low is None else low, close, close, volume)
+
+    closes = [10.0, 30.0, 16.0, 11.0, float("nan"), -1.0, 40.0, 41.0]
+    rows = [one(day, close) for day, close in zip(days, closes)]
+    # deliberately corrupted, as are the closes of NaN and -1
+    rows[3] = one(days[3], 11.0, volume=-1, low=12.0)
+    prices = spark.createDataFrame(rows, PRICE_PULLS)
+    sessions = spark.createDataFrame([(day, "X", False) for day in days if day != days[5]], SESSIONS)
+    clean = tables.clean_bars(prices, sessions, scratch)
+    # 40 is no spike: the price stays there
+    assert sorted(r.close for r in clean.collect()) == [10.0, 16.0, 40.0, 41.0]
+    assert {days.index(r.date): r.reasons for r in tables.quarantined_bars(spark, scratch).collect()} == {
+        1: ["spike"],
+        3: ["ohlc_order", "negative_volume"],
+        4: ["null_price"],
+        5: ["non_positive_price", "off_calendar"],
+    }
+    assert tables.clean_bars(prices.limit(0), sessions, scratch).count() == tables.quarantined_bars(spark, scratch).count() == 0

@@ -32,6 +32,13 @@ def clean_ticker(c: Column | str) -> Column:
     return F.when(cleaned != "", cleaned)
 
 
+def plain_name(c: Column | str) -> Column:
+    """A company name for comparison: lower case, trimmed, single spaces; blank -> NULL."""
+    col = F.col(c) if isinstance(c, str) else c
+    name = F.lower(F.regexp_replace(trim_unicode(col), r"(?U)\s+", " "))
+    return F.when(name != "", name)
+
+
 def vendor_symbol(ticker: Column | str) -> Column:
     """The vendor's spelling of a canonical ticker: each '.' becomes '-'."""
     col = F.col(ticker) if isinstance(ticker, str) else ticker

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.functions.dates import pull_id_for
-from tickwise.operators import audits, calendar, coverage, features, loads, membership, quality
-from tickwise.operators import research, symbols, sync, vendor
+from tickwise.operators import audits, calendar, coverage, features, index_effects, loads, membership, quality
+from tickwise.operators import research, signals, symbols, sync, vendor
 from tickwise.operators.dedup import dedup_latest_actions as _dedup_actions
 from tickwise.operators.dedup import dedup_latest_bars as _dedup_bars
 from tickwise.plans import gold as gold_plans
@@ -87,6 +87,12 @@ def build_silver(spark: SparkSession, root: str, run_pull_id: str | None = None,
     return table_plans.build_silver(t.price_pulls, t.action_pulls, t.sessions, run_dir(spark, "build_silver", lake), run_pull_id)
 
 
+def clean_bars(spark: SparkSession, root: str, move: float = 0.5, lake: str | None = None) -> DataFrame:
+    """Current bars without vendor errors and price glitches; the rejected ones are published with their reasons."""
+    t = _t(spark, root)
+    return table_plans.clean_bars(t.price_pulls, t.sessions, run_dir(spark, "clean_bars", lake), move)
+
+
 def build_gold_features(spark: SparkSession, root: str, holdout: str = HOLDOUT, lake: str | None = None) -> DataFrame:
     """Publish the gold feature table for sessions before the holdout."""
     t = _t(spark, root)
@@ -365,6 +371,12 @@ def sector_history(spark: SparkSession, root: str) -> DataFrame:
     return membership.sector_history(_t(spark, root).index_constituents)
 
 
+def resolve_renames(spark: SparkSession, root: str) -> DataFrame:
+    """The likely new ticker of members that were never removed, yet are no longer listed."""
+    t = _t(spark, root)
+    return membership.resolve_renames(t.index_changes, t.index_constituents, t.price_pulls)
+
+
 def compare_providers(spark: SparkSession, root: str, tol: float = 0.001) -> DataFrame:
     """Missing days and differing prices between any two providers of a ticker."""
     return coverage.compare_providers(_t(spark, root).price_pulls, tol)
@@ -613,6 +625,29 @@ def combine_signals(spark: SparkSession, root: str) -> DataFrame:
     return research.combine_signals(*_research_inputs(spark, root))
 
 
+def signal_screen(spark: SparkSession, root: str, holdout: str = HOLDOUT) -> DataFrame:
+    """Every gold feature tested as a signal at every horizon, corrected for the number of tests."""
+    return signals.signal_screen(_materialised(signals.spreads_of_signals(*_research_inputs(spark, root), holdout=holdout)))
+
+
+def learned_signal(spark: SparkSession, root: str, holdout: str = HOLDOUT) -> DataFrame:
+    """Signals combined with weights learned on past years only, tested on each following year."""
+    ranked = _materialised(signals.ranked_signals(*_research_inputs(spark, root), holdout=holdout))
+    return signals.learned_signal(ranked, _t(spark, root).sessions)
+
+
+def survivorship_return_gap(spark: SparkSession, root: str, holdout: str = HOLDOUT) -> DataFrame:
+    """Yearly returns of an index of each day's members and of one of today's members."""
+    return index_effects.survivorship_return_gap(*_research_inputs(spark, root), holdout=holdout)
+
+
+def index_change_effect(
+    spark: SparkSession, root: str, w: int = 20, benchmark: str = BENCHMARK, holdout: str = HOLDOUT
+) -> DataFrame:
+    """Mean return above the benchmark on each session around index additions and removals."""
+    return index_effects.index_change_effect(*_research_inputs(spark, root), benchmark=benchmark, w=w, holdout=holdout)
+
+
 def conditional_double_sort(spark: SparkSession, root: str) -> DataFrame:
     """Members bucketed by volatility, then by momentum within each volatility bucket."""
     return research.conditional_double_sort(*_research_inputs(spark, root))

@@ -23,6 +23,11 @@ def _clean(col: str) -> str:
     )
 
 
+def _plain(col: str) -> str:
+    """A company name in lower case with single spaces, blank -> NULL."""
+    return f"nullif(lower(regexp_replace(regexp_replace({col}, '{_EDGE}', '', 'g'), '\\s+', ' ', 'g')), '')"
+
+
 # NaN is tested through its text form throughout: DuckDB's Parquet filter
 # pushdown loses NaN rows under isnan() filters.
 _LATEST = "pull_id DESC, pulled_at DESC, provider DESC, source_file DESC"
@@ -905,3 +910,68 @@ SELECT CAST(y.year AS INTEGER) AS year, count(ticker) AS members, count(*) FILTE
   CAST(coalesce(sum(days), 0) AS BIGINT) AS member_days, CAST(coalesce(sum(priced), 0) AS BIGINT) AS priced_days,
   1 - sum(priced) / sum(days) AS missing_share
 FROM (SELECT DISTINCT year(date) AS year FROM days) y LEFT JOIN per ON per.year = y.year GROUP BY y.year"""
+
+CLEAN_BARS = f"""WITH {_CAL}, silver AS ({SILVER_BARS}),
+sound AS (
+  SELECT * FROM silver WHERE date IN (SELECT session_date FROM cal)
+    AND least(open, high, low, close, adj_close) > 0 AND coalesce(volume, 0) >= 0
+    AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL AND adj_close IS NOT NULL
+    AND low <= least(open, close) AND greatest(open, close) <= high
+),
+moves AS (
+  SELECT *, close / lag(close) OVER w - 1 AS a, close / lead(close) OVER w - 1 AS b FROM sound
+  WINDOW w AS (PARTITION BY ticker ORDER BY date)
+)
+SELECT * EXCLUDE (a, b) FROM moves WHERE NOT coalesce((a > 0.5 AND b > 0.5) OR (a < -0.5 AND b < -0.5), false)"""
+
+RESOLVED_RENAMES = f"""WITH {_MEMBERSHIP},
+suspect AS (SELECT ticker, start_date FROM iv WHERE note = '{_NOTE_RENAME}'),
+ciks AS (SELECT {_clean('ticker')} AS ticker, cik FROM index_constituents WHERE trim(cik) <> ''),
+old_names AS (SELECT {_clean('added_ticker')} AS ticker, {_plain('added_security')} AS name FROM lc),
+new_names AS (
+  SELECT {_clean('ticker')} AS ticker, {_plain('security')} AS name FROM index_constituents
+  WHERE pull_id = (SELECT max(pull_id) FROM index_constituents)
+),
+found AS (
+  SELECT a.ticker, b.ticker AS other FROM ciks a JOIN ciks b USING (cik)
+  UNION
+  SELECT a.ticker, b.ticker FROM old_names a JOIN new_names b USING (name)
+)
+SELECT s.ticker, any_value(s.start_date) AS start_date, count(c.ticker) AS candidates,
+  CASE WHEN count(c.ticker) = 1 THEN min(c.ticker) END AS new_ticker,
+  (SELECT max(date) FROM price_pulls p WHERE p.ticker = s.ticker) AS last_bar
+FROM suspect s LEFT JOIN found f ON f.ticker = s.ticker LEFT JOIN curl c ON c.ticker = f.other
+GROUP BY s.ticker"""
+
+SURVIVORSHIP_RETURN_GAP = f"""WITH {_features('2023-01-01')}, {_MEMBERSHIP},
+r AS (
+  SELECT f.ticker, f.date, f.ret_1, c.session_date AS eve FROM feat f JOIN cal c ON c.sid = f.sid - 1 WHERE f.ret_1 IS NOT NULL
+),
+pit AS (
+  SELECT date, avg(ret_1) AS m FROM r
+  WHERE EXISTS (SELECT 1 FROM iv WHERE iv.ticker = r.ticker AND {_COVERS.format(d='r.eve')}) GROUP BY date
+),
+today AS (SELECT date, avg(ret_1) AS m FROM r WHERE ticker IN (SELECT ticker FROM curl) GROUP BY date)
+SELECT CAST(year(date) AS INTEGER) AS year, count(*) AS sessions, product(1 + p.m) - 1 AS pit_return,
+  product(1 + t.m) - 1 AS today_return, product(1 + t.m) - product(1 + p.m) AS gap
+FROM pit p JOIN today t USING (date) GROUP BY 1"""
+
+INDEX_CHANGE_EFFECT = f"""WITH {_features('2023-01-01')}, {_MEMBERSHIP},
+happened AS (
+  SELECT ticker, kind, (SELECT min(sid) FROM cal WHERE session_date >= e.date) AS sid
+  FROM (SELECT DISTINCT * FROM ev) e WHERE date < DATE '2023-01-01'
+),
+abnormal AS (
+  SELECT h.kind, f.sid - h.sid AS k, f.ret_1 - b.ret_1 AS x
+  FROM happened h JOIN feat f ON f.ticker = h.ticker AND f.sid BETWEEN h.sid - 20 AND h.sid + 20
+  JOIN feat b ON b.ticker = 'XQBMK' AND b.sid = f.sid
+),
+means AS (
+  SELECT kind, k, count(x) AS n, avg(x) AS m,
+    CASE WHEN count(x) > 1 AND stddev_samp(x) <> 0 THEN avg(x) / (stddev_samp(x) / sqrt(count(x))) END AS t
+  FROM abnormal GROUP BY kind, k
+),
+asked AS (SELECT kind, k FROM (VALUES ('add'), ('remove')) kinds(kind), range(-20, 21) ks(k))
+SELECT kind, CAST(k AS INTEGER) AS rel_session, coalesce(n, 0) AS events, m AS mean_abnormal, t AS t_stat,
+  sum(coalesce(m, 0)) OVER (PARTITION BY kind ORDER BY k) AS cum_abnormal
+FROM asked LEFT JOIN means USING (kind, k)"""

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.functions.symbols import clean_ticker
+from tickwise.functions.symbols import clean_ticker, plain_name
 from tickwise.operators.calendar import day_index, session_index
 
 # Notes on uncertain intervals, as the replay writes them.
@@ -323,3 +323,38 @@ def sector_history(constituents: DataFrame) -> DataFrame:
     return stretches.groupBy("ticker", "held", "stretch").agg(
         F.min("snapshot_date").alias("start_date"), F.max_by("next_date", "number").alias("end_date")
     ).select("ticker", "held.gics_sector", "held.gics_sub_industry", "start_date", "end_date")
+
+
+def resolve_renames(changes: DataFrame, constituents: DataFrame, prices: DataFrame) -> DataFrame:
+    """``ticker, start_date, candidates, new_ticker, last_bar`` of every member that
+    probably changed its symbol.
+
+    A current constituent is a candidate if it ever shared a company number with
+    the old ticker, or bears the company name under which that was added.
+    ``new_ticker`` is only given where there is one candidate.
+    """
+    intervals = build_membership(changes, constituents)
+    suspects = intervals.where(F.col("note") == NOTE_RENAME).select("ticker", "start_date")
+    numbers = constituents.where(F.trim("cik") != "").select(
+        clean_ticker("ticker").alias("ticker"), F.lit("cik").alias("kind"), F.col("cik").alias("value")
+    )
+    added = latest_pull(changes).select(clean_ticker("added_ticker").alias("ticker"), plain_name("added_security").alias("value"))
+    listed = latest_pull(constituents).select(clean_ticker("ticker").alias("ticker"), plain_name("security").alias("value"))
+    old, new = (
+        numbers.unionByName(names.withColumn("kind", F.lit("name"))).distinct() for names in (added, listed)
+    )
+    candidates = new.join(current_tickers(constituents), "ticker", "left_semi").withColumnRenamed("ticker", "candidate")
+    found = (
+        old.join(suspects, "ticker", "left_semi")
+        .join(candidates, ["kind", "value"])
+        .groupBy("ticker")
+        .agg(F.count_distinct("candidate").alias("candidates"), F.min("candidate").alias("candidate"))
+    )
+    last = prices.join(suspects, "ticker", "left_semi").groupBy("ticker").agg(F.max("date").alias("last_bar"))
+    return suspects.join(found, "ticker", "left").join(last, "ticker", "left").select(
+        "ticker",
+        "start_date",
+        F.coalesce("candidates", F.lit(0)).cast("long").alias("candidates"),
+        F.when(F.col("candidates") == 1, F.col("candidate")).alias("new_ticker"),
+        "last_bar",
+    )

@@ -17,8 +17,9 @@ def _rule(name: str, checked: F.Column, failed: F.Column):
     return F.struct(F.lit(name).alias("rule"), checked.alias("checked"), failed.alias("failed")).alias(name)
 
 
-def bar_rule_counts(cur: DataFrame, sessions: DataFrame, move: float) -> DataFrame:
-    """All rules over current bars in one pass per ticker."""
+def bar_rules() -> dict[str, F.Column]:
+    """Whether a bar breaks each rule that needs no other bar. ``sid`` is the number
+    of its session, NULL off the calendar."""
     o, h, lo, c = (F.col(x) for x in ("open", "high", "low", "close"))
     null_price = F.lit(False)
     non_positive = F.lit(False)
@@ -27,6 +28,17 @@ def bar_rule_counts(cur: DataFrame, sessions: DataFrame, move: float) -> DataFra
         non_positive = non_positive | F.coalesce(F.col(col) <= 0, F.lit(False))
     complete = o.isNotNull() & h.isNotNull() & lo.isNotNull() & c.isNotNull()
     ordered = (lo <= F.least(o, c)) & (F.least(o, c) <= F.greatest(o, c)) & (F.greatest(o, c) <= h)
+    return {
+        "null_price": null_price,
+        "non_positive_price": non_positive,
+        "ohlc_order": complete & ~ordered,
+        "negative_volume": F.col("volume") < 0,
+        "off_calendar": F.col("sid").isNull(),
+    }
+
+
+def bar_rule_counts(cur: DataFrame, sessions: DataFrame, move: float) -> DataFrame:
+    """All rules over current bars in one pass per ticker."""
     days = F.broadcast(session_index(sessions).withColumnRenamed("session_date", "date"))
     series = Window.partitionBy("ticker").orderBy("date")
     before = series.rowsBetween(Window.unboundedPreceding, -1)
@@ -41,11 +53,7 @@ def bar_rule_counts(cur: DataFrame, sessions: DataFrame, move: float) -> DataFra
     n, gaps = F.count(F.lit(1)), F.sum("_gap")
     usable = (close > 0) & (previous > 0)
     agg = rows.agg(
-        _rule("null_price", n, F.count_if(null_price)),
-        _rule("non_positive_price", n, F.count_if(non_positive)),
-        _rule("ohlc_order", n, F.count_if(complete & ~ordered)),
-        _rule("negative_volume", n, F.count_if(F.col("volume") < 0)),
-        _rule("off_calendar", n, F.count_if(F.col("sid").isNull())),
+        *(_rule(name, n, F.count_if(broken)) for name, broken in bar_rules().items()),
         _rule("extreme_move", F.count_if(usable), F.count_if(usable & (F.abs(F.try_divide(close, previous) - 1.0) > move))),
         _rule("gap", F.count("sid") + F.coalesce(gaps, F.lit(0)), gaps),
     )
@@ -53,6 +61,24 @@ def bar_rule_counts(cur: DataFrame, sessions: DataFrame, move: float) -> DataFra
     return agg.select(F.explode(rules).alias("r")).select("r.*")
 
 
+def judged_bars(current: DataFrame, sessions: DataFrame, move: float = 0.5) -> DataFrame:
+    """Current bars (NaN as NULL) with ``reasons``: every rule that each breaks.
+
+    A bar that breaks no other rule is a ``spike`` if its close lies more than
+    ``move`` above, or more than ``move`` below, both the nearest earlier and the
+    nearest later close of such a bar. A price that stays where it jumped is none.
+    """
+    days = F.broadcast(session_index(sessions).withColumnRenamed("session_date", "date"))
+    names = F.array(*(F.when(broken, F.lit(name)) for name, broken in bar_rules().items()))
+    rows = current.join(days, "date", "left").withColumn("reasons", F.array_compact(names))
+    rows = rows.withColumn("_sound", F.when(F.size("reasons") == 0, F.col("close")))
+    series = "IGNORE NULLS OVER (PARTITION BY ticker ORDER BY date)"
+    from_last, from_next = (F.col("_sound") / F.expr(f"{side}(_sound) {series}") - 1.0 for side in ("lag", "lead"))
+    spike = ((from_last > move) & (from_next > move)) | ((from_last < -move) & (from_next < -move))
+    reasons = F.when(spike, F.array(F.lit("spike"))).otherwise(F.col("reasons"))
+    return rows.select(*current.columns, reasons.alias("reasons"))
+
+
 def duplicate_key_counts(prices: DataFrame) -> DataFrame:
     per_key = prices.groupBy("provider", "pull_id", "ticker", "date").agg(F.count(F.lit(1)).alias("_n"))
     return per_key.agg(

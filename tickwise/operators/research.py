@@ -272,6 +272,25 @@ def walk_forward(
     )
 
 
+def percent_ranks(
+    prices: DataFrame,
+    sessions: DataFrame,
+    changes: DataFrame,
+    constituents: DataFrame,
+    signals: Sequence[str],
+    holdout: str,
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """Per date, the percent rank of each of ``signals`` (under its name) among the
+    members holding every one of them, with the feature columns ``carry``."""
+    features = signal_panel(prices, sessions, holdout)
+    rows = member_cross_section(features.select("ticker", "date", *carry, *signals), changes, constituents, signals)
+    grp = Window.partitionBy("date")
+    rows = rows.withColumn("_n", F.count(F.lit(1)).over(grp)).filter(F.col("_n") >= MIN_NAMES)
+    ranks = (F.percent_rank().over(grp.orderBy(F.col(name))).alias(name) for name in signals)
+    return rows.select("ticker", "date", *carry, *ranks)
+
+
 def combine_signals(
     prices: DataFrame,
     sessions: DataFrame,
@@ -284,19 +303,9 @@ def combine_signals(
     weights = weights or {"mom_12_1": 0.5, "rev_5": 0.5}
     if any(w <= 0 for w in weights.values()):
         raise ValueError("signal weights must be positive")
-    names = list(weights)
-    features = signal_panel(prices, sessions, holdout)
-    rows = member_cross_section(features.select("ticker", "date", *names), changes, constituents, names)
-    grp = Window.partitionBy("date")
-    rows = rows.withColumn("_n", F.count(F.lit(1)).over(grp)).filter(F.col("_n") >= MIN_NAMES)
-    total = sum(weights.values())
-    combined = None
-    for name, w in weights.items():
-        pr = F.percent_rank().over(grp.orderBy(F.col(name)))
-        rows = rows.withColumn(f"_pr_{name}", pr)
-        term = F.lit(float(w)) * F.col(f"_pr_{name}")
-        combined = term if combined is None else combined + term
-    return rows.select("ticker", "date", (combined / F.lit(float(total))).alias("combined"))
+    ranks = percent_ranks(prices, sessions, changes, constituents, list(weights), holdout)
+    combined = sum(F.lit(float(w)) * F.col(name) for name, w in weights.items())
+    return ranks.select("ticker", "date", (combined / F.lit(float(sum(weights.values())))).alias("combined"))
 
 
 def conditional_double_sort(

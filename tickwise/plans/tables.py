@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickwise.operators.dedup import dedup_latest_actions, dedup_latest_bars, silver_bars
 from tickwise.operators.features import gold_features
-from tickwise.operators.quality import dq_results
+from tickwise.operators.quality import dq_results, judged_bars
 from tickwise.schemas import PRICE_PULLS
 from tickwise.sources.landing import one_commit, publish_table, read_published, write_table
 
@@ -71,6 +71,34 @@ def build_silver(
     return silver
 
 
+JUDGED_BARS = T.StructType(
+    [*SILVER_BARS.fields, T.StructField("reasons", T.ArrayType(T.StringType())), T.StructField("state", T.StringType())]
+)
+
+
+def clean_bars(prices: DataFrame, sessions: DataFrame, out_root: str, move: float = 0.5) -> DataFrame:
+    """Current bars without vendor errors and price glitches.
+
+    All current bars are judged and written in one pass and one commit, those that
+    break a rule to the quarantine (see :func:`quarantined_bars`).
+    """
+    bars = judged_bars(silver_bars(prices), sessions, move)
+    state = F.when(F.size("reasons") == 0, "clean").otherwise("quarantine")
+    with one_commit(prices.sparkSession, out_root) as folder:
+        judged = bars.withColumn("state", state).sortWithinPartitions("state", "ticker", "date")
+        judged.write.partitionBy("state").option("compression", "zstd").parquet(folder)
+    return _judged(prices.sparkSession, out_root, "clean").drop("reasons")
+
+
+def quarantined_bars(spark: SparkSession, out_root: str) -> DataFrame:
+    """The bars that :func:`clean_bars` last rejected, with all ``reasons`` of each."""
+    return _judged(spark, out_root, "quarantine")
+
+
+def _judged(spark: SparkSession, out_root: str, state: str) -> DataFrame:
+    return read_published(spark, out_root, JUDGED_BARS).where(F.col("state") == state).drop("state")
+
+
 def write_dq_results(prices: DataFrame, sessions: DataFrame, out_root: str, run_pull_id: str | None = None) -> DataFrame:
     """The quality table, published under the run's pull id."""
     publish_table(_of_pull(dq_results(prices, sessions), prices, run_pull_id), f"{out_root}/dq_results")
