@@ -97,6 +97,24 @@ def test_universe_daily_counts_brute_force(spark, basic):
     assert len(got) == sum(1 for i in range(0, 1200, 3) if D(2020, 1, 1) <= D(2019, 12, 30) + dt.timedelta(days=i) <= D(2022, 12, 31))
 
 
+def test_daily_counts_of_overlapping_intervals(spark):
+    import random
+
+    rng, first = random.Random(5), D(2020, 1, 1)
+    day = lambda low: first + dt.timedelta(rng.randint(low, 45)) if rng.random() < 0.8 else None
+    intervals = [(f"T{i % 12}", day(-5), day(0), rng.choice([None, "unsure"])) for i in range(60)]
+    calendar = [first + dt.timedelta(i) for i in range(40) if i % 7 < 5]
+    sessions = spark.createDataFrame([(d, "X", False) for d in calendar], "session_date date, exchange string, early_close boolean")
+    table = spark.createDataFrame(intervals, "ticker string, start_date date, end_date date, note string")
+    for since, until in [("0001-01-01", "9999-12-31"), ("2020-01-11", "2020-02-01")]:
+        expected = {}
+        for d in (d for d in calendar if since <= str(d) <= until):
+            cover = [(t, note) for t, start, end, note in intervals if (start is None or start <= d) and (end is None or end > d)]
+            expected[d] = (len({t for t, _ in cover}), len({t for t, note in cover if note}))
+        got = M.universe_daily_counts(table, sessions, since, until).collect()
+        assert {r.date: (r.members, r.uncertain) for r in got} == expected and len(got) == len(expected)
+
+
 def _is_member(day, events, listed) -> bool:
     """Whether a ticker counts as a member on ``day``: its latest event is an
     addition, or a later removal has no addition right before it, or it is listed

@@ -3,6 +3,7 @@ partition, and no Python runs in them."""
 
 import pytest
 
+from tests.market import TICKERS, weekdays, write_market
 from tickwise import jobs
 
 BAR_JOBS = [
@@ -72,3 +73,29 @@ def test_series_jobs_shuffle_bars_twice(spark, data_root, name):
     assert len(on_bars) == 2, on_bars
     assert any(p.startswith("hashpartitioning(ticker") and "date" in p for p in on_bars)
     assert any(p.startswith("hashpartitioning(ticker") and "date" not in p for p in on_bars)
+
+
+@pytest.fixture(scope="module")
+def market(spark, tmp_path_factory):
+    return write_market(spark, str(tmp_path_factory.mktemp("market")))
+
+
+@pytest.fixture()
+def fixed_plans(spark):
+    """Plans that stay as they are while they run, so that their row counts can be read."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def _most_rows(df) -> int:
+    """Runs ``df``; the most rows that any step of its plan put out."""
+    df.collect()
+    counts = [n.metrics().get("numOutputRows") for n in _nodes(_plan(df))]
+    return max(c.get().value() for c in counts if c.isDefined())
+
+
+def test_daily_counts_make_no_row_per_member_and_day(spark, market, fixed_plans):
+    df = jobs.universe_daily_counts(spark, market)
+    assert _most_rows(df) < 3 * len(weekdays()) < len(TICKERS) * len(weekdays())
+    assert {r.members for r in df.collect()} == {len(TICKERS) - 1, len(TICKERS)}  # one ticker joins in 2016

@@ -161,12 +161,12 @@ def member_rows(bars: DataFrame, intervals: DataFrame) -> DataFrame:
     return bars.join(iv, (F.col("ticker") == F.col("_t")) & covers(F.col("date")), "left_semi")
 
 
-def interval_sessions(
+def session_spans(
     intervals: DataFrame, sessions: DataFrame, date_from: str, date_to: str
 ) -> DataFrame:
-    """(ticker, sid, uncertain): one row per interval and member session within
-    [date_from, date_to]. Each interval, clipped to the range, expands to its
-    session numbers, so the work is parallel and linear in member-days."""
+    """(ticker, first, last, uncertain): the first and last member session of
+    each interval within [date_from, date_to], as session numbers; intervals
+    without one drop out."""
     cal = session_index(sessions)
     days = F.broadcast(day_index(sessions))
     lo_d, hi_d = F.lit(date_from).cast("date"), F.lit(date_to).cast("date")
@@ -201,36 +201,63 @@ def interval_sessions(
         .when(F.col("end_date") <= F.col("_first_day"), F.lit(0))
         .otherwise(F.col("_e_next") - 1)
     )
-    clipped = iv.select(
+    return iv.select(
         "ticker",
+        F.greatest(first, F.col("_lo")).alias("first"),
+        F.least(last, F.col("_hi")).alias("last"),
         F.col("note").isNotNull().alias("uncertain"),
-        F.greatest(first, F.col("_lo")).alias("_a"),
-        F.least(last, F.col("_hi")).alias("_b"),
-    ).filter(F.col("_a") <= F.col("_b"))
-    return clipped.select(
-        "ticker", F.explode(F.sequence("_a", "_b")).alias("sid"), "uncertain"
+    ).filter(F.col("first") <= F.col("last"))
+
+
+def interval_sessions(
+    intervals: DataFrame, sessions: DataFrame, date_from: str, date_to: str
+) -> DataFrame:
+    """(ticker, sid, uncertain): one row per interval and member session within
+    [date_from, date_to]. Each interval, clipped to the range, expands to its
+    session numbers, so the work is parallel and linear in member-days."""
+    return session_spans(intervals, sessions, date_from, date_to).select(
+        "ticker", F.explode(F.sequence("first", "last")).alias("sid"), "uncertain"
     )
 
 
+def disjoint_spans(spans: DataFrame, *keys: str) -> DataFrame:
+    """(keys, first, last): the same sessions per key as in ``spans``, each in one
+    span only. A span gives up the sessions that those starting before it reach."""
+    # at most one span per key and session to start on, however often a change was logged
+    longest = spans.groupBy(*keys, "first").agg(F.max("last").alias("last"))
+    earlier = Window.partitionBy(*keys).orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.greatest(F.col("first"), F.max("last").over(earlier) + 1)
+    return longest.select(*keys, start.alias("first"), "last").filter(F.col("first") <= F.col("last"))
+
+
 def universe_daily_counts(
     intervals: DataFrame, sessions: DataFrame, date_from: str, date_to: str
 ) -> DataFrame:
-    """Members and uncertain members on every session in [date_from, date_to]."""
-    cal = session_index(sessions)
+    """Members and uncertain members on every session in [date_from, date_to].
+
+    Counts who joins and who leaves on each session and adds that up along the
+    calendar, so the work grows with the intervals, not with the member-days.
+    """
     lo_d, hi_d = F.lit(date_from).cast("date"), F.lit(date_to).cast("date")
-    member_days = (
-        interval_sessions(intervals, sessions, date_from, date_to)
-        .groupBy("sid", "ticker")
-        .agg(F.max(F.col("uncertain").cast("int")).alias("_u"))
+    counts = ("members", "uncertain")
+    counted_in = F.array_compact(F.array(F.lit("members"), F.when(F.col("uncertain"), F.lit("uncertain"))))
+    spans = session_spans(intervals, sessions, date_from, date_to).withColumn("count", F.explode(counted_in))
+    joins_and_leaves = F.array(
+        F.struct(F.col("first").alias("sid"), F.lit(1).alias("change")),
+        F.struct((F.col("last") + 1).alias("sid"), F.lit(-1).alias("change")),
+    )
+    changes = (
+        disjoint_spans(spans, "ticker", "count")
+        .select("count", F.inline(joins_and_leaves))
         .groupBy("sid")
-        .agg(F.count(F.lit(1)).alias("members"), F.sum("_u").cast("long").alias("uncertain"))
+        .agg(*(F.sum(F.when(F.col("count") == c, F.col("change"))).alias(c) for c in counts))
     )
-    in_range = cal.filter((F.col("session_date") >= lo_d) & (F.col("session_date") <= hi_d))
-    return in_range.join(member_days, "sid", "left").select(
-        F.col("session_date").alias("date"),
-        F.coalesce("members", F.lit(0)).cast("long").alias("members"),
-        F.coalesce("uncertain", F.lit(0)).cast("long").alias("uncertain"),
+    # one row per session: bounded by the calendar
+    so_far = Window.orderBy("sid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    daily = session_index(sessions).join(changes, "sid", "left").select(
+        F.col("session_date").alias("date"), *(F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast("long").alias(c) for c in counts)
     )
+    return daily.filter((F.col("date") >= lo_d) & (F.col("date") <= hi_d))
 
 
 def universe_summary(changes: DataFrame, constituents: DataFrame) -> DataFrame:
