@@ -1,10 +1,15 @@
 """Physical plans of the bar jobs: no exchange gathers bar-sized data into one
 partition, and no Python runs in them."""
 
+import datetime as dt
+
 import pytest
 
 from tests.market import TICKERS, weekdays, write_market
 from tickwise import jobs
+from tickwise.operators.coverage import member_price_coverage
+from tickwise.schemas import PRICE_PULLS
+from tickwise.sources.tables import Tables
 
 BAR_JOBS = [
     "dedup_latest_bars",
@@ -99,3 +104,13 @@ def test_daily_counts_make_no_row_per_member_and_day(spark, market, fixed_plans)
     df = jobs.universe_daily_counts(spark, market)
     assert _most_rows(df) < 3 * len(weekdays()) < len(TICKERS) * len(weekdays())
     assert {r.members for r in df.collect()} == {len(TICKERS) - 1, len(TICKERS)}  # one ticker joins in 2016
+
+
+def test_price_coverage_makes_no_row_per_member_and_day(spark, market, fixed_plans):
+    t, at, last = Tables(spark, market), dt.datetime(2022, 1, 1), dt.date(2021, 12, 31)
+    bar = spark.createDataFrame([("v", "p1", at, "f", "T05", "T05", last, *[1.0] * 5, 1)], PRICE_PULLS)
+    df = member_price_coverage(bar, t.sessions, t.index_changes, t.index_constituents, "2015-01-01")
+    assert _most_rows(df) < 3 * len(weekdays()) < len(TICKERS) * len(weekdays())
+    n = sum(day.year == 2021 for day in weekdays())
+    (got,) = (tuple(r)[1:5] for r in df.collect() if r.year == 2021)
+    assert got == (len(TICKERS), len(TICKERS) - 1, len(TICKERS) * n, 1)

@@ -11,14 +11,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.values import is_present, nan_to_null
-from tickwise.operators.calendar import price_panel, session_index, sessions_between
+from tickwise.operators.calendar import on_sessions, price_panel, session_index, sessions_between
 from tickwise.operators.dedup import dedup_latest, dedup_latest_bars
 from tickwise.operators.membership import (
     active_since,
     build_membership,
-    interval_sessions,
+    disjoint_spans,
     latest_pull,
     member_rows,
+    session_spans,
 )
 from tickwise.operators.features import trailing_return
 
@@ -232,32 +233,38 @@ def member_price_coverage(
 ) -> DataFrame:
     """Per year, how many of the index members' sessions have a price.
 
-    Reads the last date held first, which bounds the calendar.
+    Reads the last date held first, which bounds the calendar. Member days are
+    counted from the first and last session of each membership, priced days from
+    the bars, so there is never a row per member and day.
     """
     until = str(prices.agg(F.max("date")).first()[0] or "0001-01-01")
-    calendar = session_index(sessions)
-    days = calendar.where(F.col("session_date").between(F.lit(since).cast("date"), F.lit(until).cast("date")))
-    members = interval_sessions(build_membership(changes, constituents), sessions, since, until)
+    days = session_index(sessions).where(F.col("session_date").between(F.lit(since).cast("date"), F.lit(until).cast("date")))
+    spans = disjoint_spans(session_spans(build_membership(changes, constituents), sessions, since, until), "ticker")
+    years = days.groupBy(F.year("session_date").alias("year")).agg(F.min("sid").alias("opens"), F.max("sid").alias("closes"))
+    shared = F.least("last", "closes") - F.greatest("first", "opens") + 1
     member_days = (
-        members.select("ticker", "sid").distinct().join(F.broadcast(calendar), "sid").withColumnRenamed("session_date", "date")
+        spans.join(F.broadcast(years), (F.col("first") <= F.col("closes")) & (F.col("last") >= F.col("opens")))
+        .groupBy("year", "ticker")
+        .agg(F.sum(shared).alias("days"))
     )
-    priced = dedup_latest_bars(prices).where(is_present("close")).select("ticker", "date", F.lit(1).alias("priced"))
-    by_ticker = (
-        member_days.join(priced, ["ticker", "date"], "left")
+    bars = on_sessions(dedup_latest_bars(prices).where(is_present("close")).select("ticker", "date"), days)
+    # a bar lies in one span of its ticker at most
+    priced = (
+        bars.join(spans, "ticker")
+        .where(F.col("sid").between(F.col("first"), F.col("last")))
         .groupBy(F.year("date").alias("year"), "ticker")
-        .agg(F.count("date").alias("days"), F.count("priced").alias("priced"))
+        .agg(F.count("date").alias("priced"))
     )
+    by_ticker = member_days.join(priced, ["year", "ticker"], "left")
     by_year = by_ticker.groupBy("year").agg(
         F.count("ticker").alias("members"),
-        F.count_if(F.col("priced") == 0).alias("unpriced_members"),
+        F.count_if(F.col("priced").isNull()).alias("unpriced_members"),
         F.sum("days").alias("member_days"),
         F.sum("priced").alias("priced_days"),
     )
     counts = ("members", "unpriced_members", "member_days", "priced_days")
     return (
-        days.select(F.year("session_date").alias("year"))
-        .distinct()
-        .join(by_year, "year", "left")
+        years.join(by_year, "year", "left")
         .select("year", *(F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in counts))
         .withColumn("missing_share", 1 - F.try_divide("priced_days", "member_days"))
     )

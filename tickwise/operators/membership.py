@@ -209,17 +209,6 @@ def session_spans(
     ).filter(F.col("first") <= F.col("last"))
 
 
-def interval_sessions(
-    intervals: DataFrame, sessions: DataFrame, date_from: str, date_to: str
-) -> DataFrame:
-    """(ticker, sid, uncertain): one row per interval and member session within
-    [date_from, date_to]. Each interval, clipped to the range, expands to its
-    session numbers, so the work is parallel and linear in member-days."""
-    return session_spans(intervals, sessions, date_from, date_to).select(
-        "ticker", F.explode(F.sequence("first", "last")).alias("sid"), "uncertain"
-    )
-
-
 def disjoint_spans(spans: DataFrame, *keys: str) -> DataFrame:
     """(keys, first, last): the same sessions per key as in ``spans``, each in one
     span only. A span gives up the sessions that those starting before it reach."""
